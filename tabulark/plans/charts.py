@@ -10,7 +10,7 @@ from ..operators import charts as ch
 from ..operators import profile as prof
 from ..operators.filters import all_conditions, number_of
 from ..specs import ChartSpec, DateScope, FilterSpec
-from .guard import check_spec, guard_requests, spec_from_row
+from .guard import check_spec, guard_requests, scope_checks, spec_from_row
 from .ledger import ledger_run
 from .runs import TextRun
 
@@ -191,6 +191,12 @@ def request_guard(spark: SparkSession, source_dir: str) -> DataFrame:
     return guard_requests(_requests(spark, source_dir), run.info(), run.bounds())
 
 
+def scope_bounds_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every saved request's date scope checked against the time column's kind and first and last day."""
+    run = ledger_run(spark, source_dir)
+    return scope_checks(_requests(spark, source_dir), run.info(), run.bounds())
+
+
 BATCH_COLUMNS = ("request_id", "status", "rank", "label", "secondary_label", "value", "x_value", "secondary_value",
                  "share_pct", "cumulative_pct", "scope_total")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.values import date_day, date_value, kind_date, num_value
+from ..operators import approx
 from ..operators import profile as prof
 from ..sources.staging import ROW_INDEX
 from .runs import TextRun, text_run
@@ -121,3 +122,23 @@ def date_cell_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return hist.select(raw.alias("raw"), date_value(raw).alias("ts"), date_day(raw).alias("day"),
                        F.when(raw.isNotNull(), kind_date(raw)).otherwise(F.lit(False)).alias("kind_date"),
                        F.col("count").alias("occurrences"))
+
+
+def approx_distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct counts of every column (exact for small ones), in one pass."""
+    run = ledger_run(spark, source_dir)
+    return approx.approx_distinct(run.staged(), run.data_columns)
+
+
+def approx_median_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quartiles and exact valid counts of each num column."""
+    run = ledger_run(spark, source_dir)
+    nums = [c for c, k in run.info().kinds.items() if k == "num"]
+    return approx.approx_quartiles(run.staged(), nums)
+
+
+def approx_top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate ten most frequent values of every cat column, with bounded memory per task."""
+    run = ledger_run(spark, source_dir)
+    cats = [c for c, k in run.info().kinds.items() if k == "cat"]
+    return approx.approx_top_values(run.staged(), cats)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import profile as prof
-from ..session import new_work_dir
+from ..session import configure, new_work_dir
 from ..sources.staging import read_staged, stage_with_row_index, write_staged
 from ..specs import TableInfo
 
@@ -110,6 +110,7 @@ class TextRun:
 
 def text_run(spark: SparkSession, source: str, keys: tuple[str, ...], source_type: str = "csv") -> TextRun:
     """The run of ``source`` in this Spark application, created on first use."""
+    configure(spark)
     key = (spark.sparkContext.applicationId, source)
     with _LOCK:
         run = _RUNS.get(key)
