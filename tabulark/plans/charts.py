@@ -10,11 +10,101 @@ from ..operators import charts as ch
 from ..operators import profile as prof
 from ..operators.filters import all_conditions, number_of
 from ..specs import ChartSpec, DateScope, FilterSpec
+from . import sqltext as sq
 from .guard import check_spec, guard_requests, scope_checks, spec_from_row
 from .ledger import ledger_run
 from .runs import TextRun
 
 CHART_REQUESTS = "chart_requests"
+
+# Reference SQL (DuckDB, over the source tables) for the single-chart jobs below.
+_NET = sq.num("net_sales")
+RANKED_TOP_N_SQL = sq.ranked_chart("site_name", f"SUM({_NET})")
+SHARE_OF_TOTAL_SQL = f"""
+WITH c AS ({sq.ranked_chart("channel", f"SUM({_NET})")}),
+t AS (SELECT SUM(GREATEST(value, 0)) AS pos FROM c)
+SELECT rank, label, value, CASE WHEN pos > 0 THEN GREATEST(value, 0) / pos * 100 ELSE 0 END AS share_pct
+FROM c, t ORDER BY rank
+"""
+SCATTER_TWO_METRICS_SQL = f"""
+SELECT rank, label, COALESCE(x, 0) AS x_value, value FROM ({sq.ranked_chart(
+    "site_name", f"SUM({_NET})", limit=20, extra=f", SUM({sq.num('cost')}) AS x", extra_out=", x")}) ORDER BY rank
+"""
+COMBO_TWO_METRICS_SQL = f"""
+SELECT rank, label, value, COALESCE(x, 0) AS secondary_value FROM ({sq.ranked_chart(
+    "channel", f"SUM({_NET})", limit=10, extra=f", SUM({sq.num('cost')}) AS x", extra_out=", x")}) ORDER BY rank
+"""
+PARETO_RUNNING_SHARE_SQL = f"""
+WITH c AS ({sq.ranked_chart("department", f"SUM({_NET})", limit=20)}),
+t AS (SELECT SUM(value) AS total FROM c)
+SELECT rank, label, value,
+       CASE WHEN total = 0 THEN 0 ELSE ROUND(SUM(value) OVER (ORDER BY rank) / total * 100, 2) END
+         AS cumulative_pct
+FROM c, t ORDER BY rank
+"""
+FULL_CATEGORY_LIST_SQL = sq.ranked_chart("product_name", f"SUM({_NET})", limit=None)
+CONTRIBUTION_TABLE_SQL = f"""
+WITH a AS ({sq.ranked_chart("department", f"SUM({_NET})", limit=None)}),
+t AS (SELECT SUM(value) AS total FROM a)
+SELECT rank, label, value, CASE WHEN total = 0 THEN 0 ELSE ROUND(value / total * 100, 2) END AS contribution_pct
+FROM a, t WHERE rank <= 5 ORDER BY rank
+"""
+TIME_SERIES_SQL = f"""
+WITH s AS ({sq.staged_ledger()}),
+g AS (SELECT sale_date AS label, SUM({_NET}) AS value FROM s WHERE sale_date IS NOT NULL GROUP BY 1),
+r AS (SELECT CAST(row_number() OVER (ORDER BY {sq.date("label")} NULLS LAST, label) AS INTEGER) AS rank,
+             label, {sq.date("label")} AS ts, value FROM g)
+SELECT rank, label, ts, COALESCE(value, 0) AS value FROM r WHERE rank <= 30 ORDER BY rank
+"""
+TWO_DIMENSION_GRID_SQL = f"""
+WITH s AS ({sq.staged_ledger()}),
+g AS (SELECT channel AS label, region AS secondary_label, SUM({_NET}) AS value FROM s
+      WHERE channel IS NOT NULL AND region IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT CAST(row_number() OVER (ORDER BY value DESC NULLS LAST, label, secondary_label) AS INTEGER) AS rank, *
+      FROM g)
+SELECT rank, label, secondary_label, COALESCE(value, 0) AS value FROM r WHERE rank <= 30 ORDER BY rank
+"""
+TOP_N_PER_GROUP_SQL = f"""
+WITH s AS ({sq.staged_ledger()}),
+g AS (SELECT site_name AS label, region AS secondary_label, SUM({_NET}) AS value FROM s
+      WHERE site_name IS NOT NULL AND region IS NOT NULL GROUP BY 1, 2),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY secondary_label ORDER BY value DESC NULLS LAST, label)
+                     AS INTEGER) AS group_rank FROM g)
+SELECT CAST(row_number() OVER (ORDER BY secondary_label, value DESC NULLS LAST, label) AS INTEGER) AS rank,
+       secondary_label, group_rank, label, COALESCE(value, 0) AS value
+FROM k WHERE group_rank <= 3 ORDER BY rank
+"""
+SCOPE_TOTAL_SQL = f"""
+WITH s AS ({sq.staged_ledger()}),
+f AS (SELECT {_NET} AS v FROM s WHERE site_name IS NOT NULL AND channel = 'Online'),
+a AS (SELECT SUM(v) AS s_, AVG(v) AS a_, COUNT(*) AS n FROM f)
+SELECT 'sum' AS aggregation, s_ AS scope_total, n AS rows_in_scope FROM a
+UNION ALL SELECT 'avg', a_, n FROM a
+UNION ALL SELECT 'count', CAST(n AS DOUBLE), n FROM a
+"""
+SUPERLATIVE_LOOKUP_SQL = f"""
+WITH s AS ({sq.staged_ledger()}),
+g AS (SELECT sale_date AS label, SUM({_NET}) AS value FROM s WHERE sale_date IS NOT NULL GROUP BY 1)
+(SELECT 'desc' AS direction, label, value FROM g ORDER BY value DESC NULLS LAST, label LIMIT 1)
+UNION ALL
+(SELECT 'asc' AS direction, label, value FROM g ORDER BY value ASC NULLS LAST, label LIMIT 1)
+"""
+NAMED_VALUE_COMPARISON_SQL = f"""
+WITH s AS ({sq.staged_ledger()}),
+g AS (SELECT business_model AS label, SUM({_NET}) AS value, COUNT(*) AS rows FROM s
+      WHERE business_model IN ('B2B', 'B2C') GROUP BY 1),
+t AS (SELECT SUM(value) AS both_ FROM g)
+SELECT label, value, rows, CASE WHEN both_ <> 0 THEN value / both_ * 100 END AS share_pct
+FROM g, t ORDER BY value DESC NULLS LAST, label
+"""
+QUANTITY_BY_UNIT_SQL = f"""
+WITH s AS ({sq.staged_ledger()}),
+u AS (SELECT COUNT(DISTINCT unit_of_measure) > 1 AS mixed FROM s)
+SELECT unit_of_measure, region, SUM({sq.num("quantity")}) AS quantity_sum, COUNT(*) AS rows, mixed AS mixed_units
+FROM s, u WHERE unit_of_measure IS NOT NULL AND region IS NOT NULL
+GROUP BY unit_of_measure, region, mixed
+ORDER BY unit_of_measure, quantity_sum DESC NULLS LAST, region
+"""
 # Requests are turned into plans in groups of this size, so a large request
 # table becomes several moderate plans instead of one enormous one.
 SPECS_PER_PLAN = 100

@@ -12,10 +12,56 @@ from ..operators.filters import all_conditions
 from ..operators.ordinals import with_positions
 from ..session import new_work_dir
 from ..specs import ChartSpec, DataQuery, DateScope, FilterSpec
+from . import sqltext as sq
 from .charts import run_spec
 from .guard import scope_reason
 from .ledger import ledger_run
 
+# Reference SQL (DuckDB, over the source tables) for the jobs below.
+TEXT_EQUALITY_FILTER_SQL = f"""
+WITH s AS ({sq.staged_ledger(with_index=True)})
+SELECT row_index, channel, region FROM s WHERE channel = 'Online' AND region IS NOT NULL AND region <> 'North'
+"""
+NUMERIC_COMPARISON_FILTER_SQL = f"""
+WITH s AS ({sq.staged_ledger(with_index=True)})
+SELECT row_index, net_sales, {sq.num("net_sales")} AS amount FROM s WHERE {sq.num("net_sales")} >= 1000
+"""
+IN_LIST_FILTER_SQL = f"""
+WITH s AS ({sq.staged_ledger(with_index=True)})
+SELECT row_index, channel FROM s WHERE channel IN ('Online', 'Retail', 'Marketplace')
+"""
+DATE_RANGE_FILTER_SQL = f"""
+WITH s AS ({sq.staged_ledger(with_index=True)})
+SELECT row_index, sale_date, {sq.date("sale_date")} AS ts FROM s
+WHERE {sq.date("sale_date")} BETWEEN TIMESTAMP '2025-06-01 00:00:00' AND TIMESTAMP '2025-06-30 00:00:00'
+"""
+MASKED_PREVIEW_SQL = f"""
+WITH s AS ({sq.staged_ledger(with_index=True)})
+SELECT * EXCLUDE (batch_id, row_no)
+         REPLACE (CASE WHEN customer_email IS NOT NULL THEN '[masked]' END AS customer_email,
+                  CASE WHEN customer_phone IS NOT NULL THEN '[masked]' END AS customer_phone)
+FROM s WHERE row_index < 20
+"""
+_VISIBLE = [c for c in sq.LEDGER_DATA_COLUMNS if c not in ("customer_id", "customer_email", "customer_phone")]
+_SEARCH = " OR ".join(f"contains(lower(COALESCE({c}, '')), 'lotus')" for c in _VISIBLE)
+_TIES = ", ".join(f"lower({c}) NULLS LAST, {c} NULLS LAST" for c in _VISIBLE if c != "net_sales")
+_EXPLORER_ORDERED = f"""
+WITH s AS ({sq.staged_ledger()}),
+m AS (SELECT {", ".join(_VISIBLE)} FROM s WHERE channel = 'Online' AND ({_SEARCH})),
+o AS (SELECT row_number() OVER (ORDER BY {sq.num("net_sales")} IS NULL, {sq.num("net_sales")} DESC, {_TIES})
+             AS position, * FROM m)
+"""
+EXPLORER_PAGE_SQL = _EXPLORER_ORDERED + """
+SELECT o.*, t.total, GREATEST(1, CAST(ceil(t.total / 25.0) AS BIGINT)) AS page_count
+FROM o, (SELECT COUNT(*) AS total FROM m) t WHERE position BETWEEN 51 AND 75 ORDER BY position
+"""
+_APOSTROPHE = "''''"
+_NEUTRAL = ", ".join(
+    f"CASE WHEN regexp_matches({c}, '^[=+@-]') THEN {_APOSTROPHE} || {c} ELSE {c} END AS {c}" for c in _VISIBLE)
+FILTERED_CSV_EXPORT_SQL = _EXPLORER_ORDERED + f"""
+SELECT position, {_NEUTRAL} FROM o ORDER BY position
+"""
+
 # The explorer query of the standard jobs: Online rows mentioning "lotus",
 # highest net sales first, 25 rows per page.
 EXPLORER_QUERY = DataQuery(filters=(FilterSpec("channel", "equals", "Online"),), search="lotus",

@@ -14,6 +14,7 @@ from ..functions.values import date_day, date_value, kind_date, num_value
 from ..operators import approx
 from ..operators import profile as prof
 from ..sources.staging import ROW_INDEX
+from . import sqltext as sq
 from .runs import TextRun, text_run
 
 LEDGER = "ledger_rows"
@@ -21,6 +22,27 @@ LEDGER_KEYS = ("batch_id", "row_no")
 NUMERIC_COLUMNS = ("quantity", "net_sales", "gross_sales", "cost", "gross_profit")
 SAMPLE_ROWS = 1000
 
+# Reference SQL (DuckDB, over the source tables) for the jobs below.
+STAGED_RUN_TABLE_SQL = sq.staged_ledger(with_index=True)
+VALUE_HISTOGRAM_SQL = f"""
+WITH s AS ({sq.staged_ledger()})
+SELECT "column", value, COUNT(*) AS count
+FROM ({sq.long_form(sq.LEDGER_DATA_COLUMNS)})
+GROUP BY 1, 2
+"""
+NUMERIC_CELL_VALUE_SQL = f"""
+WITH s AS ({sq.staged_ledger()}),
+l AS ({sq.long_form(NUMERIC_COLUMNS, "raw")})
+SELECT "column", raw, {sq.num("raw")} AS value, COUNT(*) AS occurrences FROM l GROUP BY 1, 2
+"""
+DATE_CELL_VALUE_SQL = f"""
+WITH s AS ({sq.staged_ledger()})
+SELECT sale_date AS raw, {sq.date("sale_date")} AS ts, {sq.day("sale_date")} AS day,
+       COALESCE({sq.date("sale_date", kind_layouts_only=True)} IS NOT NULL, FALSE) AS kind_date,
+       COUNT(*) AS occurrences
+FROM s GROUP BY sale_date
+"""
+
 
 def ledger_run(spark: SparkSession, source_dir: str) -> TextRun:
     return text_run(spark, f"{source_dir.rstrip('/')}/{LEDGER}.parquet", LEDGER_KEYS)
