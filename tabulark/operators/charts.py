@@ -24,11 +24,12 @@ A null aggregate is reported as 0 after ranking.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..specs import ChartSpec, TableInfo
+from ..specs import COMPARISONS, ChartSpec, TableInfo
 from .filters import all_conditions, number_of, text_of, time_of
 from .ordinals import with_positions, with_running_total
 
@@ -74,8 +75,34 @@ def _spec_table(spark, specs: Sequence[ChartSpec], info: TableInfo) -> DataFrame
         rows, "request_id long, aggregation string, chart_type string, shape string, result_limit int, group_limit int")
 
 
+def _typed_projection(table: DataFrame, specs: Sequence[ChartSpec], info: TableInfo) -> tuple[DataFrame, TableInfo]:
+    """Read every number and date the requests need once per row, before the per-request expansion.
+
+    Inside the expansion each request's cells sit in conditional branches,
+    which Spark does not share between requests; reading them up front
+    parses each cell once however many requests use it.
+    """
+    numbers, times = set(), set()
+    for s in specs:
+        if s.aggregation != "count":
+            numbers.update(c for c in (s.metric, s.x_metric, s.secondary_metric) if c)
+        for f in s.filters:
+            if f.operator in COMPARISONS:
+                numbers.add(f.column)
+            elif f.operator == "date_range":
+                times.add(f.column)
+        if s.scope is not None and info.typed.get(s.scope.column) != "time":
+            times.add(s.scope.column)
+    num_names = {c: f"__num_{i}" for i, c in enumerate(sorted(numbers))}
+    time_names = {c: f"__ts_{i}" for i, c in enumerate(sorted(times))}
+    projected = table.select("*", *[number_of(c, info).alias(n) for c, n in num_names.items()],
+                             *[time_of(c, info).alias(n) for c, n in time_names.items()])
+    return projected, replace(info, numbers=num_names, times=time_names)
+
+
 def chart_groups(table: DataFrame, specs: Sequence[ChartSpec], info: TableInfo) -> DataFrame:
     """Aggregated groups of every request, in one scan and one shuffle."""
+    table, info = _typed_projection(table, specs, info)
     records = F.filter(F.array(*[_spec_record(s, info) for s in specs]), lambda r: r.isNotNull())
     long = table.select(F.explode(records).alias("r")).select("r.*")
     return long.groupBy("request_id", "label", "secondary_label").agg(
@@ -128,15 +155,20 @@ def run_charts(table: DataFrame, specs: Sequence[ChartSpec], info: TableInfo) ->
         F.sum(F.coalesce("value", F.lit(0.0))).alias("label_total"),
     ).select("request_id", _aggregate("m_sum", "m_n").alias("scope_total"), "label_total")
 
-    parts = []
+    parts, unbounded = [], []
     value_order = [F.col("value").isNull().asc(), (-F.col("value")).asc(), F.col("label").asc()]
     if per_group:
         cap = max(int(s.limit_per_secondary) for s in per_group)
         pg = g.where(F.col("shape") == "per_group")
         w = Window.partitionBy("request_id", "secondary_label").orderBy(*value_order)
         pg = pg.withColumn("group_rank", F.row_number().over(w)).where(F.col("group_rank") <= cap)
-        pg = pg.where(F.col("group_rank") <= F.col("group_limit"))
-        parts.append(with_positions(pg, _order_keys(), group=["request_id"], name="rank"))
+        unbounded.append(pg.where(F.col("group_rank") <= F.col("group_limit")))
+    if unlimited:
+        unl = g.where(F.col("result_limit").isNull() & (F.col("shape") != "per_group"))
+        unbounded.append(unl.withColumn("group_rank", F.lit(None).cast("int")))
+    if unbounded:
+        rows = unbounded[0] if len(unbounded) == 1 else unbounded[0].unionByName(unbounded[1])
+        parts.append(with_positions(rows, _order_keys(), group=["request_id"], name="rank"))
     if limited:
         cap = max(s.limit for s in limited)
         lim = g.where(F.col("result_limit").isNotNull())
@@ -144,11 +176,6 @@ def run_charts(table: DataFrame, specs: Sequence[ChartSpec], info: TableInfo) ->
         lim = lim.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= cap)
         lim = lim.where(F.col("rank") <= F.col("result_limit")).withColumn("group_rank", F.lit(None).cast("int"))
         parts.append(lim)
-    if unlimited:
-        unl = g.where(F.col("result_limit").isNull() & (F.col("shape") != "per_group"))
-        unl = with_positions(unl, _order_keys(), group=["request_id"], name="rank").withColumn(
-            "group_rank", F.lit(None).cast("int"))
-        parts.append(unl)
 
     shown = parts[0]
     for p in parts[1:]:

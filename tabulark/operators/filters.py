@@ -20,6 +20,8 @@ from ..specs import COMPARISONS, DateScope, FilterSpec, TableInfo
 def number_of(name: str, info: TableInfo | None = None) -> Column:
     """The column as a double: NUM for text, the value itself (NaN as null) for numbers."""
     c = F.col(name)
+    if info is not None and name in info.numbers:
+        return F.col(info.numbers[name])
     if info is not None and info.typed.get(name) == "number":
         return F.when(~F.isnan(c.cast("double")), c.cast("double"))
     return num_value(c)
@@ -28,6 +30,8 @@ def number_of(name: str, info: TableInfo | None = None) -> Column:
 def time_of(name: str, info: TableInfo | None = None) -> Column:
     """The column as a local timestamp: DATE for text, the value itself for timestamps."""
     c = F.col(name)
+    if info is not None and name in info.times:
+        return F.col(info.times[name])
     if info is not None and info.typed.get(name) == "time":
         return c.cast("timestamp_ntz")
     return date_value(c)

@@ -87,3 +87,31 @@ def with_running_total(df: DataFrame, order: Sequence[str | Column], weight: str
     stats = stats.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).drop("__n")
     joined = _null_safe_join(tagged, stats if group else F.broadcast(stats), [_PID, *group])
     return joined.withColumn(name, F.col("__before") + F.col("__local")).drop(_PID, "__local", "__before")
+
+
+# Line numbers per block for :func:`with_line_ordinals`: a block is numbered by
+# one window task, so it bounds the rows one task sorts.
+LINE_BLOCK = 1 << 20
+
+
+def with_line_ordinals(df: DataFrame, file_key: str, line_key: str, name: str = "ordinal",
+                       block: int = LINE_BLOCK) -> DataFrame:
+    """0-based ordinal in ascending (file_key, line_key) order for integer line numbers.
+
+    Lines are cut into blocks of ``block`` consecutive line numbers per file.
+    Row counts per block (a table of about rows / block entries) give each
+    block's offset; rows are numbered inside their block by a window whose
+    partition never exceeds one block, so a file holding a third of all rows
+    is still numbered by many tasks. Rows equal in both keys get distinct,
+    arbitrary ordinals. Nothing is evaluated twice, so no checkpoint is needed.
+    """
+    blk = F.floor(F.col(line_key) / block).cast("long")
+    keyed = df.withColumn("__blk", blk)
+    counts = keyed.groupBy(file_key, "__blk").agg(F.count(F.lit(1)).alias("__n"))
+    # One row per block: a small table ordered in one task.
+    earlier = Window.orderBy(file_key, "__blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(file_key, "__blk", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__off"))
+    inside = Window.partitionBy(file_key, "__blk").orderBy(line_key)
+    numbered = keyed.withColumn("__in", F.row_number().over(inside))
+    joined = numbered.join(offsets, [file_key, "__blk"])
+    return joined.withColumn(name, (F.col("__off") + F.col("__in") - 1).cast("long")).drop("__blk", "__in", "__off")

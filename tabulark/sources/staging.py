@@ -14,9 +14,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.values import strip_cell
-from ..operators.ordinals import with_positions
+from ..operators.ordinals import with_line_ordinals, with_positions
 
 ROW_INDEX = "row_index"
 
@@ -29,13 +30,18 @@ def stage_cells(raw: DataFrame, data_columns: Sequence[str], keep: Sequence[str]
 def stage_with_row_index(raw: DataFrame, order: Sequence[str], data_columns: Sequence[str]) -> DataFrame:
     """Staged cells plus ``row_index``: 0-based position in ascending ``order``.
 
-    The ordinal is computed by range partitioning on ``order`` (see
-    :mod:`tabulark.operators.ordinals`), so a source file holding a large
-    share of all lines is still numbered by many tasks.
+    With (file, integer line) keys the ordinal is computed per block of lines
+    (:func:`~tabulark.operators.ordinals.with_line_ordinals`); any other order
+    uses distributed positions. Either way a source file holding a large share
+    of all lines is numbered by many tasks.
     """
-    staged = stage_cells(raw, data_columns, keep=order)
-    positioned = with_positions(staged, [F.col(c).asc() for c in order], name="__pos")
-    return positioned.select((F.col("__pos") - 1).alias(ROW_INDEX), *order, *data_columns)
+    integral = all(isinstance(raw.schema[c].dataType, (T.IntegerType, T.LongType)) for c in order[1:2])
+    if len(order) == 2 and integral:
+        numbered = with_line_ordinals(raw, order[0], order[1], name=ROW_INDEX)
+    else:
+        numbered = with_positions(raw, [F.col(c).asc() for c in order], name="__pos").withColumn(
+            ROW_INDEX, F.col("__pos") - 1)
+    return numbered.select(F.col(ROW_INDEX), *order, *[strip_cell(F.col(c)).alias(c) for c in data_columns])
 
 
 def write_staged(staged: DataFrame, path: str, source_name: str, source_type: str,

@@ -102,6 +102,9 @@ class TableInfo:
 
     kinds: dict[str, str]
     typed: dict[str, str] = field(default_factory=dict)
+    # Columns already read as numbers / timestamps in the current projection (column -> its typed column).
+    numbers: dict[str, str] = field(default_factory=dict)
+    times: dict[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
