@@ -61,6 +61,23 @@ _NEUTRAL = ", ".join(
 FILTERED_CSV_EXPORT_SQL = _EXPLORER_ORDERED + f"""
 SELECT position, {_NEUTRAL} FROM o ORDER BY position
 """
+_DRILL_ROWS = f"""
+WITH s AS ({sq.staged_ledger(with_index=True)}),
+c AS (SELECT label FROM ({sq.ranked_chart("site_name", f"SUM({sq.num('net_sales')})", where="channel = 'Online'",
+                                          limit=5)})),
+d AS (SELECT row_index, {", ".join(_VISIBLE)} FROM s WHERE channel = 'Online' AND site_name IN (SELECT label FROM c))
+"""
+DRILL_THROUGH_ROWS_SQL = _DRILL_ROWS + "SELECT * FROM d"
+CHART_DRILL_EXPORT_SQL = _DRILL_ROWS + f"""
+, o AS (SELECT row_number() OVER (ORDER BY row_index) AS position, * FROM d)
+SELECT position, {_NEUTRAL} FROM o ORDER BY position
+"""
+DISTINCT_VALUE_LIST_SQL = f"""
+WITH s AS ({sq.staged_ledger()}),
+v AS (SELECT DISTINCT site_name AS value FROM s WHERE site_name IS NOT NULL)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY value) AS INTEGER) AS ordinal, value FROM v)
+WHERE ordinal <= 100 ORDER BY ordinal
+"""
 
 # The explorer query of the standard jobs: Online rows mentioning "lotus",
 # highest net sales first, 25 rows per page.

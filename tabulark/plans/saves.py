@@ -10,6 +10,25 @@ from .ledger import ledger_run
 
 ARTIFACT_SAVES = "artifact_saves"
 
+# Reference SQL (DuckDB, over the source tables) for the snapshot merge.
+ARTIFACT_SNAPSHOT_UPSERT_SQL = """
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY save_id) AS k FROM artifact_saves) WHERE k = 1),
+o AS (SELECT *,
+             lag(artifact_hash) OVER (PARTITION BY artifact_id ORDER BY revision, received_at, save_id) AS prev,
+             row_number() OVER (PARTITION BY artifact_id ORDER BY revision DESC, received_at DESC, save_id DESC)
+               AS newest
+      FROM d),
+c AS (SELECT *, prev IS NULL OR prev <> artifact_hash AS change FROM o),
+l AS (SELECT artifact_id, save_id AS changed_save_id FROM (
+        SELECT artifact_id, save_id, row_number() OVER (PARTITION BY artifact_id
+                 ORDER BY revision DESC, received_at DESC, save_id DESC) AS k FROM c WHERE change) WHERE k = 1),
+a AS (SELECT artifact_id, COUNT(*) AS saves, SUM(CASE WHEN change THEN 1 ELSE 0 END) AS writes,
+             MIN(saved_at) AS first_saved_at FROM c GROUP BY 1)
+SELECT w.artifact_id, w.report_id, w.request_id, w.revision, w.artifact_hash, w.dataset_hash, w.title, w.payload,
+       a.saves, CAST(a.writes AS BIGINT) AS writes, l.changed_save_id, a.first_saved_at
+FROM c w JOIN a USING (artifact_id) JOIN l USING (artifact_id) WHERE w.newest = 1
+"""
+
 
 def artifact_saves(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{ARTIFACT_SAVES}.parquet")
