@@ -35,6 +35,75 @@ WITH s AS ({sq.staged_ledger()}),
 l AS ({sq.long_form(NUMERIC_COLUMNS, "raw")})
 SELECT "column", raw, {sq.num("raw")} AS value, COUNT(*) AS occurrences FROM l GROUP BY 1, 2
 """
+_NAME_RULES = " UNION ALL ".join(
+    f"SELECT '{c}' AS name, {i} AS position" for i, c in enumerate(sq.LEDGER_DATA_COLUMNS, start=1))
+_SENSITIVE = " OR ".join(f"contains(trim(regexp_replace(lower(name), '[^a-z0-9]+', '_', 'g'), '_'), '{t}')"
+                         for t in ("email", "e_mail", "phone", "mobile", "address", "password", "token", "secret",
+                                   "ssn", "passport", "national_id", "credit_card"))
+_DATE_HINT = " OR ".join(f"contains(lower(name), '{t}')" for t in ("date", "day", "month", "year", "period"))
+_ID_HINT = "contains(lower(name), 'id') OR contains(lower(name), 'code')"
+_PROFILE_CTES = f"""
+WITH s AS ({sq.staged_ledger()}),
+h AS (SELECT "column", value, COUNT(*) AS n FROM ({sq.long_form(sq.LEDGER_DATA_COLUMNS)}) GROUP BY 1, 2),
+st AS (SELECT "column", SUM(n) AS rows_, SUM(CASE WHEN value IS NULL THEN n ELSE 0 END) AS nulls,
+              COUNT(value) AS distinct_count,
+              SUM(CASE WHEN value IS NOT NULL AND {sq.date("value", kind_layouts_only=True)} IS NOT NULL
+                       THEN n ELSE 0 END) AS dates,
+              SUM(CASE WHEN value IS NOT NULL AND ({sq.num("value")} IS NOT NULL
+                       OR regexp_full_match(lower(value), '[+-]?(nan|inf|infinity)')) THEN n ELSE 0 END) AS nums,
+              MIN(CAST({sq.date("value")} AS DATE)) AS min_day, MAX(CAST({sq.date("value")} AS DATE)) AS max_day
+       FROM h GROUP BY 1),
+c AS (SELECT name, position, ({_SENSITIVE}) AS sensitive, ({_DATE_HINT}) AS date_hint, ({_ID_HINT}) AS id_hint
+      FROM ({_NAME_RULES})),
+r AS (SELECT c.*, st.*, rows_ - nulls AS observed,
+             CASE WHEN rows_ - nulls > 0 THEN dates / (rows_ - nulls) END AS date_ratio,
+             CASE WHEN rows_ - nulls > 0 THEN nums / (rows_ - nulls) END AS numeric_ratio,
+             CASE WHEN rows_ - nulls > 0 THEN distinct_count / (rows_ - nulls) END AS distinct_ratio
+      FROM c JOIN st ON st."column" = c.name),
+k AS (SELECT *, CASE WHEN sensitive THEN 'id' WHEN observed = 0 THEN 'unknown'
+                     WHEN date_ratio >= 0.9 OR (date_hint AND date_ratio >= 0.5) THEN 'time'
+                     WHEN numeric_ratio >= 0.95 THEN 'num'
+                     WHEN id_hint AND distinct_ratio >= 0.9 THEN 'id' ELSE 'cat' END AS kind FROM r)
+"""
+KIND_INFERENCE_SQL = _PROFILE_CTES + """
+SELECT name AS "column", kind, observed, date_ratio, numeric_ratio, distinct_ratio FROM k
+"""
+COMPLETE_PROFILE_SQL = _PROFILE_CTES + """
+SELECT name AS "column", CAST(position AS INTEGER) AS position, kind, nulls AS null_count,
+       ROUND(nulls / rows_, 4) AS null_ratio, distinct_count, sensitive,
+       CASE WHEN kind = 'time' THEN min_day END AS min_date, CASE WHEN kind = 'time' THEN max_day END AS max_date,
+       'complete' AS profile_status
+FROM k
+"""
+NUMERIC_SUMMARY_SQL = _PROFILE_CTES + f""",
+l AS ({sq.long_form(sq.LEDGER_DATA_COLUMNS)}),
+v AS (SELECT l."column", {sq.num("l.value")} AS x, l.value FROM l JOIN k ON k.name = l."column"
+      WHERE k.kind = 'num' AND l.value IS NOT NULL)
+SELECT "column", COUNT(x) AS valid_count, COUNT(*) - COUNT(x) AS invalid_count, MIN(x) AS min, MAX(x) AS max,
+       ROUND(AVG(x), 6) AS mean, ROUND(MEDIAN(x), 6) AS median
+FROM v GROUP BY 1
+"""
+TIME_COVERAGE_SQL = _PROFILE_CTES + f""",
+l AS ({sq.long_form(sq.LEDGER_DATA_COLUMNS)}),
+v AS (SELECT l."column", {sq.date("l.value")} AS t FROM l JOIN k ON k.name = l."column"
+      WHERE k.kind = 'time' AND l.value IS NOT NULL)
+SELECT "column", COUNT(t) AS valid_count, COUNT(*) - COUNT(t) AS invalid_count, MIN(t) AS first, MAX(t) AS last
+FROM v GROUP BY 1
+"""
+TOP_CATEGORIES_SQL = _PROFILE_CTES + """
+SELECT * FROM (
+  SELECT h."column", CAST(row_number() OVER (PARTITION BY h."column" ORDER BY h.n DESC, h.value) AS INTEGER) AS rank,
+         h.value, h.n AS count
+  FROM h JOIN k ON k.name = h."column" WHERE k.kind = 'cat' AND h.value IS NOT NULL)
+WHERE rank <= 10
+"""
+QUALITY_WARNINGS_SQL = _PROFILE_CTES + """
+SELECT 'mostly_empty' AS code, name AS "column" FROM k WHERE ROUND(nulls / rows_, 4) >= 0.95
+UNION ALL
+SELECT 'mixed_units', 'quantity' FROM k
+WHERE EXISTS (SELECT 1 FROM k WHERE lower(name) = 'quantity')
+  AND lower(name) IN ('unit_of_measure', 'uom') AND distinct_count > 1
+"""
 DATE_CELL_VALUE_SQL = f"""
 WITH s AS ({sq.staged_ledger()})
 SELECT sale_date AS raw, {sq.date("sale_date")} AS ts, {sq.day("sale_date")} AS day,
