@@ -60,15 +60,32 @@ def _scope_label(scope: tuple[str, str] | None) -> str:
     return "all" if scope is None else f"{scope[0]} to {scope[1]}"
 
 
-def _sums(run: TextRun, metrics: list[str], scopes: list[tuple[str, str] | None]) -> DataFrame:
-    """One pass over the staged table: the sum of every metric in every scope."""
+def _daily(run: TextRun, metrics: list[str]) -> DataFrame:
+    """Per calendar day of the time field: the sum of every candidate metric (written once per run).
+
+    One row per day, so every scoped total, prior window and sparkline is an
+    aggregation over a table of a few thousand rows instead of another scan.
+    """
     info = run.info()
-    aggs = []
-    for si, scope in enumerate(scopes):
-        cond = F.lit(True) if scope is None else all_conditions((), DateScope("sale_date", *scope), info)
-        for mi, m in enumerate(metrics):
-            aggs.append(F.sum(F.when(cond, number_of(m, info))).alias(f"s{si}_{mi}"))
-    return run.staged().agg(*aggs)
+    time_cols = [c for c, k in info.kinds.items() if k == "time"]
+    time_col = "sale_date" if "sale_date" in time_cols else (time_cols[0] if time_cols else "sale_date")
+    day = F.to_date(time_of(time_col, info))
+
+    def build() -> DataFrame:
+        return run.staged().where(day.isNotNull()).groupBy(day.alias("day")).agg(
+            *[F.sum(number_of(m, info)).alias(f"m{i}") for i, m in enumerate(metrics)])
+
+    return run.materialize("daily_sums", build)
+
+
+def _sums(run: TextRun, metrics: list[str], scope: tuple[str, str] | None) -> DataFrame:
+    """One row: the sum of every metric over all rows (no scope) or over the days of a scope."""
+    if scope is None:
+        info = run.info()
+        return run.staged().agg(*[F.sum(number_of(m, info)).alias(f"m{i}") for i, m in enumerate(metrics)])
+    start, end = dt.date.fromisoformat(scope[0]), dt.date.fromisoformat(scope[1])
+    days = _daily(run, metrics).where(F.col("day").between(F.lit(start), F.lit(end)))
+    return days.agg(*[F.sum(f"m{i}").alias(f"m{i}") for i in range(len(metrics))])
 
 
 def scorecards_frame(run: TextRun, scopes: list[tuple[str, str] | None]) -> DataFrame:
@@ -76,12 +93,16 @@ def scorecards_frame(run: TextRun, scopes: list[tuple[str, str] | None]) -> Data
     spark = run.spark
     if not metrics:
         return spark.createDataFrame([], "scope string, ordinal int, metric string, label string, value double")
-    sums = _sums(run, metrics, scopes)
-    cells = [F.struct(F.lit(_scope_label(scope)).alias("scope"), F.lit(mi).alias("candidate"),
-                      F.lit(m).alias("metric"), F.lit(display_label(m)).alias("label"),
-                      F.col(f"s{si}_{mi}").alias("value"))
-             for si, scope in enumerate(scopes) for mi, m in enumerate(metrics)]
-    long = sums.select(F.inline(F.array(*cells))).where(F.col("value").isNotNull())
+    parts = []
+    for scope in scopes:
+        cells = [F.struct(F.lit(_scope_label(scope)).alias("scope"), F.lit(mi).alias("candidate"),
+                          F.lit(m).alias("metric"), F.lit(display_label(m)).alias("label"),
+                          F.col(f"m{mi}").alias("value")) for mi, m in enumerate(metrics)]
+        parts.append(_sums(run, metrics, scope).select(F.inline(F.array(*cells))))
+    long = parts[0]
+    for p in parts[1:]:
+        long = long.unionByName(p)
+    long = long.where(F.col("value").isNotNull())
     # One row per (scope, candidate metric): a few dozen rows at most.
     w = Window.partitionBy("scope").orderBy("candidate")
     ranked = long.withColumn("ordinal", F.row_number().over(w)).where(F.col("ordinal") <= SCORECARD_LIMIT)
@@ -112,9 +133,16 @@ def prior_frame(run: TextRun, scope: tuple[str, str]) -> DataFrame:
     if not metrics:
         return empty
     prior = (p_start.isoformat(), p_end.isoformat())
-    sums = _sums(run, metrics, [scope, prior])
-    cells = [F.struct(F.lit(m).alias("metric"), F.col(f"s0_{i}").alias("current_value"),
-                      F.col(f"s1_{i}").alias("prior_value")) for i, m in enumerate(metrics)]
+    candidates = scorecard_candidates(run)
+    index = {m: i for i, m in enumerate(candidates)}
+    start, end = dt.date.fromisoformat(scope[0]), dt.date.fromisoformat(scope[1])
+    daily = _daily(run, candidates)
+    in_current = F.col("day").between(F.lit(start), F.lit(end))
+    in_prior = F.col("day").between(F.lit(p_start), F.lit(p_end))
+    sums = daily.agg(*[F.sum(F.when(in_current, F.col(f"m{index[m]}"))).alias(f"c{i}") for i, m in enumerate(metrics)],
+                     *[F.sum(F.when(in_prior, F.col(f"m{index[m]}"))).alias(f"p{i}") for i, m in enumerate(metrics)])
+    cells = [F.struct(F.lit(m).alias("metric"), F.col(f"c{i}").alias("current_value"),
+                      F.col(f"p{i}").alias("prior_value")) for i, m in enumerate(metrics)]
     long = sums.select(F.inline(F.array(*cells))).where(
         F.col("current_value").isNotNull() & F.col("prior_value").isNotNull())
     cur, pri = F.col("current_value"), F.col("prior_value")
@@ -147,12 +175,14 @@ def sparkline_frame(run: TextRun, scope: tuple[str, str] | None) -> DataFrame:
     metrics = [r["metric"] for r in sorted(cards, key=lambda r: r["ordinal"])]
     if not metrics:
         return empty
-    day = F.to_date(time_of(time_cols[0], info))
-    frame = run.staged().where(day.isNotNull())
+    candidates = scorecard_candidates(run)
+    index = {m: i for i, m in enumerate(candidates)}
+    per_day = _daily(run, candidates)
     if scope is not None:
-        frame = frame.where(all_conditions((), DateScope(time_cols[0], *scope), info))
-    per_day = frame.groupBy(day.alias("day")).agg(
-        *[F.coalesce(F.sum(number_of(m, info)), F.lit(0.0)).alias(f"m{i}") for i, m in enumerate(metrics)])
+        start, end = dt.date.fromisoformat(scope[0]), dt.date.fromisoformat(scope[1])
+        per_day = per_day.where(F.col("day").between(F.lit(start), F.lit(end)))
+    per_day = per_day.select("day", *[F.coalesce(F.col(f"m{index[m]}"), F.lit(0.0)).alias(f"m{i}")
+                                      for i, m in enumerate(metrics)])
     # One row per calendar day: bounded by the calendar span of the data.
     series = per_day.agg(F.sort_array(F.collect_list(F.struct("day", *[f"m{i}" for i in range(len(metrics))])))
                          .alias("s"), F.count(F.lit(1)).alias("n"))
