@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,11 +39,17 @@ RESULT_COLUMNS = ("request_id", "rank", "label", "secondary_label", "group_rank"
 SHARE_CHARTS = ("pie", "donut")
 
 
-def _spec_record(spec: ChartSpec, info: TableInfo) -> Column:
-    """The per-row record of one request: null when the row is outside its frame."""
+def frame_condition(spec: ChartSpec, info: TableInfo) -> Column:
+    """Rows in a request's frame: dimension (and secondary) present, filters and date scope passed."""
     cond = F.col(spec.dimension).isNotNull() & all_conditions(spec.filters, spec.scope, info)
     if spec.secondary_dimension:
         cond = cond & F.col(spec.secondary_dimension).isNotNull()
+    return cond
+
+
+def _spec_record(spec: ChartSpec, info: TableInfo) -> Column:
+    """The per-row record of one request: null when the row is outside its frame."""
+    cond = frame_condition(spec, info)
     needs_numbers = spec.aggregation != "count"
     null_double = F.lit(None).cast("double")
     return F.when(cond, F.struct(
@@ -101,7 +108,13 @@ def _typed_projection(table: DataFrame, specs: Sequence[ChartSpec], info: TableI
 
 
 def chart_groups(table: DataFrame, specs: Sequence[ChartSpec], info: TableInfo) -> DataFrame:
-    """Aggregated groups of every request, in one scan and one shuffle."""
+    """Aggregated groups of every request, in one scan and one shuffle.
+
+    Rows outside every request's frame are dropped before the expansion; for
+    a single request (or requests sharing predicates on typed columns) that
+    condition reaches the Parquet scan as pushed filters.
+    """
+    table = table.where(reduce(lambda a, b: a | b, [frame_condition(s, info) for s in specs]))
     table, info = _typed_projection(table, specs, info)
     records = F.filter(F.array(*[_spec_record(s, info) for s in specs]), lambda r: r.isNotNull())
     long = table.select(F.explode(records).alias("r")).select("r.*")
@@ -139,10 +152,9 @@ def run_charts(table: DataFrame, specs: Sequence[ChartSpec], info: TableInfo) ->
     limited = [s for s in specs if s.limited and shapes[s.request_id] != "per_group"]
     unlimited = [s for s in specs if not s.limited and shapes[s.request_id] != "per_group"]
 
-    groups = chart_groups(table, specs, info)
-    if per_group or unlimited:
-        # Numbering groups runs its own jobs; fix the aggregated groups once so the table is scanned once.
-        groups = groups.checkpoint(eager=True)
+    # Ranked rows and scope totals both read the aggregated groups (pruned differently, so Spark
+    # would aggregate twice); fixing the groups once means the table is scanned once.
+    groups = chart_groups(table, specs, info).checkpoint(eager=True)
     spec_table = F.broadcast(_spec_table(spark, specs, info))
     g = groups.join(spec_table, "request_id")
     g = (g.withColumn("value", _aggregate("m_sum", "m_n"))
