@@ -97,6 +97,28 @@ t AS (SELECT SUM(value) AS both_ FROM g)
 SELECT label, value, rows, CASE WHEN both_ <> 0 THEN value / both_ * 100 END AS share_pct
 FROM g, t ORDER BY value DESC NULLS LAST, label
 """
+SHARE_OF_SCOPE_WITH_TOTAL_SQL = f"""
+WITH c AS ({sq.ranked_chart("region", f"SUM({_NET})")}),
+s AS ({sq.staged_ledger()}),
+t AS (SELECT SUM({_NET}) AS total FROM s WHERE region IS NOT NULL)
+SELECT rank, FALSE AS is_total, label, value,
+       CASE WHEN total > 0 THEN ROUND(value / total * 100, 1) END AS share_pct FROM c, t
+UNION ALL
+SELECT NULL, TRUE, NULL, total, CASE WHEN total > 0 THEN 100.0 END FROM t
+"""
+B2B_B2C_PRIOR_PERIOD_SQL = f"""
+WITH s AS ({sq.staged_ledger()}),
+d AS (SELECT business_model AS label, {sq.day("sale_date")} AS day, {_NET} AS v FROM s
+      WHERE business_model IN ('B2B', 'B2C')),
+g AS (SELECT label,
+             SUM(CASE WHEN day BETWEEN DATE '2025-04-01' AND DATE '2025-06-30' THEN v END) AS current_value,
+             SUM(CASE WHEN day BETWEEN DATE '2024-12-31' AND DATE '2025-03-31' THEN v END) AS prior_value
+      FROM d WHERE day BETWEEN DATE '2024-12-31' AND DATE '2025-06-30' GROUP BY 1)
+SELECT label, current_value, prior_value,
+       CASE WHEN prior_value <> 0 THEN ROUND((current_value - prior_value) / abs(prior_value) * 100, 2) END
+         AS change_pct
+FROM g
+"""
 QUANTITY_BY_UNIT_SQL = f"""
 WITH s AS ({sq.staged_ledger()}),
 u AS (SELECT COUNT(DISTINCT unit_of_measure) > 1 AS mixed FROM s)

@@ -42,9 +42,14 @@ _SENSITIVE = " OR ".join(f"contains(trim(regexp_replace(lower(name), '[^a-z0-9]+
                                    "ssn", "passport", "national_id", "credit_card"))
 _DATE_HINT = " OR ".join(f"contains(lower(name), '{t}')" for t in ("date", "day", "month", "year", "period"))
 _ID_HINT = "contains(lower(name), 'id') OR contains(lower(name), 'code')"
-_PROFILE_CTES = f"""
-WITH s AS ({sq.staged_ledger()}),
-h AS (SELECT "column", value, COUNT(*) AS n FROM ({sq.long_form(sq.LEDGER_DATA_COLUMNS)}) GROUP BY 1, 2),
+
+
+def profile_ctes(rows: str = "s") -> str:
+    """CTEs s (staged), f (first 1,000 rows), h (histogram of ``rows``), st, c, r and k (kinds)."""
+    return f"""
+WITH s AS ({sq.staged_ledger(with_index=True)}),
+f AS (SELECT * FROM s WHERE row_index < 1000),
+h AS (SELECT "column", value, COUNT(*) AS n FROM ({sq.long_form(sq.LEDGER_DATA_COLUMNS, source=rows)}) GROUP BY 1, 2),
 st AS (SELECT "column", SUM(n) AS rows_, SUM(CASE WHEN value IS NULL THEN n ELSE 0 END) AS nulls,
               COUNT(value) AS distinct_count,
               SUM(CASE WHEN value IS NOT NULL AND {sq.date("value", kind_layouts_only=True)} IS NOT NULL
@@ -65,6 +70,19 @@ k AS (SELECT *, CASE WHEN sensitive THEN 'id' WHEN observed = 0 THEN 'unknown'
                      WHEN numeric_ratio >= 0.95 THEN 'num'
                      WHEN id_hint AND distinct_ratio >= 0.9 THEN 'id' ELSE 'cat' END AS kind FROM r)
 """
+
+
+_PROFILE_CTES = profile_ctes()
+SAMPLED_PROFILE_SQL = profile_ctes("f") + f""",
+b AS (SELECT "column", MIN(CAST(d AS DATE)) AS lo, MAX(CAST(d AS DATE)) AS hi
+      FROM (SELECT "column", {sq.date("value")} AS d FROM ({sq.long_form(sq.LEDGER_DATA_COLUMNS)})) GROUP BY 1)
+SELECT name AS "column", CAST(position AS INTEGER) AS position, kind, nulls AS null_count,
+       ROUND(nulls / rows_, 4) AS null_ratio, distinct_count, sensitive,
+       CASE WHEN kind = 'time' THEN b.lo END AS min_date, CASE WHEN kind = 'time' THEN b.hi END AS max_date,
+       CASE WHEN (SELECT COUNT(*) FROM s) > 1000 THEN 'sampled' ELSE 'complete' END AS profile_status,
+       LEAST((SELECT COUNT(*) FROM s), 1000) AS profiled_rows
+FROM k LEFT JOIN b ON b."column" = k.name
+"""
 KIND_INFERENCE_SQL = _PROFILE_CTES + """
 SELECT name AS "column", kind, observed, date_ratio, numeric_ratio, distinct_ratio FROM k
 """

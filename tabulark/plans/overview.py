@@ -16,6 +16,7 @@ from ..operators import headers as hd
 from ..operators.filters import all_conditions, number_of, time_of
 from ..specs import DateScope
 from .charts import _requests, request_guard
+from . import ledger as ledger_sql
 from .ledger import ledger_run
 from .runs import TextRun
 
@@ -25,6 +26,16 @@ EXCLUDED_METRIC_WORDS = ("id", "code", "key")
 SELECTED_RANGE = ("2025-04-01", "2025-06-30")
 MOSTLY_EMPTY = 0.95
 
+# Reference SQL (DuckDB, over the source tables) for the role catalog.
+_ROLE_ROWS = ", ".join(f"('{role}', '{alias}', {rank}, '{kind}')" for role, (kind, aliases) in hd.ROLE_ALIASES.items()
+                       for rank, alias in enumerate(aliases, start=1))
+ROLE_CATALOG_SQL = ledger_sql.profile_ctes() + f""",
+a(role, alias, rank, role_kind) AS (VALUES {_ROLE_ROWS})
+SELECT role, name AS "column", CAST(rank AS INTEGER) AS rank
+FROM k JOIN a ON trim(regexp_replace(replace(strip_accents(lower(name)), 'đ', 'd'), '[^a-z0-9]+', '_', 'g'), '_') = a.alias
+              AND k.kind = a.role_kind
+"""
+
 
 def role_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Business roles of the profiled sales-table columns."""
