@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.names import DATE_NAME_HINTS, ID_NAME_HINTS, is_sensitive_name
+from ..functions.names import DATE_NAME_HINTS, ID_NAME_HINTS, is_sensitive_col, is_sensitive_name
 from ..functions.values import date_value, kind_date, num_value, numeric_like
 from .ordinals import with_running_total
 
@@ -41,12 +41,12 @@ def column_catalog(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(rows, "column string, position int, sensitive boolean, date_hint boolean, id_hint boolean")
 
 
-def column_stats(histogram: DataFrame) -> DataFrame:
+def column_stats(histogram: DataFrame, keys: Sequence[str] = ("column",)) -> DataFrame:
     """Per-column counts and typed bounds, all from one aggregation over the histogram."""
     v, n = F.col("value"), F.col("count")
     num = num_value(v)
     ts = date_value(v)
-    return histogram.groupBy("column").agg(
+    return histogram.groupBy(*keys).agg(
         F.sum(n).alias("rows"),
         F.sum(F.when(v.isNull(), n).otherwise(0)).alias("null_count"),
         F.count(v).alias("distinct_count"),
@@ -69,7 +69,23 @@ def infer_kinds(stats: DataFrame, catalog: DataFrame) -> DataFrame:
     word in the name and ≥ 50 % dates → time; ≥ 95 % numbers → num; an id or
     code word in the name and ≥ 90 % distinct → id; otherwise cat.
     """
-    s = catalog.join(stats, "column", "left")
+    return with_kind(catalog.join(stats, "column", "left"))
+
+
+def name_flags(name: Column) -> list[Column]:
+    """sensitive, date_hint and id_hint of a column-name expression (for names known only as data)."""
+    lower = F.lower(F.coalesce(name, F.lit("")))
+    date_hint = F.lit(False)
+    for h in DATE_NAME_HINTS:
+        date_hint = date_hint | lower.contains(h)
+    id_hint = F.lit(False)
+    for h in ID_NAME_HINTS:
+        id_hint = id_hint | lower.contains(h)
+    return [is_sensitive_col(name).alias("sensitive"), date_hint.alias("date_hint"), id_hint.alias("id_hint")]
+
+
+def with_kind(s: DataFrame) -> DataFrame:
+    """Add observed, the three ratios and kind to rows of column stats joined with name flags."""
     rows = F.coalesce(F.col("rows"), F.lit(0))
     observed = rows - F.coalesce(F.col("null_count"), F.lit(0))
 

@@ -17,7 +17,7 @@ from .runs import TextRun
 
 CHART_REQUESTS = "chart_requests"
 
-# Reference SQL (DuckDB, over the source tables) for the single-chart jobs below.
+# Equivalent DuckDB SQL (over the source tables, used by the tests) for the single-chart jobs below.
 _NET = sq.num("net_sales")
 RANKED_TOP_N_SQL = sq.ranked_chart("site_name", f"SUM({_NET})")
 SHARE_OF_TOTAL_SQL = f"""

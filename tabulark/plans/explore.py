@@ -17,7 +17,7 @@ from .charts import run_spec
 from .guard import scope_reason
 from .ledger import ledger_run
 
-# Reference SQL (DuckDB, over the source tables) for the jobs below.
+# Equivalent DuckDB SQL (over the source tables, used by the tests) for the jobs below.
 TEXT_EQUALITY_FILTER_SQL = f"""
 WITH s AS ({sq.staged_ledger(with_index=True)})
 SELECT row_index, channel, region FROM s WHERE channel = 'Online' AND region IS NOT NULL AND region <> 'North'

@@ -22,7 +22,7 @@ LEDGER_KEYS = ("batch_id", "row_no")
 NUMERIC_COLUMNS = ("quantity", "net_sales", "gross_sales", "cost", "gross_profit")
 SAMPLE_ROWS = 1000
 
-# Reference SQL (DuckDB, over the source tables) for the jobs below.
+# Equivalent DuckDB SQL (over the source tables, used by the tests) for the jobs below.
 STAGED_RUN_TABLE_SQL = sq.staged_ledger(with_index=True)
 VALUE_HISTOGRAM_SQL = f"""
 WITH s AS ({sq.staged_ledger()})

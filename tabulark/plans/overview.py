@@ -26,7 +26,7 @@ EXCLUDED_METRIC_WORDS = ("id", "code", "key")
 SELECTED_RANGE = ("2025-04-01", "2025-06-30")
 MOSTLY_EMPTY = 0.95
 
-# Reference SQL (DuckDB, over the source tables) for the role catalog.
+# Equivalent DuckDB SQL (over the source tables, used by the tests) for the role catalog.
 _ROLE_ROWS = ", ".join(f"('{role}', '{alias}', {rank}, '{kind}')" for role, (kind, aliases) in hd.ROLE_ALIASES.items()
                        for rank, alias in enumerate(aliases, start=1))
 ROLE_CATALOG_SQL = ledger_sql.profile_ctes() + f""",

@@ -10,7 +10,7 @@ from .ledger import ledger_run
 
 ARTIFACT_SAVES = "artifact_saves"
 
-# Reference SQL (DuckDB, over the source tables) for the snapshot merge.
+# Equivalent DuckDB SQL (over the source tables, used by the tests) for the snapshot merge.
 ARTIFACT_SNAPSHOT_UPSERT_SQL = """
 WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY save_id) AS k FROM artifact_saves) WHERE k = 1),
 o AS (SELECT *,

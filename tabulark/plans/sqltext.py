@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments for the reference queries that test the jobs.
+"""DuckDB SQL fragments for the equivalent SQL queries that test the jobs.
 
-The reference queries state, in plain SQL over the source tables, what a job
+The equivalent SQL queries state, in plain SQL over the source tables, what a job
 returns; tests run them with DuckDB and compare. These helpers spell the
 shared cell rules (stripping, NUM, DATE) in DuckDB's dialect.
 """
