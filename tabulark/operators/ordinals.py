@@ -92,6 +92,9 @@ def with_running_total(df: DataFrame, order: Sequence[str | Column], weight: str
 # Line numbers per block for :func:`with_line_ordinals`: a block is numbered by
 # one window task, so it bounds the rows one task sorts.
 LINE_BLOCK = 1 << 20
+# Up to this many blocks, block offsets are summed in one small window task;
+# beyond it they are summed with a distributed running total.
+SMALL_BLOCK_TABLE = 1_000_000
 
 
 def with_line_ordinals(df: DataFrame, file_key: str, line_key: str, name: str = "ordinal",
@@ -103,14 +106,20 @@ def with_line_ordinals(df: DataFrame, file_key: str, line_key: str, name: str =
     block's offset; rows are numbered inside their block by a window whose
     partition never exceeds one block, so a file holding a third of all rows
     is still numbered by many tasks. Rows equal in both keys get distinct,
-    arbitrary ordinals. Nothing is evaluated twice, so no checkpoint is needed.
+    arbitrary ordinals. Only the small block-count table is checkpointed;
+    the rows themselves are read once for the counts and once for numbering,
+    and both reads see the same input.
     """
     blk = F.floor(F.col(line_key) / block).cast("long")
     keyed = df.withColumn("__blk", blk)
-    counts = keyed.groupBy(file_key, "__blk").agg(F.count(F.lit(1)).alias("__n"))
-    # One row per block: a small table ordered in one task.
-    earlier = Window.orderBy(file_key, "__blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(file_key, "__blk", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__off"))
+    counts = keyed.groupBy(file_key, "__blk").agg(F.count(F.lit(1)).alias("__n")).checkpoint(eager=True)
+    if counts.count() <= SMALL_BLOCK_TABLE:
+        # One row per block, and few blocks: ordered in one small task.
+        earlier = Window.orderBy(file_key, "__blk").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.select(file_key, "__blk", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__off"))
+    else:
+        offsets = with_running_total(counts, [F.col(file_key).asc(), F.col("__blk").asc()], "__n", name="__off")
+        offsets = offsets.select(file_key, "__blk", "__off")
     inside = Window.partitionBy(file_key, "__blk").orderBy(line_key)
     numbered = keyed.withColumn("__in", F.row_number().over(inside))
     joined = numbered.join(offsets, [file_key, "__blk"])

@@ -41,3 +41,22 @@ def test_running_total_matches_window(spark):
     w = Window.partitionBy("g").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     want = df.select("uid", F.coalesce(F.sum("w").over(w), F.lit(0)).alias("before"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_line_ordinals_with_repeated_lines_and_both_offset_paths(spark, monkeypatch):
+    from tabulark.operators import ordinals
+
+    rows = [(f, line, f"{f}-{line}") for f in (3, 1, 2) for line in range(1, 400 if f == 1 else 30)]
+    rows += [(1, 5, "1-5"), (1, 5, "1-5"), (2, 7, "2-7")]
+    df = spark.createDataFrame(rows, "file long, line long, text string").repartition(5)
+    want = sorted(rows, key=lambda r: (r[0], r[1]))
+    for small in (ordinals.SMALL_BLOCK_TABLE, 0):
+        monkeypatch.setattr(ordinals, "SMALL_BLOCK_TABLE", small)
+        got = with_line_ordinals_sorted(ordinals, df)
+        assert [r[1:] for r in got] == [(f, line, t) for f, line, t in want]
+        assert [r[0] for r in got] == list(range(len(rows)))
+
+
+def with_line_ordinals_sorted(ordinals, df):
+    out = ordinals.with_line_ordinals(df, "file", "line", name="ord", block=64)
+    return sorted((r["ord"], r["file"], r["line"], r["text"]) for r in out.collect())
