@@ -146,3 +146,79 @@ def test_batch_equals_brute_force(spark, request, scale):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert all(_close(a, b) for a, b in zip(g, w)), (g, w)
+
+
+def expected_scope_reason(column, start, end, kinds, bounds):
+    if kinds.get(column) != "time":
+        return "not_time"
+    s, e = (_day(start) if start else None), (_day(end) if end else None)
+    if (start and s is None) or (end and e is None):
+        return "bad_date"
+    if s and e and s > e:
+        return "reversed"
+    lo, hi = bounds[column]
+    if s and s < lo:
+        return "before_data"
+    if e and e > hi:
+        return "after_data"
+    return None
+
+
+def expected_guard_reason(req, kinds, bounds, sensitive):
+    def kind(c):
+        return kinds.get(c) if c else None
+
+    filters = req["filters"] or []
+    roles = [req["dimension"], req["secondary_dimension"], req["x_metric"], req["secondary_metric"]]
+    named = [req["dimension"], req["metric"], req["x_metric"], req["secondary_metric"], req["secondary_dimension"]]
+    if any(kind(c) == "id" for c in roles):
+        return "identifier_field"
+    if any(kind(f["column"]) == "id" for f in filters):
+        return "identifier_filter"
+    if any(c and c not in kinds for c in named) or any(f["column"] not in kinds for f in filters):
+        return "unknown_column"
+    if req["scope_column"] and expected_scope_reason(req["scope_column"], req["scope_start"], req["scope_end"],
+                                                     kinds, bounds):
+        return "bad_scope"
+    chart, agg, sec = req["chart_type"], req["aggregation"], req["secondary_dimension"]
+    if kind(req["metric"]) != "num" and agg != "count":
+        return "metric_not_numeric"
+    if chart in ("stacked_bar", "heatmap") and not sec:
+        return "missing_secondary"
+    if chart in ("pie", "donut") and (sec or kind(req["dimension"]) != "cat"):
+        return "bad_pie"
+    x = req["x_metric"]
+    if chart == "scatter" and (sec or not x or x == req["metric"] or kind(x) != "num"):
+        return "bad_scatter"
+    sm = req["secondary_metric"]
+    if chart == "combo" and (sec or agg == "count" or not sm or sm == req["metric"] or kind(sm) != "num"):
+        return "bad_combo"
+    for f in filters:
+        k, op, values = kinds.get(f["column"], "unknown"), f["operator"], f["values"] or []
+        if f["column"] in sensitive or k == "unknown":
+            return "bad_filter"
+        if op == "in" and (k not in ("cat", "time", "num") or not values or len(values) > 30):
+            return "bad_filter"
+        if op == "date_range" and (k != "time" or len(values) != 2 or any(expected_date(v) is None for v in values)):
+            return "bad_filter"
+        if op in OPS and (k != "num" or expected_number(f["value"]) is None):
+            return "bad_filter"
+    return None
+
+
+def test_guard_and_scope_checks_equal_plain_rules(spark, sf_small):
+    from tabulark.functions.names import is_sensitive_name
+
+    run = charts.ledger_run(spark, sf_small)
+    kinds, bounds = run.info().kinds, run.bounds()
+    sensitive = {c for c in kinds if is_sensitive_name(c)}
+    reqs = pd.read_parquet(f"{sf_small}/chart_requests.parquet").to_dict("records")
+    for r in reqs:
+        r["filters"] = [dict(f) for f in r["filters"]] if r["filters"] is not None else []
+        for f in r["filters"]:
+            f["values"] = list(f["values"]) if f["values"] is not None else []
+    got = {r["request_id"]: r["reason"] for r in charts.request_guard(spark, sf_small).collect()}
+    assert got == {r["request_id"]: expected_guard_reason(r, kinds, bounds, sensitive) for r in reqs}
+    scoped = {r["request_id"]: r["reason"] for r in charts.scope_bounds_check(spark, sf_small).collect()}
+    assert scoped == {r["request_id"]: expected_scope_reason(r["scope_column"], r["scope_start"], r["scope_end"],
+                                                             kinds, bounds) for r in reqs if r["scope_column"]}
