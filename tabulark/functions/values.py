@@ -9,6 +9,10 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -111,3 +115,34 @@ def kind_date(c: Column | str) -> Column:
 def date_literal(text: str) -> Column:
     """A user-given date bound read with the same layouts."""
     return date_value(F.lit(text))
+
+
+# Python readings of single values given in code (filter literals, scope bounds), with the same rules.
+_NUMBER_RE = re.compile(NUMBER_PATTERN)
+
+
+def parse_number(text: str | None) -> float | None:
+    """NUM of one text value, in Python."""
+    if text is None:
+        return None
+    t = re.sub(r"(?<=[0-9])_(?=[0-9])", "", text.replace(",", ""))
+    if not _NUMBER_RE.match(t):
+        return None
+    value = float(t)
+    return value if math.isfinite(value) else None
+
+
+def parse_timestamp(text: str | None, kind_layouts_only: bool = False) -> dt.datetime | None:
+    """DATE of one text value, in Python."""
+    if text is None:
+        return None
+    for _, pattern, groups in DATE_LAYOUTS[:5] if kind_layouts_only else DATE_LAYOUTS:
+        m = re.match(pattern, text, flags=re.ASCII)
+        if not m:
+            continue
+        y, mo, d, hh, mi, ss = (0 if g == 0 else int(m.group(g)) for g in groups)
+        try:
+            return dt.datetime(y, mo, d, hh, mi, ss)
+        except ValueError:
+            continue
+    return None

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import is_sensitive_name
-from ..functions.values import date_value, num_value
+from ..functions.values import date_value, num_value, parse_number, parse_timestamp
 from ..specs import ChartSpec, DateScope, FilterSpec, TableInfo
 
 COMPARISON_OPS = ("greater_than", "greater_or_equal", "less_than", "less_or_equal")
@@ -152,8 +152,67 @@ REQUEST_SCHEMA = ("request_id long, dimension string, metric string, aggregation
                   "scope_column string, scope_start string, scope_end string")
 
 
+def scope_problem(scope: DateScope, info: TableInfo, bounds: dict) -> str | None:
+    """The scope rules of :func:`scope_reason` for one scope given in code."""
+    if info.kind(scope.column) != "time":
+        return "not_time"
+    start = parse_timestamp(scope.start) if scope.start is not None else None
+    end = parse_timestamp(scope.end) if scope.end is not None else None
+    if (scope.start is not None and start is None) or (scope.end is not None and end is None):
+        return "bad_date"
+    if start and end and start.date() > end.date():
+        return "reversed"
+    lo, hi = bounds.get(scope.column, (None, None))
+    if start and lo is not None and start.date() < lo:
+        return "before_data"
+    if end and hi is not None and end.date() > hi:
+        return "after_data"
+    return None
+
+
+def spec_reason(spec: ChartSpec, info: TableInfo, bounds: dict) -> str | None:
+    """The rules of :func:`guard_reason` for one request given in code (no Spark job needed)."""
+    kind = info.kind
+    roles = [spec.dimension, spec.secondary_dimension, spec.x_metric, spec.secondary_metric]
+    named = [spec.dimension, spec.metric, spec.x_metric, spec.secondary_metric, spec.secondary_dimension]
+    if any(kind(c) == "id" for c in roles):
+        return "identifier_field"
+    if any(kind(f.column) == "id" for f in spec.filters):
+        return "identifier_filter"
+    if any(c and c not in info.kinds for c in named) or any(f.column not in info.kinds for f in spec.filters):
+        return "unknown_column"
+    if spec.scope is not None and scope_problem(spec.scope, info, bounds):
+        return "bad_scope"
+    chart, agg, secondary = spec.chart_type, spec.aggregation, spec.secondary_dimension
+    if kind(spec.metric) != "num" and agg != "count":
+        return "metric_not_numeric"
+    if chart in ("stacked_bar", "heatmap") and not secondary:
+        return "missing_secondary"
+    if chart in ("pie", "donut") and (secondary or kind(spec.dimension) != "cat"):
+        return "bad_pie"
+    x, sm = spec.x_metric, spec.secondary_metric
+    if chart == "scatter" and (secondary or not x or x == spec.metric or kind(x) != "num"):
+        return "bad_scatter"
+    if chart == "combo" and (secondary or agg == "count" or not sm or sm == spec.metric or kind(sm) != "num"):
+        return "bad_combo"
+    for f in spec.filters:
+        k = kind(f.column) or "unknown"
+        if is_sensitive_name(f.column) or k == "unknown":
+            return "bad_filter"
+        if f.operator == "in" and (k not in ("cat", "time", "num") or not f.values or len(f.values) > 30):
+            return "bad_filter"
+        if f.operator == "date_range" and (k != "time" or len(f.values) != 2
+                                           or any(parse_timestamp(v) is None for v in f.values)):
+            return "bad_filter"
+        if f.operator in COMPARISON_OPS and (k != "num" or parse_number(f.value) is None):
+            return "bad_filter"
+        if f.operator not in ("equals", "not_equals", "in", "date_range", *COMPARISON_OPS):
+            return "bad_filter"
+    return None
+
+
 def check_spec(spark, spec: ChartSpec, info: TableInfo, bounds: dict) -> None:
     """Raise ValueError with the broken rule when a spec given in code is invalid."""
-    reason = guard_requests(requests_frame(spark, [spec]), info, bounds).first()["reason"]
+    reason = spec_reason(spec, info, bounds)
     if reason is not None:
         raise ValueError(f"chart request rejected: {reason}")

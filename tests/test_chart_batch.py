@@ -222,3 +222,13 @@ def test_guard_and_scope_checks_equal_plain_rules(spark, sf_small):
     scoped = {r["request_id"]: r["reason"] for r in charts.scope_bounds_check(spark, sf_small).collect()}
     assert scoped == {r["request_id"]: expected_scope_reason(r["scope_column"], r["scope_start"], r["scope_end"],
                                                              kinds, bounds) for r in reqs if r["scope_column"]}
+
+
+
+def test_python_guard_for_specs_agrees_with_the_table_guard(spark, sf_small):
+    from tabulark.plans.guard import spec_from_row, spec_reason
+
+    run = charts.ledger_run(spark, sf_small)
+    requests = charts._requests(spark, sf_small).collect()
+    table = {r["request_id"]: r["reason"] for r in charts.request_guard(spark, sf_small).collect()}
+    assert {r["request_id"]: spec_reason(spec_from_row(r), run.info(), run.bounds()) for r in requests} == table

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -61,3 +62,34 @@ def test_random_cells_match_the_rules(spark, cells):
     for r in rows:
         assert r["v"] == expected_number(r["x"]), r["x"]
         assert r["ts"] == expected_date(r["x"]), r["x"]
+
+
+def _grid_number(text):
+    """Browser display of a number cell: Number() of the comma-free text, en-US, ≤ 2 decimals, half up."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    cleaned = (text or "").replace(",", "").strip()
+    if cleaned == "":
+        value = 0.0
+    elif NUMBER_TEXT.fullmatch(cleaned):
+        value = float(cleaned)
+    else:
+        return text or ""
+    if value != value or value in (float("inf"), float("-inf")):
+        return text or ""
+    rounded = Decimal(repr(value)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    shown = f"{rounded:,.2f}".rstrip("0").rstrip(".")
+    return "0" if shown in ("-0", "") else shown
+
+
+NUMBER_TEXT = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+
+def test_grid_number_display(spark):
+    from tabulark.functions.display import format_grid_number
+
+    cases = ["1,234.5", "0.125", "1.005", "2.675", "-0.001", "1e3", " 7.5 ", "", None, "1_000", "NaN", "inf", "-",
+             "12.345", "999.995", "-1,000.10"]
+    rows = _column(spark, cases).select("x", format_grid_number(F.col("x")).alias("d")).collect()
+    for r in rows:
+        assert r["d"] == _grid_number(r["x"]), r["x"]
