@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.names import canonical_name, display_label, is_sensitive_name
 from ..operators import headers as hd
 from ..operators.filters import all_conditions, number_of, time_of
-from ..specs import DateScope
+from ..operators.charts import run_charts
+from ..specs import ChartSpec, DateScope
 from .charts import _requests, request_guard
 from . import ledger as ledger_sql
 from .ledger import ledger_run
@@ -273,21 +274,26 @@ def field_glossary(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "name string, label string, kind string, description string")
 
 
+OVERVIEW_CHART_LIMIT = 12
+
+
 def executive_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Automatic overview: up to four scorecards and up to five charts chosen from safe columns.
 
     Charts: a line of the main metric over time, bars of the main metric by
     the location and by another category, a donut for a category with 2 to
-    12 values, and an area of a second metric over time. A chart that cannot
-    be filled is listed as an omission with its reason.
+    12 values, and an area of a second metric over time. The chosen charts
+    run together as one batch (one scan of the table). Output rows: one per
+    scorecard, one per chart result row (chart ordinal and rank), and one per
+    chart that could not be filled, with the reason in ``note``.
     """
     run = ledger_run(spark, source_dir)
     rows = {r["column"]: r for r in _profile_rows(run)}
     metrics, times, dims = _proposal_fields(run)
+    none_text, none_int = F.lit(None).cast("string"), F.lit(None).cast("int")
     cards = scorecards_frame(run, [None]).select(
-        F.lit("scorecard").alias("section"), "ordinal", F.lit(None).cast("string").alias("chart_type"),
-        F.lit(None).cast("string").alias("dimension"), "metric", "value", F.lit(None).cast("string").alias("note"))
-    plan = []
+        F.lit("scorecard").alias("section"), "ordinal", none_text.alias("chart_type"), none_text.alias("dimension"),
+        "metric", none_int.alias("rank"), F.col("label"), "value", none_text.alias("note"))
     main = metrics[0] if metrics else None
     second = metrics[1] if len(metrics) > 1 else None
     time_col = times[0] if times else None
@@ -297,13 +303,24 @@ def executive_overview(spark: SparkSession, source_dir: str) -> DataFrame:
               ("bar", dims[1] if len(dims) > 1 else None, main, "needs a second category"),
               ("donut", small_cats[0] if small_cats else None, main, "needs a category with 2 to 12 values"),
               ("area", time_col, second, "needs a time field and a second metric")]
-    ordinal = 0
+    specs, omitted = [], []
     for chart, dim, metric, reason in wanted:
         if dim and metric:
-            ordinal += 1
-            plan.append(("chart", ordinal, chart, dim, metric, None, None))
+            specs.append(ChartSpec(dim, metric, "sum", chart, limit=OVERVIEW_CHART_LIMIT, request_id=len(specs) + 1))
         else:
-            plan.append(("omitted", None, chart, dim, metric, None, reason))
-    charts = spark.createDataFrame(plan, "section string, ordinal int, chart_type string, dimension string, "
-                                         "metric string, value double, note string")
-    return cards.unionByName(charts)
+            omitted.append((chart, dim, metric, reason))
+    out = cards
+    if specs:
+        chosen = spark.createDataFrame([(s.request_id, s.chart_type, s.dimension, s.metric) for s in specs],
+                                       "ordinal long, chart_type string, dimension string, metric string")
+        results = run_charts(run.staged(), specs, run.info()).join(
+            F.broadcast(chosen), F.col("request_id") == F.col("ordinal"))
+        out = out.unionByName(results.select(
+            F.lit("chart").alias("section"), F.col("ordinal").cast("int"), "chart_type", "dimension", "metric", "rank",
+            "label", "value", none_text.alias("note")))
+    if omitted:
+        out = out.unionByName(spark.createDataFrame(
+            [("omitted", None, c, d, m, None, None, None, reason) for c, d, m, reason in omitted],
+            "section string, ordinal int, chart_type string, dimension string, metric string, rank int, "
+            "label string, value double, note string"))
+    return out

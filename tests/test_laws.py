@@ -102,7 +102,9 @@ def test_database_stage_keeps_every_value_as_text(spark, sf_small):
 def test_overview_has_up_to_four_scorecards_and_five_charts(spark, sf_small):
     rows = overview.executive_overview(spark, sf_small).collect()
     cards = [r for r in rows if r["section"] == "scorecard"]
-    chosen = [r for r in rows if r["section"] == "chart"]
-    assert 1 <= len(cards) <= 4 and len(chosen) <= 5
-    assert all(r["metric"] and r["dimension"] for r in chosen)
-    assert len(chosen) + len([r for r in rows if r["section"] == "omitted"]) == 5
+    chart_rows = [r for r in rows if r["section"] == "chart"]
+    charts_shown = {r["ordinal"] for r in chart_rows}
+    assert 1 <= len(cards) <= 4 and len(charts_shown) <= 5
+    assert all(r["metric"] and r["dimension"] and r["rank"] >= 1 for r in chart_rows)
+    assert all(len([r for r in chart_rows if r["ordinal"] == o]) <= 12 for o in charts_shown)
+    assert len(charts_shown) + len([r for r in rows if r["section"] == "omitted"]) == 5
