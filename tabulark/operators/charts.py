@@ -47,6 +47,25 @@ def frame_condition(spec: ChartSpec, info: TableInfo) -> Column:
     return cond
 
 
+def frame_prefilter(spec: ChartSpec, info: TableInfo) -> Column:
+    """A cheap superset of a request's frame: only the parts that need no number or date parsing.
+
+    Text equality and list filters, and filters and scopes on typed columns,
+    are kept (they can reach the Parquet scan); number and date rules on text
+    columns are left to the exact frame evaluated after cells are parsed once.
+    """
+    cond = F.col(spec.dimension).isNotNull()
+    if spec.secondary_dimension:
+        cond = cond & F.col(spec.secondary_dimension).isNotNull()
+    for f in spec.filters:
+        typed = info.typed.get(f.column) in ("number", "time")
+        if f.operator in ("equals", "not_equals", "in") or typed:
+            cond = cond & all_conditions((f,), None, info)
+    if spec.scope is not None and info.typed.get(spec.scope.column) == "time":
+        cond = cond & all_conditions((), spec.scope, info)
+    return cond
+
+
 def _spec_record(spec: ChartSpec, info: TableInfo) -> Column:
     """The per-row record of one request: null when the row is outside its frame."""
     cond = frame_condition(spec, info)
@@ -110,11 +129,12 @@ def _typed_projection(table: DataFrame, specs: Sequence[ChartSpec], info: TableI
 def chart_groups(table: DataFrame, specs: Sequence[ChartSpec], info: TableInfo) -> DataFrame:
     """Aggregated groups of every request, in one scan and one shuffle.
 
-    Rows outside every request's frame are dropped before the expansion; for
-    a single request (or requests sharing predicates on typed columns) that
-    condition reaches the Parquet scan as pushed filters.
+    Rows outside every request's cheap pre-filter are dropped before the
+    expansion; for a single request (or requests sharing predicates) that
+    condition reaches the Parquet scan as pushed filters. Number and date
+    rules are evaluated once per row on the parsed cells.
     """
-    table = table.where(reduce(lambda a, b: a | b, [frame_condition(s, info) for s in specs]))
+    table = table.where(reduce(lambda a, b: a | b, [frame_prefilter(s, info) for s in specs]))
     table, info = _typed_projection(table, specs, info)
     records = F.filter(F.array(*[_spec_record(s, info) for s in specs]), lambda r: r.isNotNull())
     long = table.select(F.explode(records).alias("r")).select("r.*")
