@@ -1,4 +1,4 @@
-"""Plain-Python statements of the cell rules, used as independent oracles by the tests."""
+"""Plain-Python statements of the cell rules, used by the tests as independent checks."""
 
 from __future__ import annotations
 
