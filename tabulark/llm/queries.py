@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.llm import language_id, sharding, source_mixing, token_counts, token_files, toxicity
+from tabulark.llm import decontamination, language_id, sharding, source_mixing, token_counts, token_files, toxicity
 from tabulark.llm.common import source_table
 
 
@@ -25,6 +25,19 @@ def _tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
+def benchmark_index(spark: SparkSession, source_dir: str) -> list[decontamination.ItemIndex]:
+    """The index of all benchmark items; their last sentence is taken as the answer."""
+    items = source_table(spark, source_dir, "benchmark")
+    question, answer = decontamination.split_item(F.col("text"))
+    return decontamination.build_index(items.select("item_id", question.alias("question"), answer.alias("answer")))
+
+
+def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every benchmark item that stands in a document."""
+    docs = source_table(spark, source_dir, "documents")
+    return decontamination.find_items(docs, benchmark_index(spark, source_dir))
+
+
 def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents as token files and return the index read back from them."""
     docs = source_table(spark, source_dir, "documents")
