@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.llm import decontamination, language_id, sharding, source_mixing, token_counts, token_files, toxicity
+from tabulark.llm import decontamination, jaccard_join, language_id, sharding, source_mixing, token_counts, token_files, toxicity
 from tabulark.llm.common import source_table
 
 
@@ -60,6 +60,12 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return mix.select(F.col("row.c0").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "rate", "copies")
 
 
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The near-duplicate class of every document and its number of links."""
+    found = jaccard_join.classes(source_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "class_id", "n_links")
+
+
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Put all documents into 16 shards of near-equal bytes."""
     placed = sharding.shard_index(source_table(spark, source_dir, "documents"))
