@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.llm import decontamination, jaccard_join, language_id, sharding, source_mixing, token_counts, token_files, toxicity
+from tabulark.llm import decontamination, jaccard_join, language_id, sharding, source_mixing, token_counts, token_files, toxicity, vector_search
 from tabulark.llm.common import source_table
 
 
@@ -85,3 +85,8 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     model = toxicity.train(docs, source_table(spark, source_dir, "labels").where(~held_out))
     found = toxicity.score(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth id by inner product."""
+    return vector_search.nearest(source_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
