@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.llm import decontamination, jaccard_join, language_id, sharding, source_mixing, token_counts, token_files, toxicity, vector_search
+from tabulark.llm import decontamination, html_wrappers, jaccard_join, language_id, sharding, source_mixing, token_counts, token_files, toxicity, vector_search
 from tabulark.llm.common import source_table
 
 
@@ -25,6 +25,11 @@ def _tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_wrappers.extract(source_table(spark, source_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_index(spark: SparkSession, source_dir: str) -> list[decontamination.ItemIndex]:
     """The index of all benchmark items; their last sentence is taken as the answer."""
     items = source_table(spark, source_dir, "benchmark")
