@@ -22,6 +22,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from tabulark.llm.common import in_pieces, written
 
 CONTROL_LENGTHS = 1 + (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)
 #: Words whose ids a worker keeps; later words beyond it are encoded each time.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 CODED = "doc_id long, file int, before long, n_tokens long, control binary, data binary"
 
 
@@ -72,17 +73,46 @@ def cuts_at_blanks(tokenizer) -> bool:
     return whole == parts and not tokenizer.encode(" \n", add_special_tokens=False).ids
 
 
+#: Byte-level vocabularies write a byte as itself if it is printable in Latin-1, else as the next character from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+MARKS = frozenset(".,;:!?")
+PROBES = ("the", "Über", "naïve,", "ÉTÉ.", "it!", "привет?", "日本", "straßenbahn;", "a:")
+
+
 class WordIds(dict):
-    """The ids of words as bytes, encoded on first use."""
+    """The ids of words as bytes, encoded on first use.
+
+    Words of letters, with or without a mark behind them, go straight to the
+    tokenizer's model, which takes a fifth of the time of a whole encoding. This
+    needs a byte-level vocabulary that ignores case; PROBES show whether it has one.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.cuts = cuts_at_blanks(self.tokenizer)
+        self.straight = self.cuts
+        self.straight = self.cuts and all(self._encoded(w) == self._whole(w) for w in PROBES)
+        self.clear()
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _encoded(self, word: str) -> bytes:
+        stem, mark = (word[:-1], word[-1]) if word[-1:] in MARKS else (word, "")
+        letters = stem.lower()
+        if not (self.straight and letters.isalpha() and "Σ" not in stem and is_normalized("NFC", stem)):
+            return self._whole(word)
+        if letters != word:
+            return self[letters] + (self[mark] if mark else b"")
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self._encoded(word)
         if len(self) < CACHED_WORDS and len(word) < 100:
             self[word] = ids
         return ids
