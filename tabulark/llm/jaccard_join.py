@@ -62,11 +62,11 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return out, offsets
 
 
-def minimum_hashes(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A row for each text with shingles, a column for each coordinate."""
-    out = np.empty((len(offsets) - 1, COORDINATES), np.uint32)
-    for c in range(COORDINATES):
-        out[:, c] = np.minimum.reduceat(((values * _FACTORS[c] + _SHIFTS[c]) >> np.uint64(32)).astype(np.uint32), offsets[:-1])
+def minimum_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A row for each text, whose shingles begin at its start; a column for each coordinate."""
+    out = np.empty((len(starts), COORDINATES), np.uint32)
+    for c in range(COORDINATES if len(starts) else 0):
+        out[:, c] = np.minimum.reduceat(((values * _FACTORS[c] + _SHIFTS[c]) >> np.uint64(32)).astype(np.uint32), starts)
     return out
 
 
@@ -84,14 +84,16 @@ def paths(minima: np.ndarray) -> np.ndarray:
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sketch and paths of each text; null for texts without a word."""
     for batch in in_pieces(batches, "words", 1 << 20):
         values, offsets = shingles(*word_hashes(batch.column("words")))
-        minima = minimum_hashes(values, offsets)
-        walks = paths(minima).astype(np.int64)
-        kept = pa.array(walks.reshape(-1)), np.arange(len(minima) + 1, dtype=np.int32) * RUNS * DEPTH
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("text_id"), pa.array([row.tobytes() for row in minima.astype(np.uint8)], pa.binary()), pa.ListArray.from_arrays(kept[1], kept[0])],
-            ["text_id", "sketch", "paths"])
+        there = np.diff(offsets) > 0
+        minima = minimum_hashes(values, offsets[:-1][there])
+        place = np.cumsum(there) - 1
+        rows = pa.array(place, mask=~there)
+        walks = pa.FixedSizeListArray.from_arrays(pa.array(paths(minima).astype(np.int64).reshape(-1)), RUNS * DEPTH).cast(pa.list_(pa.int64()))
+        sketch = pa.array([row.tobytes() for row in minima.astype(np.uint8)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_id"), sketch.take(rows), walks.take(rows)], ["doc_id", "text_id", "sketch", "paths"])
 
 
 def _by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -210,9 +212,8 @@ def _blocks(rows: DataFrame, key: str, size: int) -> DataFrame:
     return other.withColumns({"pair": F.xxhash64(key, low, high), "twice": low != high}).drop("blocks", "other", "n")
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Edges between texts (text_id, words) that share a bucket and have similar sketches."""
-    sketches = written(texts.mapInArrow(_sketched, "text_id binary, sketch binary, paths array<long>").dropDuplicates(["text_id"]), "sketches")
+def _candidates(sketches: DataFrame) -> DataFrame:
+    """Edges between texts (text_id, sketch, paths) that share a bucket and have similar sketches."""
     in_run = F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1)))
     node = lambda depth: F.element_at("paths", (F.col("run") * DEPTH + depth + 1).cast("int"))
     rows, found = sketches.select("text_id", "paths", in_run.alias("run")).select("text_id", *(node(d).alias(f"node{d}") for d in range(DEPTH))), []
@@ -240,13 +241,15 @@ def classes(docs: DataFrame) -> DataFrame:
     linked to nothing: each row has its own id as class, and no class_key.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), plain_words(F.col("text")).alias("words")).select("doc_id", "words", F.when(F.col("words") != "", text_id(F.col("words"))).alias("text_id"))
-    rows = written(texts.select("doc_id", "text_id"), "text-ids")
+    rows = written(texts.mapInArrow(_sketched, "doc_id long, text_id binary, sketch binary, paths array<long>"), "sketches")
     distinct = written(rows.where("text_id is not null").groupBy("text_id").agg(F.min("doc_id").alias("lead"), F.count("*").alias("copies")), "texts")
-    group = components(_candidates(texts.where("text_id is not null").select("text_id", "words")))
+    once = rows.where("text_id is not null").select("text_id", "sketch", "paths").dropDuplicates(["text_id"])
+    group = components(_candidates(written(once, "distinct-sketches")))
     sizes = group.groupBy("root").agg(F.count("*").alias("n"))
     members = written(group.join(sizes, "root").withColumnRenamed("node", "text_id").join(distinct, "text_id"), "members")
     wanted = members.select(F.col("lead").alias("doc"), F.col("text_id").alias("of"))
-    again = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("doc")) & (F.col("text_id") == F.col("of")), "left_semi")
+    # the members grow with the corpus, so both sides are dealt by id at every size
+    again = texts.join(wanted.hint("merge"), F.col("doc_id").eqNullSafe(F.col("doc")) & (F.col("text_id") == F.col("of")), "left_semi")
     sets = written(again.select("text_id", "words").mapInArrow(_shingle_sets, "text_id binary, shingles binary").dropDuplicates(["text_id"]), "shingle-sets")
     pairs = _blocks(members.select("text_id", "root", "copies", "n"), "root", BLOCK).join(sets, "text_id")
     pairs = pairs.select("pair", "text_id", "copies", "block", "twice", "shingles").repartition("pair").sortWithinPartitions("pair")
@@ -256,7 +259,7 @@ def classes(docs: DataFrame) -> DataFrame:
     every = distinct.join(found, "text_id", "left").join(counted, "text_id", "left").withColumn("class_key", F.coalesce("root", "text_id"))
     least = every.groupBy("class_key").agg(F.min("lead").alias("class_id"))
     every = written(every.join(least, "class_key").select("text_id", "class_key", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "classes")
-    joined = rows.join(every, "text_id", "left")
+    joined = rows.select("doc_id", "text_id").join(every, "text_id", "left")
     alone = F.col("text_id").isNull()
     return joined.select("doc_id", "text_id", "class_key", F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
