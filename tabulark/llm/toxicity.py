@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tabulark.llm.common import hash_share, in_pieces, plain_words, word_hashes
 
 #: Most toxic and unlabelled texts that a model is fitted on.
-TOXIC_TEXTS, UNLABELLED_TEXTS = 2_000, 8_000
+TOXIC_TEXTS, UNLABELLED_TEXTS = 2_000, 5_000
 #: A word counts if it is in so many toxic texts, and commoner in them with this log-likelihood ratio (chi-square with one degree).
 LEAST_TEXTS, LEAST_EVIDENCE = 4, 14.0
 
