@@ -30,6 +30,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from ..specs import COMPARISONS, ChartSpec, TableInfo
 from .filters import all_conditions, number_of, text_of, time_of
 from .ordinals import with_positions, with_running_total
@@ -174,6 +175,7 @@ def run_charts(table: DataFrame, specs: Sequence[ChartSpec], info: TableInfo) ->
 
     # Ranked rows and scope totals both read the aggregated groups (pruned differently, so Spark
     # would aggregate twice); fixing the groups once means the table is scanned once.
+    checkpoint_root(spark)
     groups = chart_groups(table, specs, info).checkpoint(eager=True)
     spec_table = F.broadcast(_spec_table(spark, specs, info))
     g = groups.join(spec_table, "request_id")

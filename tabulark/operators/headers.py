@@ -51,17 +51,17 @@ def display_labels(headers: DataFrame) -> DataFrame:
 def header_validation(headers: DataFrame) -> DataFrame:
     """Per dataset: header, blank, duplicate and case-duplicate counts, and validity.
 
-    A header is a duplicate when the same stripped text occurs at a lower
-    position. The earliest position of each text is found by grouping on
+    A header is a duplicate when the same stripped text, blank or not, occurs
+    at a lower position. The earliest position of each text is found by grouping on
     (dataset, text), so a dataset with very many headers is not sorted in
     one task.
     """
     stripped = F.regexp_replace(F.coalesce(F.col("header"), F.lit("")), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
     h = headers.select("dataset_id", "position", stripped.alias("text"))
     blank = F.col("text") == ""
-    exact = h.where(~blank).groupBy("dataset_id", "text").agg(F.count(F.lit(1)).alias("n"))
+    exact = h.groupBy("dataset_id", "text").agg(F.count(F.lit(1)).alias("n"))
     exact = exact.groupBy("dataset_id").agg(F.sum(F.col("n") - 1).alias("duplicate_count"))
-    folded = h.where(~blank).groupBy("dataset_id", F.lower("text").alias("t")).agg(F.count(F.lit(1)).alias("n"))
+    folded = h.groupBy("dataset_id", F.lower("text").alias("t")).agg(F.count(F.lit(1)).alias("n"))
     folded = folded.groupBy("dataset_id").agg(F.sum(F.col("n") - 1).alias("folded_dups"))
     counts = h.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("header_count"),
                                          F.sum(F.when(blank, 1).otherwise(0)).alias("blank_count"))

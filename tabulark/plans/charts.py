@@ -226,7 +226,9 @@ def share_of_scope_with_total(spark: SparkSession, source_dir: str) -> DataFrame
     usable = total.isNotNull() & (total > 0) & F.lit(spec.aggregation != "avg")
     chart_rows = rows.select("rank", F.lit(False).alias("is_total"), "label", "value",
                              F.when(usable, F.round(F.col("value") / total * 100, 1)).alias("share_pct"))
-    grand = rows.select("scope_total").limit(1).select(
+    run = ledger_run(spark, source_dir)
+    scope = ch.scope_totals(run.staged(), spec, run.info()).where(F.col("aggregation") == spec.aggregation)
+    grand = scope.select(
         F.lit(None).cast("int").alias("rank"), F.lit(True).alias("is_total"), F.lit(None).cast("string").alias("label"),
         F.col("scope_total").alias("value"), F.when(usable, F.lit(100.0)).alias("share_pct"))
     return chart_rows.unionByName(grand)
