@@ -95,6 +95,8 @@ class LanguageModel:
         return best, least[np.arange(len(best)), best]
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not self.families:
+            return np.full(len(x), UNKNOWN, object), np.zeros(len(x))
         margins = x @ self.machines[:-1] + self.machines[-1]
         families = tuple(sorted(self.families))
         chosen, sure = self._choose("", families, margins)

@@ -75,13 +75,15 @@ def size_in_bytes(text: Column) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
-def _cell(doc_id: Column, size: Column) -> dict[str, Column]:
-    return {"kind": F.floor(F.log2(size)).cast("int"), "arc": F.shiftrightunsigned(F.xxhash64(doc_id), 64 - ARC_BITS).cast("int")}
+def _cell(doc_id: Column, size: Column, part: Column) -> dict[str, Column]:
+    """The cell of a row; rows without an id are spread over the ring by their place in the table."""
+    place = F.when(doc_id.isNull(), F.xxhash64(part)).otherwise(F.xxhash64(doc_id))
+    return {"kind": F.floor(F.log2(size)).cast("int"), "arc": F.shiftrightunsigned(place, 64 - ARC_BITS).cast("int")}
 
 
 def plan(rows: DataFrame, shards: int) -> DataFrame:
-    """Where the cells of ``rows`` (doc_id, size) go: kind, arc, shard, from, to. At most 64 * 2**ARC_BITS cells."""
-    cells = rows.select("size", *(c.alias(n) for n, c in _cell(F.col("doc_id"), F.col("size")).items())).groupBy("kind", "arc").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    """Where the cells of ``rows`` (doc_id, size, part) go: kind, arc, shard, from, to. At most 64 * 2**ARC_BITS cells."""
+    cells = rows.select("size", *(c.alias(n) for n, c in _cell(F.col("doc_id"), F.col("size"), F.col("part")).items())).groupBy("kind", "arc").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     placed = place_cells([tuple(r) for r in cells.select("kind", "arc", "size", "rows").collect()], shards)
     spark: SparkSession = rows.sparkSession
     return spark.createDataFrame(placed, "kind int, arc int, shard int, from double, to double")
@@ -90,7 +92,8 @@ def plan(rows: DataFrame, shards: int) -> DataFrame:
 def assign(rows: DataFrame, places: DataFrame, doc_id: Column, size: Column, part: Column) -> DataFrame:
     """Add ``shard`` to ``rows``; ``part`` (0 to 1) splits the rows of an overflowing cell."""
     names = {"kind": "__kind", "arc": "__arc"}
-    cells = rows.withColumns({names[n]: c for n, c in _cell(doc_id, size).items()} | {"__part": part})
+    cells = rows.withColumn("__part", part)
+    cells = cells.withColumns({names[n]: c for n, c in _cell(doc_id, size, F.col("__part")).items()})
     to = F.broadcast(places.select(F.col("kind").alias("k"), F.col("arc").alias("a"), F.col("shard"), "from", "to"))
     inside = (F.col("__part") >= F.col("from")) & (F.col("__part") < F.col("to"))
     return cells.join(to, (F.col("__kind") == F.col("k")) & (F.col("__arc") == F.col("a")) & inside).drop("__kind", "__arc", "__part", "k", "a", "from", "to")
@@ -122,6 +125,6 @@ def shard_index(docs: DataFrame, shards: int = 16) -> DataFrame:
 def sharded_rows(docs: DataFrame, shards: int = 16) -> DataFrame:
     """``docs`` with their columns in order and ``shard`` after them."""
     row = F.struct(*(docs[c].alias(f"c{k}") for k, c in enumerate(docs.columns)))
-    rows = docs.select(docs["doc_id"].alias("id"), size_in_bytes(docs["text"]).alias("size"), row.alias("row"))
-    placed = assign(rows, plan(rows.select(F.col("id").alias("doc_id"), "size"), shards), F.col("id"), F.col("size"), row_part())
+    rows = docs.select(docs["doc_id"].alias("id"), size_in_bytes(docs["text"]).alias("size"), row_part().alias("part"), row.alias("row"))
+    placed = assign(rows, plan(rows.select(F.col("id").alias("doc_id"), "size", "part"), shards), F.col("id"), F.col("size"), F.col("part"))
     return placed.select(*(F.col(f"row.c{k}").alias(c) for k, c in enumerate(docs.columns)), F.col("shard").alias("shard"))
