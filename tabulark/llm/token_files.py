@@ -1,15 +1,14 @@
 """Token files: frequency-ranked token ids in a byte-aligned variable-length code.
 
-Ids are replaced by their frequency rank over the whole corpus, so frequent
-tokens take one byte. Two bits per id in separate control bytes give the length
-of its value (1 to 4 bytes, little-endian); four ids share a control byte, so a
-256-row table decodes them without a loop over ids.
+A file is a row of blocks of about BLOCK_IDS ids. A block lists its ids by falling
+frequency and holds each token as its place in that list, so frequent tokens take
+one byte. Two bits per token in separate control bytes give the length of its value
+(1 to 4 bytes, little-endian); four tokens share a control byte, so a 256-row table
+decodes them without a loop. A block has all that its reader needs.
 
-1. Count every token of every text. Tasks count words, encode each distinct word
-   once and hand on sums per id: at most one row for each id and task.
-2. Sort the texts by document id over many tasks, encode them and write them with
-   the running number of ids before each one in its file.
-3. Totals of the files, one row each, turn these into places in the whole corpus.
+Texts are sorted by document id over many tasks, then encoded and written in one
+pass. Totals of the files, one row each, turn places in a file into places in the
+whole corpus.
 
 Texts are cut at blanks and line breaks before encoding. ``Tokenizer`` splits
 there in any case when its pre-tokenizer drops white space; ``cuts_at_blanks``
@@ -19,9 +18,7 @@ checks this, and other tokenizers get whole texts.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from unicodedata import is_normalized
 
 import numpy as np
@@ -35,15 +32,9 @@ from tabulark.llm.common import in_pieces, written
 CONTROL_LENGTHS = 1 + (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)
 #: Words whose ids a worker keeps; later words beyond it are encoded each time.
 CACHED_WORDS = 1_000_000
-CODED = "doc_id long, file int, before long, n_tokens long, control binary, data binary"
-
-
-@dataclass(frozen=True)
-class TokenFiles:
-    """``coded``: one row per text (see CODED); ``ids``: the token id of each rank, most frequent first."""
-
-    coded: DataFrame
-    ids: np.ndarray
+#: A block ends with the text that brings it to so many ids.
+BLOCK_IDS = 1 << 21
+BLOCKS = "file int, before long, n_tokens long, doc_ids array<long>, sizes array<long>, ids binary, control binary, data binary"
 
 
 def encode_values(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -136,80 +127,71 @@ def word_ids(definition: str) -> WordIds:
     return _word_ids[key]
 
 
-def _counted(shared, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, totals = word_ids(shared.value), np.zeros(size, np.int64)
-        for batch in in_pieces(batches, "text"):
-            words: Counter[str] = Counter()
-            for text in batch.column("text").to_pylist():
-                words.update(cache.words(text))
-            found = [np.frombuffer(cache[w], "<u4") for w in words]
-            weights = np.repeat(np.fromiter(words.values(), np.int64, len(words)), [len(x) for x in found])
-            totals += np.bincount(np.concatenate([*found, np.zeros(0, "<u4")]), weights, size).astype(np.int64)
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(totals[seen])], ["id", "n"])
-
-    return task
+def encode_block(tokens: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """The ids of a block by falling frequency, and the control and data bytes of its tokens."""
+    counts = np.bincount(tokens)
+    ids = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    places = np.zeros(len(counts), "<u4")
+    places[ids] = np.arange(len(ids), dtype="<u4")
+    return ids.astype("<u4").tobytes(), *encode_values(places[tokens])
 
 
-def _encoded(shared, ranks, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _encoded(shared, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, rank, file, before = word_ids(shared.value), ranks.value, TaskContext.get().partitionId(), 0
+        cache, file, before, end = word_ids(shared.value), TaskContext.get().partitionId(), 0, np.array([end_id], "<u4")
+        doc_ids: list[int | None] = []
+        held: list[np.ndarray] = []
+
+        def block() -> pa.RecordBatch:
+            tokens = np.concatenate(held)
+            row = {"file": file, "before": before, "n_tokens": len(tokens), "doc_ids": doc_ids, "sizes": [len(t) for t in held]}
+            return pa.RecordBatch.from_pylist([row | dict(zip(("ids", "control", "data"), encode_block(tokens), strict=True))], schema)
+
+        schema = pa.schema([("file", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("ids", pa.binary()), ("control", pa.binary()), ("data", pa.binary())])
+        size = 0
         for batch in in_pieces(batches, "text"):
-            rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                values = rank[np.append(cache.text_ids(text), np.uint32(end_id))]
-                rows.append((doc_id, file, before, len(values), *encode_values(values)))
-                before += len(values)
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["doc_id", "file", "before", "n_tokens", "control", "data"])
+                doc_ids.append(doc_id)
+                held.append(np.concatenate((cache.text_ids(text), end)))
+                size += len(held[-1])
+                if size >= BLOCK_IDS:
+                    yield block()
+                    before, size, doc_ids, held = before + size, 0, [], []
+        if held:
+            yield block()
 
     return task
 
 
-def write_token_files(docs: DataFrame, definition: str, end_id: int) -> TokenFiles:
-    """Encode ``text`` of all rows of ``docs`` (doc_id, text) and write them in ascending doc_id order.
+def write_token_files(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
+    """Encode ``text`` of all rows of ``docs`` (doc_id, text) in ascending doc_id order; returns the written blocks.
 
     ``definition`` is the content of a tokenizers JSON file. Null texts count as
     empty and hold the end id alone; null ids come first; rows with one id keep
-    an order by text. An empty table gives empty files.
+    an order by text. An empty table gives no blocks.
     """
-    from tokenizers import Tokenizer
-
-    sc = docs.sparkSession.sparkContext
-    size = max(Tokenizer.from_str(definition).get_vocab_size(with_added_tokens=True), end_id + 1)
-    shared = sc.broadcast(definition)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    counted = texts.select("text").mapInArrow(_counted(shared, size), "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    totals = np.zeros(size, np.int64)
-    for row in counted.collect():  # at most one row for each id of the vocabulary
-        totals[row.id] = row.n
-    ids = np.argsort(-totals, kind="stable").astype("<u4")
-    ranks = np.empty(size, "<u4")
-    ranks[ids] = np.arange(size, dtype="<u4")
     keys = [F.col("doc_id"), F.xxhash64("text")]
     ordered = texts.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return TokenFiles(written(ordered.mapInArrow(_encoded(shared, sc.broadcast(ranks), end_id), CODED), "tokens", compression="none"), ids)
+    return written(ordered.mapInArrow(_encoded(docs.sparkSession.sparkContext.broadcast(definition), end_id), BLOCKS), "tokens", compression="none")
 
 
-def _decoded(ids) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums, counts = [], []
-            for n, control, data in zip(*(batch.column(c).to_pylist() for c in ("n_tokens", "control", "data")), strict=True):
-                tokens = ids.value[decode_values(control, data, n)]
-                sums.append(zlib.crc32(tokens.astype("<u4").tobytes()))
-                counts.append(len(tokens))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "file", "before")), pa.array(counts, pa.int64()), pa.array(sums, pa.int64())], ["doc_id", "file", "before", "n_tokens", "ids_crc32"])
-
-    return task
+def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            block = {c: batch.column(c)[row].as_py() for c in batch.schema.names}
+            tokens = np.frombuffer(block["ids"], "<u4")[decode_values(block["control"], block["data"], block["n_tokens"])]
+            ends = np.cumsum(block["sizes"])
+            starts = ends - block["sizes"]
+            sums = [zlib.crc32(tokens[a:b].tobytes()) for a, b in zip(starts, ends, strict=True)]
+            columns = [pa.array(block["doc_ids"], pa.int64()), pa.array([block["file"]] * len(sums), pa.int32()), pa.array(block["before"] + starts), pa.array(ends - starts), pa.array(sums, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "file", "before", "n_tokens", "ids_crc32"])
 
 
-def read_index(files: TokenFiles) -> DataFrame:
+def read_index(blocks: DataFrame) -> DataFrame:
     """Decode the files: doc_id, start (ids before the text in the corpus), n_tokens, ids_crc32."""
-    sc = files.coded.sparkSession.sparkContext
-    narrow = files.coded.select("file", "n_tokens").groupBy("file").agg(F.sum("n_tokens").alias("n"))
+    totals = blocks.groupBy("file").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = narrow.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))  # a row for each file
-    read = files.coded.mapInArrow(_decoded(sc.broadcast(files.ids)), "doc_id long, file int, before long, n_tokens long, ids_crc32 long")
+    offsets = totals.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))  # a row for each file
+    read = blocks.mapInArrow(_decoded, "doc_id long, file int, before long, n_tokens long, ids_crc32 long")
     return read.join(F.broadcast(offsets), "file").select("doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")

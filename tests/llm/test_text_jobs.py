@@ -51,6 +51,13 @@ def test_variable_length_code_round_trip():
         assert (token_files.decode_values(*token_files.encode_values(values[:n]), n) == values[:n]).all()
 
 
+def test_a_block_lists_frequent_ids_first():
+    tokens = np.array([9, 70_000, 9, 4, 70_000, 9], "<u4")
+    ids, control, data = token_files.encode_block(tokens)
+    assert np.frombuffer(ids, "<u4").tolist() == [9, 70_000, 4]
+    assert len(data) == 6 and (np.frombuffer(ids, "<u4")[token_files.decode_values(control, data, 6)] == tokens).all()
+
+
 def test_token_files_hold_what_the_tokenizer_gives(odd):
     from tokenizers import Tokenizer
 
