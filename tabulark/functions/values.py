@@ -16,8 +16,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing characters with the Unicode White_Space property.
-_EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
+# The characters with the Unicode White_Space property.
+WHITE_SPACE = ("\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 # A decimal number after grouping commas and digit-separating underscores are
 # removed: optional sign, digits with an optional fraction (or a point and
@@ -49,7 +50,7 @@ _DATE_SHAPE = r"^[0-9]{1,4}[-/][0-9]{1,2}[-/][0-9]{1,4}([ T][0-9]{1,2}:[0-9]{1,2
 def strip_cell(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; blank becomes null."""
     c = F.col(c) if isinstance(c, str) else c
-    stripped = F.regexp_replace(c, _EDGE_SPACE, "")
+    stripped = F.btrim(c, F.lit(WHITE_SPACE))
     return F.when(stripped != "", stripped)
 
 

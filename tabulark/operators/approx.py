@@ -4,16 +4,14 @@
   columns whose estimate is small get an exact count in a second, cheap pass
   (their distinct values are few, so the aggregation is tiny);
 * quartiles: ``percentile_approx`` (rank error 1/accuracy), values that occur;
-* frequent values: a mergeable Misra–Gries summary per task (at most
-  ``counters`` values per column), merged by an ordinary aggregation. Every
-  estimate undercounts by at most rows / (counters + 1).
+* frequent values: Spark's frequent-items sketch (``approx_top_k``), which
+  tracks a bounded number of values per column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from ..functions.values import num_value
 DISTINCT_RSD = 0.01
 EXACT_BELOW = 2_000
 PERCENTILE_ACCURACY = 10_000
-SUMMARY_COUNTERS = 2_000
+TRACKED_VALUES = 10_000
 
 
 def approx_distinct(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -59,34 +57,16 @@ def approx_quartiles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(F.array(*cells)))
 
 
-def _summaries(columns: Sequence[str], counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept: dict[str, pd.Series] = {c: pd.Series(dtype="int64") for c in columns}
-        for batch in batches:
-            for c in columns:
-                counts = batch[c].dropna().value_counts()
-                merged = kept[c].add(counts, fill_value=0).astype("int64")
-                if len(merged) > counters:
-                    cut = merged.nlargest(counters + 1).iloc[-1]
-                    merged = merged[merged > cut] - cut
-                kept[c] = merged
-        frames = [pd.DataFrame({"column": c, "value": s.index.astype(str), "count": s.values.astype("int64")})
-                  for c, s in kept.items() if len(s)]
-        if frames:
-            yield pd.concat(frames, ignore_index=True)
-
-    return summarise
-
-
 def approx_top_values(table: DataFrame, columns: Sequence[str], limit: int = 10,
-                      counters: int = SUMMARY_COUNTERS) -> DataFrame:
+                      tracked: int = TRACKED_VALUES) -> DataFrame:
     """(column, rank, value, count_estimate): frequent values per column in one pass."""
     spark = table.sparkSession
     if not columns:
         return spark.createDataFrame([], "column string, rank int, value string, count_estimate long")
-    partial = table.select(*columns).mapInPandas(_summaries(list(columns), counters),
-                                                 "column string, value string, count long")
-    merged = partial.groupBy("column", "value").agg(F.sum("count").alias("count_estimate"))
+    quoted = {c: "`" + c.replace("`", "``") + "`" for c in columns}
+    wide = table.agg(*[F.expr(f"approx_top_k({q}, {limit}, {tracked}) FILTER (WHERE {q} IS NOT NULL)").alias(f"top{i}")
+                       for i, q in enumerate(quoted.values())])
+    lists = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"top{i}").alias("top")) for i, c in enumerate(columns)])
+    found = wide.select(F.inline(lists)).select("column", F.inline("top").alias("value", "count_estimate"))
     w = Window.partitionBy("column").orderBy(F.col("count_estimate").desc(), F.col("value").asc())
-    return (merged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
-            .select("column", F.col("rank").cast("int"), "value", "count_estimate"))
+    return found.select("column", F.row_number().over(w).alias("rank"), "value", "count_estimate")

@@ -223,7 +223,8 @@ def run_charts(table: DataFrame, specs: Sequence[ChartSpec], info: TableInfo) ->
     )
     shown = _add_shares(shown, specs)
     shown = _add_cumulative(shown, specs)
-    return shown.join(totals, "request_id", "left").select(*RESULT_COLUMNS, "label_total")
+    # One row for each request of the plan.
+    return shown.join(F.broadcast(totals), "request_id", "left").select(*RESULT_COLUMNS, "label_total")
 
 
 def _add_shares(shown: DataFrame, specs: Sequence[ChartSpec]) -> DataFrame:
@@ -232,7 +233,7 @@ def _add_shares(shown: DataFrame, specs: Sequence[ChartSpec]) -> DataFrame:
     positive = F.greatest(F.col("value"), F.lit(0.0))
     sums = (shown.where(F.col("chart_type").isin(*SHARE_CHARTS))
             .groupBy("request_id").agg(F.sum(positive).alias("__pos_total")))
-    out = shown.join(sums, "request_id", "left")
+    out = shown.join(F.broadcast(sums), "request_id", "left")
     share = F.when(F.col("__pos_total") > 0, positive / F.col("__pos_total") * 100).otherwise(F.lit(0.0))
     return out.withColumn("share_pct", F.when(F.col("chart_type").isin(*SHARE_CHARTS), share)).drop("__pos_total")
 
@@ -252,7 +253,7 @@ def _add_cumulative(shown: DataFrame, specs: Sequence[ChartSpec]) -> DataFrame:
     else:
         pareto = with_running_total(pareto, [F.col("rank").asc()], "value", group=["request_id"], name="__before")
         pareto = pareto.withColumn("__running", F.col("__before") + F.col("value")).drop("__before")
-    pareto = pareto.join(totals, "request_id")
+    pareto = pareto.join(F.broadcast(totals), "request_id")
     pct = F.when(F.col("__total") == 0, F.lit(0.0)).otherwise(F.round(F.col("__running") / F.col("__total") * 100, 2))
     pareto = pareto.withColumn("cumulative_pct", pct).drop("__running", "__total")
     return rest.unionByName(pareto)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..functions.values import date_value, num_value
+from ..functions.values import date_value, num_value, parse_timestamp
 from ..specs import COMPARISONS, DateScope, FilterSpec, TableInfo
 
 
@@ -78,12 +78,10 @@ def filter_condition(spec: FilterSpec, info: TableInfo | None = None) -> Column:
 def _parse_day(text: str | None) -> dt.date | None:
     if text is None:
         return None
-    for fmt in ("%Y-%m-%d", "%Y/%m/%d", "%d/%m/%Y", "%m/%d/%Y", "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S"):
-        try:
-            return dt.datetime.strptime(text.strip(), fmt).date()
-        except ValueError:
-            continue
-    raise ValueError(f"not a date: {text!r}")
+    at = parse_timestamp(text.strip())
+    if at is None:
+        raise ValueError(f"not a date: {text!r}")
+    return at.date()
 
 
 def scope_condition(scope: DateScope, info: TableInfo | None = None) -> Column:

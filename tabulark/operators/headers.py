@@ -7,6 +7,8 @@ business roles is a fixed list of a few dozen names and is broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -95,14 +97,17 @@ def header_audit(headers: DataFrame) -> DataFrame:
                       ready.alias("overview_ready"))
 
 
-def role_catalog(profile: DataFrame) -> DataFrame:
-    """(role, column, rank) for profiled columns whose canonical name and kind match a role alias."""
+def role_catalog(profile: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """(role, column, rank) for profiled columns whose canonical name and kind match a role alias.
+
+    ``keys`` name the table each column belongs to when the profile covers several.
+    """
     aliases = F.broadcast(role_aliases(profile.sparkSession).withColumnRenamed("kind", "role_kind"))
-    canon = profile.select("column", "kind", "position", canonical_name_col(F.col("column")).alias("canonical"))
+    canon = profile.select(*keys, "column", "kind", "position", canonical_name_col(F.col("column")).alias("canonical"))
     matched = canon.join(aliases, (canon["canonical"] == aliases["alias"]) & (canon["kind"] == aliases["role_kind"]))
-    return matched.select("role", "column", "rank", "position")
+    return matched.select(*keys, "role", "column", "rank", "position")
 
 
-def first_per_role(roles: DataFrame) -> DataFrame:
-    w = Window.partitionBy("role").orderBy("rank", "position")
+def first_per_role(roles: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    w = Window.partitionBy(*keys, "role").orderBy("rank", "position")
     return roles.withColumn("__n", F.row_number().over(w)).where(F.col("__n") == 1).drop("__n")

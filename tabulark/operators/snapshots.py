@@ -10,9 +10,10 @@ aggregation.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .ordinals import with_positions
@@ -49,17 +50,52 @@ def snapshot_from_saves(saves: DataFrame) -> DataFrame:
                       "saves", "writes", "changed_save_id", "first_saved_at")
 
 
-def write_version(df: DataFrame, table_dir: str, version: int) -> str:
-    """Write one complete table version; readers only see versions whose write committed."""
-    path = f"{table_dir}/version={version}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+def write_version(df: DataFrame, table_dir: str, version: int) -> DataFrame:
+    """Write one table version and list it once it is complete; readers see listed versions only."""
+    path = f"{table_dir}/data/{version}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    spark = df.sparkSession
+    spark.createDataFrame([(version, path)], "version long, path string").coalesce(1).write.mode("append").parquet(
+        f"{table_dir}/versions")
+    return spark.read.parquet(path)
 
 
 def read_latest_version(spark, table_dir: str) -> DataFrame:
-    versions = spark.read.parquet(table_dir)
-    latest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == latest).drop("version")
+    """The newest complete version of the table."""
+    return spark.read.parquet(spark.read.parquet(f"{table_dir}/versions").agg(F.max_by("path", "version")).first()[0])
+
+
+def newest_saves(saves: DataFrame, keys: Sequence[str] = ("artifact_id",)) -> DataFrame:
+    """The newest save of each key, by revision, then arrival, then save_id."""
+    fields = [f for f in ("received_at", "save_id", *SNAPSHOT_FIELDS) if f not in keys]
+    newest = F.max_by(F.struct(*fields), F.struct("revision", "received_at", "save_id"))
+    return saves.groupBy(*keys).agg(newest.alias("__n")).select(*keys, "__n.*")
+
+
+def merge_newest(table: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The snapshot table after newer saves took the place of older ones.
+
+    ``arrived`` holds one save for each artifact. A row whose hash stays keeps its
+    stored title and payload. ``change`` tells what the merge did to each row:
+    inserted, replaced, unchanged, or null for artifacts without an arrived save.
+    """
+    held = table.select("artifact_id", F.struct(*[c for c in table.columns if c not in ("artifact_id", "change")]).alias("old"))
+    came = arrived.select("artifact_id", F.struct(*[c for c in arrived.columns if c != "artifact_id"]).alias("new"))
+
+    def age(save: str) -> Column:
+        return F.struct(*[F.col(f"{save}.{c}") for c in ("revision", "received_at", "save_id")])
+
+    newer = F.col("new").isNotNull() & (F.col("old").isNull() | (age("new") > age("old")))
+    same = F.col("old.artifact_hash").eqNullSafe(F.col("new.artifact_hash")) & F.col("old").isNotNull()
+    change = (F.when(F.col("new").isNull(), None).when(F.col("old").isNull(), "inserted")
+              .when(newer & ~same, "replaced").otherwise("unchanged"))
+
+    def kept(field: str) -> Column:
+        take = newer & ~same if field in ("title", "payload") else newer
+        return F.when(take, F.col(f"new.{field}")).otherwise(F.col(f"old.{field}")).alias(field)
+
+    fields = [c for c in arrived.columns if c != "artifact_id"]
+    return held.join(came, "artifact_id", "full").select("artifact_id", *[kept(c) for c in fields], change.alias("change"))
 
 
 def latest_per_key(log: DataFrame, key: Sequence[str], epoch: str = "epoch") -> DataFrame:

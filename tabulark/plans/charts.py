@@ -241,10 +241,16 @@ def superlative_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     check_spec(spark, spec, run.info(), run.bounds())
     groups = ch.chart_groups(run.staged(), [spec], run.info()).select(
         "label", F.col("m_sum").alias("value"))
-    best = groups.orderBy(F.col("value").desc_nulls_last(), F.col("label").asc()).limit(1)
-    worst = groups.orderBy(F.col("value").asc_nulls_last(), F.col("label").asc()).limit(1)
-    return (best.select(F.lit("desc").alias("direction"), "label", "value")
-            .unionByName(worst.select(F.lit("asc").alias("direction"), "label", "value")))
+    value = F.col("value")
+
+    def first_by(key):
+        return F.min(F.struct(value.isNull().alias("missing"), key.alias("key"), "label", "value"))
+
+    # Both ends come from one aggregation, so the table is read once.
+    ends = groups.agg(first_by(-value).alias("desc"), first_by(value).alias("asc"))
+    rows = F.array(*[F.struct(F.lit(d).alias("direction"), F.col(f"{d}.label").alias("label"),
+                              F.col(f"{d}.value").alias("value")) for d in ("desc", "asc")])
+    return ends.select(F.inline(rows)).where(F.col("label").isNotNull())
 
 
 B2B_B2C = (FilterSpec("business_model", "in", values=("B2B", "B2C")),)

@@ -201,3 +201,21 @@ def date_scope_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     if check is not None:
         rows = rows.limit(0)
     return rows.select("row_index", "sale_date", date_day(F.col("sale_date")).alias("day"))
+
+
+def explorer_time_sort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All pages of the explorer by sale date, oldest first and newest first; unreadable dates come last.
+
+    Equal dates keep the same order in both directions.
+    """
+    run = ledger_run(spark, source_dir)
+    visible = ex.visible_columns(run.info(), run.data_columns)
+    others = [c for c in visible if c != "sale_date"]
+    rows = (run.staged().select(date_value("sale_date").alias("ts"), *visible)
+            .withColumn("direction", F.explode(F.array(F.lit("asc"), F.lit("desc")))))
+    at = F.unix_micros(F.col("ts").cast("timestamp"))
+    order = [F.when(F.col("direction") == "desc", -at).otherwise(at).asc_nulls_last(),
+             *[F.lower(c).asc_nulls_last() for c in others], *[F.col(c).asc_nulls_last() for c in others],
+             F.col("sale_date").asc_nulls_last()]
+    page = F.floor((F.col("position") - 1) / EXPLORER_QUERY.page_size).cast("long") + 1
+    return with_positions(rows, order, group=["direction"]).select("direction", "position", page.alias("page"), "ts", *visible)

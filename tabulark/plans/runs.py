@@ -8,6 +8,7 @@ so a profile, a chart and a preview never repeat that work.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from dataclasses import dataclass, field
 
@@ -19,7 +20,7 @@ from ..session import configure, new_work_dir
 from ..sources.staging import read_staged, stage_with_row_index, write_staged
 from ..specs import TableInfo
 
-_RUNS: dict[tuple[str, str], "TextRun"] = {}
+_RUNS: dict[tuple[str, str, str], "TextRun"] = {}
 _LOCK = threading.Lock()
 
 
@@ -111,7 +112,9 @@ class TextRun:
 def text_run(spark: SparkSession, source: str, keys: tuple[str, ...], source_type: str = "csv") -> TextRun:
     """The run of ``source`` in this Spark application, created on first use."""
     configure(spark)
-    key = (spark.sparkContext.applicationId, source)
+    # A table that has grown or was rewritten has other files, so it becomes a new run.
+    files = hashlib.sha256("\n".join(sorted(spark.read.parquet(source).inputFiles())).encode()).hexdigest()
+    key = (spark.sparkContext.applicationId, source, files)
     with _LOCK:
         run = _RUNS.get(key)
         if run is None:

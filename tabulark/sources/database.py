@@ -76,7 +76,8 @@ def row_cap_check(table: DataFrame, source: str, cap: int = DEFAULT_ROW_CAP) ->
     """Read at most cap + 1 rows and decide whether the source fits the cap."""
     if not 1 <= cap <= MAX_ROW_CAP:
         raise ValueError("cap must be between 1 and 600,000")
-    seen = table.limit(cap + 1).count()
+    # take() reads a few partitions at a time and stops as soon as it has enough rows.
+    seen = len(table.select(F.lit(1)).take(cap + 1))
     spark = table.sparkSession
     return spark.createDataFrame([(source, cap, seen, seen > cap, seen <= cap)],
                                  "source string, cap long, rows_seen long, truncated boolean, staged boolean")
