@@ -97,9 +97,9 @@ def _spec_table(spark, specs: Sequence[ChartSpec], info: TableInfo) -> DataFrame
         shape = s.shape(info.kind(s.dimension))
         rows.append((s.request_id, s.aggregation, s.chart_type, shape,
                      s.limit if s.limited and shape != "per_group" else None,
-                     int(s.limit_per_secondary) if shape == "per_group" else None))
-    return spark.createDataFrame(
-        rows, "request_id long, aggregation string, chart_type string, shape string, result_limit int, group_limit int")
+                     int(s.limit_per_secondary) if shape == "per_group" else None, info.typed.get(s.dimension) == "time"))
+    return spark.createDataFrame(rows, "request_id long, aggregation string, chart_type string, shape string, "
+                                       "result_limit int, group_limit int, typed_time boolean")
 
 
 def _typed_projection(table: DataFrame, specs: Sequence[ChartSpec], info: TableInfo) -> tuple[DataFrame, TableInfo]:
@@ -182,7 +182,8 @@ def run_charts(table: DataFrame, specs: Sequence[ChartSpec], info: TableInfo) ->
     g = (g.withColumn("value", _aggregate("m_sum", "m_n"))
          .withColumn("x_value", _aggregate("x_sum", "x_n"))
          .withColumn("secondary_value", _aggregate("s_sum", "s_n"))
-         .withColumn("ts", F.when(F.col("shape") == "chronological", time_of("label"))))
+         .withColumn("ts", F.when(F.col("shape") == "chronological", F.when(
+             F.col("typed_time"), F.col("label").try_cast("timestamp_ntz")).otherwise(time_of("label")))))
 
     totals = g.groupBy("request_id", "aggregation").agg(
         F.sum("m_sum").alias("m_sum"), F.sum("m_n").alias("m_n"), F.sum("rows").alias("rows"),

@@ -40,7 +40,9 @@ def time_of(name: str, info: TableInfo | None = None) -> Column:
 def text_of(name: str, info: TableInfo | None = None) -> Column:
     c = F.col(name)
     if info is not None and info.typed.get(name) in ("number", "time"):
-        return c.cast("string")
+        text = c.cast("string")
+        # Fractions of a second have six digits, as in a table staged as text.
+        return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text) if info.typed[name] == "time" else text
     return c
 
 

@@ -9,7 +9,7 @@ from ..functions.values import date_value, num_value
 from ..operators import charts as ch
 from ..operators import profile as prof
 from ..operators.filters import all_conditions, number_of
-from ..specs import ChartSpec, DateScope, FilterSpec
+from ..specs import ChartSpec, DateScope, FilterSpec, TableInfo
 from . import sqltext as sq
 from .guard import check_spec, guard_requests, scope_checks, spec_from_row
 from .ledger import ledger_run
@@ -321,16 +321,15 @@ BATCH_COLUMNS = ("request_id", "status", "rank", "label", "secondary_label", "va
                  "share_pct", "cumulative_pct", "scope_total")
 
 
-def _build_batch(run: TextRun, requests: DataFrame) -> DataFrame:
-    spark = run.spark
-    info, bounds = run.info(), run.bounds()
+def run_requests(table: DataFrame, info: TableInfo, bounds: dict, requests: DataFrame) -> DataFrame:
+    """Rows of every valid request over one table, and one rejected row for each of the others."""
     guarded = guard_requests(requests, info, bounds)
     # Valid request definitions are plan metadata: each becomes part of the expanded scan.
     valid = requests.join(guarded.where("valid").select("request_id"), "request_id").orderBy("request_id").collect()
     specs = [spec_from_row(r) for r in valid]
     parts = []
     for i in range(0, len(specs), SPECS_PER_PLAN):
-        rows = ch.run_charts(run.staged(), specs[i:i + SPECS_PER_PLAN], info)
+        rows = ch.run_charts(table, specs[i:i + SPECS_PER_PLAN], info)
         parts.append(rows.select("request_id", F.lit("ok").alias("status"), *BATCH_COLUMNS[2:]))
     rejected = guarded.where(~F.col("valid")).select(
         "request_id", F.lit("rejected").alias("status"),
@@ -348,4 +347,4 @@ def chart_request_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     derive notes, facts and display text from it.
     """
     run = ledger_run(spark, source_dir)
-    return run.materialize("chart_batch", lambda: _build_batch(run, _requests(spark, source_dir)))
+    return run.materialize("chart_batch", lambda: run_requests(run.staged(), run.info(), run.bounds(), _requests(spark, source_dir)))

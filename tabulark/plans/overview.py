@@ -277,50 +277,70 @@ def field_glossary(spark: SparkSession, source_dir: str) -> DataFrame:
 OVERVIEW_CHART_LIMIT = 12
 
 
+def _overview_charts(run: TextRun) -> list[tuple]:
+    """(chart type, dimension, metric, reason when it cannot be drawn); no pairing of fields comes twice if others are left."""
+    rows = {r["column"]: r for r in _profile_rows(run)}
+    metrics, times, dims = _proposal_fields(run)
+    main = metrics[0] if metrics else None
+    second = metrics[1] if len(metrics) > 1 else None
+    time_col = times[0] if times else None
+    bars = (dims + [None, None])[:2]
+    small = [d for d in dims if 2 <= rows[d]["distinct_count"] <= 12]
+    donut = next((d for d in small if d not in bars), small[0] if small else None)
+    donut_metric = second if donut in bars and second else main
+    return [("line", time_col, main, "needs a time field and a metric"),
+            ("bar", bars[0], main, "needs a category and a metric"),
+            ("bar", bars[1], main, "needs a second category and a metric"),
+            ("donut", donut, donut_metric, "needs a category with 2 to 12 values and a metric"),
+            ("area", time_col, second, "needs a time field and a second metric")]
+
+
+def overview_frame(run: TextRun, scope: tuple[str, str] | None = None) -> DataFrame:
+    """Scorecards, chart rows and omissions of one run, over all rows or the sale dates of a scope.
+
+    ``ordinal`` is the place of the scorecard or chart. A chart that lacks a field,
+    or has no rows in the scope, is an omission with its reason in ``note``.
+    """
+    spark = run.spark
+    none_text, none_int = F.lit(None).cast("string"), F.lit(None).cast("int")
+    cards = scorecards_frame(run, [scope]).select(
+        F.lit("scorecard").alias("section"), "ordinal", none_text.alias("chart_type"), none_text.alias("dimension"),
+        "metric", none_int.alias("rank"), "label", "value", none_text.alias("note"))
+    wanted = dict(enumerate(_overview_charts(run), start=1))
+    dates = DateScope("sale_date", *scope) if scope else None
+    specs = [ChartSpec(dim, metric, "sum", chart, limit=OVERVIEW_CHART_LIMIT, request_id=i, scope=dates)
+             for i, (chart, dim, metric, _) in wanted.items() if dim and metric]
+    results = run_charts(run.staged(), specs, run.info()).select("request_id", "rank", "label", "value")
+    filled = {r["request_id"] for r in results.select("request_id").distinct().collect()}
+    drawn = {s.request_id for s in specs}
+    chosen = spark.createDataFrame(
+        [(i, chart, dim, metric, i in filled, "no rows in the selected dates" if i in drawn else reason)
+         for i, (chart, dim, metric, reason) in wanted.items()],
+        "ordinal int, chart_type string, dimension string, metric string, filled boolean, reason string")
+    shown = F.when(F.col("filled"), "chart").otherwise("omitted")
+    charts = F.broadcast(chosen).join(results, F.col("ordinal") == F.col("request_id"), "left").select(
+        shown.alias("section"), "ordinal", "chart_type", "dimension", "metric", "rank", "label", "value",
+        F.when(~F.col("filled"), F.col("reason")).alias("note"))
+    return cards.unionByName(charts)
+
+
 def executive_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Automatic overview: up to four scorecards and up to five charts chosen from safe columns.
 
     Charts: a line of the main metric over time, bars of the main metric by
     the location and by another category, a donut for a category with 2 to
     12 values, and an area of a second metric over time. The chosen charts
-    run together as one batch (one scan of the table). Output rows: one per
-    scorecard, one per chart result row (chart ordinal and rank), and one per
-    chart that could not be filled, with the reason in ``note``.
+    run together as one batch (one scan of the table).
     """
+    return overview_frame(ledger_run(spark, source_dir))
+
+
+def overview_for_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The automatic overview of the selected quarter, with each total's change and daily course."""
     run = ledger_run(spark, source_dir)
-    rows = {r["column"]: r for r in _profile_rows(run)}
-    metrics, times, dims = _proposal_fields(run)
-    none_text, none_int = F.lit(None).cast("string"), F.lit(None).cast("int")
-    cards = scorecards_frame(run, [None]).select(
-        F.lit("scorecard").alias("section"), "ordinal", none_text.alias("chart_type"), none_text.alias("dimension"),
-        "metric", none_int.alias("rank"), F.col("label"), "value", none_text.alias("note"))
-    main = metrics[0] if metrics else None
-    second = metrics[1] if len(metrics) > 1 else None
-    time_col = times[0] if times else None
-    small_cats = [d for d in dims if 2 <= rows[d]["distinct_count"] <= 12]
-    wanted = [("line", time_col, main, "needs a time field and a metric"),
-              ("bar", dims[0] if dims else None, main, "needs a category and a metric"),
-              ("bar", dims[1] if len(dims) > 1 else None, main, "needs a second category"),
-              ("donut", small_cats[0] if small_cats else None, main, "needs a category with 2 to 12 values"),
-              ("area", time_col, second, "needs a time field and a second metric")]
-    specs, omitted = [], []
-    for chart, dim, metric, reason in wanted:
-        if dim and metric:
-            specs.append(ChartSpec(dim, metric, "sum", chart, limit=OVERVIEW_CHART_LIMIT, request_id=len(specs) + 1))
-        else:
-            omitted.append((chart, dim, metric, reason))
-    out = cards
-    if specs:
-        chosen = spark.createDataFrame([(s.request_id, s.chart_type, s.dimension, s.metric) for s in specs],
-                                       "ordinal long, chart_type string, dimension string, metric string")
-        results = run_charts(run.staged(), specs, run.info()).join(
-            F.broadcast(chosen), F.col("request_id") == F.col("ordinal"))
-        out = out.unionByName(results.select(
-            F.lit("chart").alias("section"), F.col("ordinal").cast("int"), "chart_type", "dimension", "metric", "rank",
-            "label", "value", none_text.alias("note")))
-    if omitted:
-        out = out.unionByName(spark.createDataFrame(
-            [("omitted", None, c, d, m, None, None, None, reason) for c, d, m, reason in omitted],
-            "section string, ordinal int, chart_type string, dimension string, metric string, rank int, "
-            "label string, value double, note string"))
-    return out
+    course = sparkline_frame(run, SELECTED_RANGE).select("metric", "days", "points")
+    compared = prior_frame(run, SELECTED_RANGE).select("metric", "prior_value", "change_pct").join(course, "metric")
+    facts = compared.withColumn("section", F.lit("scorecard"))
+    return overview_frame(run, SELECTED_RANGE).join(F.broadcast(facts), ["section", "metric"], "left").select(
+        "section", "ordinal", "chart_type", "dimension", "metric", "rank", "label", "value", "note", "prior_value",
+        "change_pct", "days", "points")

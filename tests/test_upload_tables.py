@@ -9,8 +9,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tabulark.plans import charts, explore, saves, uploads
+from tabulark.operators.explorer import explore_page
+from tabulark.plans import charts, explore, overview, saves, sources, uploads
 from tabulark.session import checkpoint_root
+from tabulark.specs import ChartSpec, DataQuery
 
 # Uploads made up for these tests: one with business columns, one without, one of an unknown type.
 SALES = 'Sale Date,Store,SALE_EXCL_VAT,Customer Type,phone\n03/01/2025,"So ""uth",\"1,000\",B2C,1\n,=East,,B2C,\n2025-01-02,North,10,B2B,2\n'
@@ -97,3 +99,39 @@ def test_refreshed_reports_compare_saved_and_fresh_rows(spark, sf_tiny):
             assert r["fresh_total"] == pytest.approx(sum(b["value"] for b in fresh))
         else:
             assert not fresh and r["fresh_total"] is None and r["kept_labels"] is None
+
+
+def test_an_upload_can_be_charted_and_explored(spark, folder):
+    cells, _ = uploads.stored_uploads(spark, folder)
+    run = uploads.upload_run(cells, 1)
+    rows = charts.run_spec(run, ChartSpec("Customer Type", "SALE_EXCL_VAT", "sum", "bar")).orderBy("rank").collect()
+    assert [(r["label"], r["value"]) for r in rows] == [("B2C", 1000.0), ("B2B", 10.0)]
+    page = explore_page(run.staged(), run.info(), DataQuery(sort_by="Sale Date")).orderBy("position").collect()
+    assert [r["Store"] for r in page] == ["North", 'So "uth', "=East"] and "phone" not in page[0].asDict()
+
+
+def test_saved_requests_on_the_typed_table(spark, sf_tiny):
+    rows = sources.chart_batch_on_typed_source(spark, sf_tiny).collect()
+    requests = {r["request_id"]: r for r in spark.read.parquet(f"{sf_tiny}/chart_requests.parquet").collect()}
+    assert {r["request_id"] for r in rows} == set(requests)
+    assert len({(r["request_id"], r["rank"]) for r in rows}) == len(rows)
+    table = spark.read.parquet(f"{sf_tiny}/till_extract.parquet").toPandas()
+    plain = [i for i, r in requests.items() if not r["filters"] and not r["scope_column"] and r["aggregation"] == "count"
+             or r["dimension"] == "channel" and r["chart_type"] == "bar" and not r["filters"] and not r["scope_column"]]
+    for r in (r for r in rows if r["request_id"] in plain and r["status"] == "ok" and not r["secondary_label"]):
+        q = requests[r["request_id"]]
+        if q["dimension"] == "channel":
+            part = table[table.channel.str.strip() == r["label"]]
+            want = {"count": len(part), "sum": part[q["metric"]].sum(), "avg": part[q["metric"]].mean()}[q["aggregation"]]
+            assert r["value"] == pytest.approx(want)
+
+
+def test_overview_of_a_quarter_adds_up(spark, sf_tiny):
+    rows = overview.overview_for_date_range(spark, sf_tiny).collect()
+    cards = [r for r in rows if r["section"] == "scorecard"]
+    assert cards and len({(r["section"], r["ordinal"], r["rank"]) for r in rows}) == len(rows)
+    for r in cards:
+        assert r["points"] is None or sum(r["points"]) == pytest.approx(r["value"])
+    assert any(r["points"] for r in cards) and all(r["prior_value"] is None for r in rows if r["section"] != "scorecard")
+    pairs = {(r["ordinal"], r["dimension"], r["metric"]) for r in rows if r["section"] == "chart"}
+    assert len({p[1:] for p in pairs}) == len(pairs)
