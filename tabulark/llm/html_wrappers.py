@@ -45,6 +45,9 @@ ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright discussion disqus footer gdpr "
     "legal login masthead menu modal nav navbar navigation newsletter notice notices notification overlay pager pagination popup promo promotion recommended related "
     "reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Those that are subjects of articles too, as in ``<section id="discussion">``.
+SUBJECTS = frozenset("advertising banner comment consent cookies copyright discussion legal menu navigation notice notices notification promotion related reply search share sharing social subscription".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: A block with the same text on this many pages belongs to the template.
 TEMPLATE_PAGES = 3
 #: Expressions aligned in one step.
@@ -53,29 +56,96 @@ GROUP = 64
 
 @dataclass
 class Element:
-    """An element of a page; children are elements and texts."""
+    """An element of a page; children are elements and texts.
+
+    ``named`` tells that its names hint at a part beside the article: 2 clearly, 1 if they can be a subject.
+    """
 
     label: str
     aside: bool = False
     children: list = field(default_factory=list)
+    named: int = 0
 
     @property
     def tag(self) -> str:
         return self.label.partition(".")[0]
 
 
+def _hint(tag: str, names: set[str], anchor: set[str]) -> int:
+    """How clearly class and role (``names``) and id (``anchor``) hint at a part beside the article."""
+    if tag in INLINE or tag in HEADINGS or tag in ("html", "body", "article", "main"):
+        return 0
+    if tag in TEXTUAL:
+        anchor = set()  # the target of a link
+    if names & ASIDE_WORDS - SUBJECTS or ("header" in names | anchor and not (names | anchor) & {"article", "post", "entry", "story"}):
+        return 2
+    if anchor & ASIDE_WORDS - SUBJECTS and anchor <= ASIDE_WORDS | {"area", "bar", "box", "list", "section", "wrapper"}:
+        return 2
+    return int(bool((names | anchor) & ASIDE_WORDS))
+
+
 def _element(tag: str, attributes: str, in_article: bool) -> Element:
-    words, hidden = set(), False
+    names, anchor, hidden = set(), set(), False
     for name, *values in ATTRIBUTE.findall(attributes) if attributes.strip("/ ") else ():
         value = "".join(values).lower()
         if name.lower() == "hidden" or (name.lower() == "aria-hidden" and value == "true"):
             hidden = True
         else:
-            words.update(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value)))
+            (anchor if name.lower() == "id" else names).update(re.findall(r"[a-z]+", value))
     aside = hidden or tag in ASIDE_TAGS or (tag == "header" and not in_article)
-    if tag not in INLINE and tag not in ("html", "body", "article", "main", "h1"):
-        aside = aside or bool(words & ASIDE_WORDS) or ("header" in words and not words & {"article", "post", "entry", "story"})
-    return Element(".".join([tag, *sorted(words)]), aside)
+    return Element(".".join([tag, *sorted(names | anchor)]), aside, named=_hint(tag, names, anchor))
+
+
+def settle(page: Element) -> Element:
+    """Make named parts asides unless they hold the article or a section of it.
+
+    A part stays if the largest ``article`` or ``main`` is in it, if it has the title,
+    or if it is the largest one and has more text than all that no name hints at. One
+    named like a subject also stays if it has a heading and mostly running text.
+    """
+    parts: list[tuple[Element, tuple[Element, ...], int, bool]] = []
+    places: list[tuple[bool, int, int, Element, tuple[Element, ...]]] = []
+
+    def weigh(node: Element, above: tuple[Element, ...]) -> tuple[int, int, int, set[str]]:
+        """Text outside named parts, all text, text in links, and the headings."""
+        place = node.tag in ("article", "main") and not {"comment", "comments", "reply"} & set(node.label.split("."))
+        inside = (*above, node) if node.named or place else above
+        own = whole = linked = 0
+        headings = {node.tag} & HEADINGS
+        for child in node.children:
+            if isinstance(child, str):
+                own, whole = own + len(child.strip()), whole + len(child.strip())
+            elif not child.aside:
+                text, every, links, titles = weigh(child, inside)
+                own += 0 if child.named else text
+                whole, linked = whole + every, linked + (every if child.tag == "a" else links)
+                headings |= titles
+        if node.named == 1 and headings and 2 * own > whole and 2 * linked < whole:
+            node.named = 0
+        if node.named:
+            parts.append((node, above, own, "h1" in headings))
+        if place and whole:
+            places.append((node.tag == "article", whole, own, node, above))
+        return own, whole, linked, headings
+
+    outside = weigh(page, ())[0]
+    if not parts:
+        return page
+    kept: list[Element] = []
+    candidates = parts
+    if places:
+        _, _, outside, article, above = max(places, key=lambda p: p[:2])
+        kept += above
+        candidates = [p for p in parts if any(e is article for e in p[1])]
+    largest = max(candidates, key=lambda p: p[2], default=None)
+    for part in candidates:
+        if part[3] or (part is largest and part[2] > outside):
+            kept += (part[0], *part[1])
+    for element in kept:
+        element.named = 0
+    for element, *_ in parts:
+        element.aside = element.aside or element.named > 0
+    return page
 
 
 def parse(html: str) -> Element:
@@ -111,7 +181,7 @@ def parse(html: str) -> Element:
             at = close.end() if close else len(html)
         elif tag not in EMPTY:
             stack.append(element)
-    return root
+    return settle(root)
 
 
 def blocks(element: Element, dropped: frozenset[tuple[str, ...]] = frozenset(), path: tuple[str, ...] = ()) -> list[str]:

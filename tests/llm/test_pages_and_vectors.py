@@ -35,6 +35,16 @@ def test_named_parts_and_odd_pages(spark):
     assert html_wrappers.extract(docs.limit(0)).count() == 0
 
 
+def test_names_of_side_parts_do_not_hide_the_article():
+    text = lambda html: html_wrappers.main_text(html, None)
+    body = "<p>first words of the text</p><p>and some more of them</p>"
+    assert text(f"<body><div class='nav'>no</div><div class='content has-sidebar'>{body}<div class='sidebar'>no</div></div></body>") == "first words of the text and some more of them"
+    section = "<section id='discussion'><h2 id='related-work'>Related work</h2><p>what others found</p></section>"
+    side = "<div class='related'><h3>More</h3><ul><li><a href='/a'>a page elsewhere</a></ul></div><div id='comments'><h3>Comments</h3><p>no</p></div>"
+    assert text(f"<article><h1>Title</h1>{body}{section}{side}</article>") == "Title first words of the text and some more of them Related work what others found"
+    assert text(f"<div class='banner-top'><article><h1>Title</h1>{body}</article></div><div class='comments'><p>{'long ' * 99}</p></div>") == "Title first words of the text and some more of them"
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(8)
     x = np.vstack([rng.normal(size=(1_500, 24)), np.repeat(rng.normal(size=(1, 24)), 300, axis=0), rng.normal(size=(40, 1, 24)).repeat(20, axis=1).reshape(-1, 24) + rng.normal(size=(800, 24)) / 20])
