@@ -1,17 +1,15 @@
 """Main text of web pages by wrappers inferred from pages of the same host.
 
-Pages of a host come from few templates. A wrapper is a union-free regular
-expression over their elements: elements in order, optional ones, repeated ones,
-and text slots that are fixed (the same on all pages) or vary. It is inferred by
-alignment: a page is an expression without options, its repeated neighbours folded
-into one repeated element; where two expressions disagree, the element that only one
-has becomes optional, and a slot with two texts varies. The result of an alignment
-is again an expression, so pages are folded inside each task and the tasks' results
-are aligned in small groups until a host has one, also for a host with most pages.
+Pages of a host come from few templates. What its pages have in common is its
+wrapper: slots, each a path of elements, whose texts are the same on many pages or
+vary. Each page gives a row for every block with its path and a mark of its text;
+these rows are counted by path and text, so a host with most pages takes no more
+room in any task than others.
 
 The wrapper tells where a host keeps its article: in an ``article`` or ``main``
 element, or else in the part that holds most of the text that varies. Inside it,
-blocks that are the same on all pages belong to the template.
+blocks whose text stands on many pages beside other texts belong to the template.
+Blocks on the same path with another text stay.
 """
 
 from __future__ import annotations
@@ -19,12 +17,11 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,23 +45,31 @@ ASIDE_WORDS = frozenset(
 #: Those that are subjects of articles too, as in ``<section id="discussion">``.
 SUBJECTS = frozenset("advertising banner comment consent cookies copyright discussion legal menu navigation notice notices notification promotion related reply search share sharing social subscription".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: A block with the same text on this many pages belongs to the template.
+#: A text belongs to the template if it stands in so many different surroundings, in half of those with a block on its path, and on a thousandth of a host's pages.
 TEMPLATE_PAGES = 3
-#: Expressions aligned in one step.
-GROUP = 64
+#: The part with the article has this share of the varying text beside it.
+MOST = 0.7
+#: A block of a page: ``kind`` is 0 for article, 1 for main, 2 for other containers, 3 for the rest; ``part`` is 1 if a template may have it.
+SLOT = "host string, path long, up long, kind int, part int, mark long, outer long, first int, length long"
 
 
 @dataclass
 class Element:
     """An element of a page; children are elements and texts.
 
-    ``named`` tells that its names hint at a part beside the article: 2 clearly, 1 if they can be a subject.
+    ``named`` tells that its names hint at a part beside the article: 2 clearly, 1 if they can be a subject;
+    ``remark`` that they hint at a reader's comment. ``measure`` sets the rest.
     """
 
     label: str
     aside: bool = False
     children: list = field(default_factory=list)
     named: int = 0
+    remark: bool = False
+    path: int = 0
+    mark: int | None = None
+    own: int = 0
+    own_mark: int = 0
 
     @property
     def tag(self) -> str:
@@ -93,7 +98,8 @@ def _element(tag: str, attributes: str, in_article: bool) -> Element:
         else:
             (anchor if name.lower() == "id" else names).update(re.findall(r"[a-z]+", value))
     aside = hidden or tag in ASIDE_TAGS or (tag == "header" and not in_article)
-    return Element(".".join([tag, *sorted(names | anchor)]), aside, named=_hint(tag, names, anchor))
+    remark = bool((names | anchor) & {"comment", "comments", "reply"})
+    return Element(".".join([tag, *sorted(names | anchor)]), aside, named=_hint(tag, names, anchor), remark=remark)
 
 
 def settle(page: Element) -> Element:
@@ -108,7 +114,7 @@ def settle(page: Element) -> Element:
 
     def weigh(node: Element, above: tuple[Element, ...]) -> tuple[int, int, int, set[str]]:
         """Text outside named parts, all text, text in links, and the headings."""
-        place = node.tag in ("article", "main") and not {"comment", "comments", "reply"} & set(node.label.split("."))
+        place = node.tag in ("article", "main") and not node.remark
         inside = (*above, node) if node.named or place else above
         own = whole = linked = 0
         headings = {node.tag} & HEADINGS
@@ -181,26 +187,26 @@ def parse(html: str) -> Element:
             at = close.end() if close else len(html)
         elif tag not in EMPTY:
             stack.append(element)
-    return settle(root)
+    return root
 
 
-def blocks(element: Element, dropped: frozenset[tuple[str, ...]] = frozenset(), path: tuple[str, ...] = ()) -> list[str]:
+def blocks(element: Element) -> list[str]:
     """Texts of the blocks of an element in page order, white space as it is."""
     out = [""]
 
-    def walk(node: Element, at: tuple[str, ...]) -> None:
+    def walk(node: Element) -> None:
         for child in node.children:
             if isinstance(child, str):
                 out[-1] += child
-            elif not child.aside and (*at, child.label) not in dropped:
+            elif not child.aside:
                 if child.tag in INLINE:
-                    walk(child, (*at, child.label))
+                    walk(child)
                 else:
                     out.append("")
-                    walk(child, (*at, child.label))
+                    walk(child)
                     out.append("")
 
-    walk(element, path)
+    walk(element)
     return out
 
 
@@ -208,185 +214,146 @@ def joined(texts: list[str]) -> str:
     return " ".join(" ".join(texts).split())
 
 
-@dataclass
-class Slot:
-    """One element of an expression: what it holds on ``pages`` pages, ``mark`` if always the same text."""
-
-    label: str
-    aside: bool
-    children: list
-    mark: int | None
-    length: int
-    pages: int = 1
-
-    def packed(self) -> list:
-        return [self.label, int(self.aside), [c.packed() for c in self.children], self.mark, self.length, self.pages]
-
-    @staticmethod
-    def unpacked(value: list) -> Slot:
-        return Slot(value[0], bool(value[1]), [Slot.unpacked(c) for c in value[2]], *value[3:])
+def _parts(element: Element) -> list[Element]:
+    return [c for c in element.children if isinstance(c, Element) and c.tag not in INLINE and c.tag not in EMPTY]
 
 
-def expression(element: Element) -> Slot:
-    """A page as an expression: repeated neighbours are folded into one."""
-    children, text = [], []
+def measure(element: Element, path: int = 0) -> Element:
+    """Set the path, the text mark, and length and mark of the own text of all blocks."""
+    text, marks = [], []
     for child in element.children:
         if isinstance(child, str):
             text.append(child)
         elif child.tag in INLINE:
-            text.append(joined(blocks(child)))
-        elif child.tag not in EMPTY:
-            children.append(expression(child))
+            if not child.aside:
+                text.append(joined(blocks(child)))
+        elif child.tag not in EMPTY and not child.aside:
+            marks.append(measure(child, zlib.crc32(f"/{child.label}".encode(), path)).mark)
     own = joined(text)
-    length = len(own) + sum(c.length for c in children)
-    mark = zlib.crc32(f"{own}|{'|'.join(str(c.mark) for c in children)}".encode())
-    return Slot(element.label, element.aside, folded(children), mark, length)
-
-
-def folded(children: list[Slot]) -> list[Slot]:
-    """Neighbours with one label become one repeated slot, marked by the texts of all."""
-    out: list[Slot] = []
-    for child in children:
-        if out and out[-1].label == child.label:
-            last = out[-1]
-            mark = None if last.mark is None or child.mark is None else zlib.crc32(f"{last.mark}|{child.mark}".encode())
-            pages = max(last.pages, child.pages)
-            out[-1] = aligned(last, child)
-            out[-1].mark, out[-1].pages = mark, pages
-        else:
-            out.append(child)
-    return out
-
+    element.path, element.own, element.own_mark = path, len(own), zlib.crc32(own.encode())
+    element.mark = zlib.crc32(f"{own}|{marks}".encode()) if own or any(marks) else 0
+    return element
+
+
+def slots(page: Element) -> list[tuple[int, ...]]:
+    """The blocks of a page after ``measure`` and ``settle``, as in SLOT without the host."""
+    rows: list[tuple[int, ...]] = []
+
+    def walk(node: Element, up: int, outer: int, first: int) -> tuple[int, bool]:
+        length, article, seen = node.own, node.tag in ("article", "main"), set()
+        parts = [] if node.aside else [c for c in _parts(node) if c.mark is not None]
+        for child in parts:
+            inner, found = walk(child, node.path, node.mark, int(child.path not in seen))
+            seen.add(child.path)
+            length, article = length + inner, article or found
+        if parts and node.own:
+            rows.append((zlib.crc32(b"/#run", node.path), node.path, 3, 0, node.own_mark, node.mark, 1, node.own))
+        length = 0 if node.aside else length
+        kind = 3 if node.aside or node.tag in TEXTUAL else 0 if node.tag == "article" else 1 if node.tag == "main" else 2 if parts else 3
+        rows.append((node.path, up, kind, int(node.tag not in TEXTUAL and not article and node.mark != 0), node.mark, outer, first, length))
+        return length, article
+
+    walk(page, -1, page.mark, 1)
+    return rows
+
+
+def _without_template(element: Element, fixed: frozenset[tuple[int, int]]) -> None:
+    for child in _parts(element):
+        if (child.path, child.mark) in fixed:
+            child.aside = True
+        elif not child.aside:
+            _without_template(child, fixed)
+
+
+def _all(element: Element) -> Iterator[Element]:
+    """The element and all in it that is no aside, each before what it holds."""
+    yield element
+    for child in element.children:
+        if isinstance(child, Element) and not child.aside:
+            yield from _all(child)
 
-def aligned(a: Slot, b: Slot) -> Slot:
-    """The expression that covers both; elements that only one has are optional, as their page count tells."""
-    children, i, j = [], 0, 0
-    left, right = [c.label for c in a.children], [c.label for c in b.children]
-    while i < len(left) and j < len(right):
-        if left[i] == right[j]:
-            children.append(aligned(a.children[i], b.children[j]))
-            i, j = i + 1, j + 1
-        else:  # go on at the nearest label that both still have
-            ahead = right.index(left[i], j) - j if left[i] in right[j:] else len(right)
-            back = left.index(right[j], i) - i if right[j] in left[i:] else len(left)
-            if ahead <= back and ahead < len(right):
-                children += b.children[j : j + ahead]
-                j += ahead
-            else:
-                step = back if back < len(left) else 1
-                children += a.children[i : i + step]
-                i += step
-    children += a.children[i:] + b.children[j:]
-    return Slot(a.label, a.aside, folded(children), a.mark if a.mark == b.mark else None, a.length + b.length, a.pages + b.pages)
-
-
-def _find(slot: Slot, tag: str, path: tuple[str, ...] = ()) -> tuple[Slot, tuple[str, ...]] | None:
-    best = None
-    for child in slot.children:
-        if not child.aside:
-            here = (child, (*path, child.label)) if child.label.partition(".")[0] == tag and child.length else _find(child, tag, (*path, child.label))
-            if here and (best is None or here[0].length > best[0].length):
-                best = here
-    return best
-
-
-def article_of(wrapper: Slot) -> tuple[tuple[str, ...], frozenset[tuple[str, ...]]]:
-    """Where the article lies in pages of this wrapper, and the template's blocks inside it."""
-    fixed = lambda s: s.mark is not None and s.pages >= TEMPLATE_PAGES
-    found = _find(wrapper, "article") or _find(wrapper, "main")
-    if not found:
-        found = (wrapper, ())
-        while True:
-            slot, path = found
-            parts = [c for c in slot.children if not c.aside and not fixed(c)]
-            largest = max(parts, key=lambda c: c.length, default=None)
-            if largest is None or largest.label.partition(".")[0] in TEXTUAL or largest.length < 0.7 * sum(c.length for c in parts):
-                break
-            if not largest.children:
-                break
-            found = (largest, (*path, largest.label))
-    slot, path = found
-    dropped = set()
-
-    def walk(node: Slot, at: tuple[str, ...]) -> None:
-        for child in node.children:
-            here = (*at, child.label)
-            if fixed(child) and child.length and child.label.partition(".")[0] not in TEXTUAL:
-                dropped.add(here)
-            else:
-                walk(child, here)
 
-    if not fixed(slot):
-        walk(slot, path)
-    return path, frozenset(dropped)
+def article_of(page: Element) -> Element:
+    """Where a page without a wrapper has its article."""
+    size = lambda e: len(joined(blocks(e)))
+    for tag in ("article", "main"):
+        if found := max((e for e in _all(page) if e.tag == tag), key=size, default=None):
+            if size(found):
+                return found
+    while True:
+        parts = [c for c in _parts(page) if not c.aside]
+        largest = max(parts, key=size, default=None)
+        if largest is None or largest.tag in TEXTUAL or not _parts(largest) or size(largest) < MOST * size(page):
+            return page
+        page = largest
 
 
 @lru_cache(maxsize=4096)
-def _rule(value: str) -> tuple[tuple[str, ...], frozenset[tuple[str, ...]]]:
-    path, dropped = json.loads(value)
-    return tuple(path), frozenset(map(tuple, dropped))
+def _rule(value: str) -> tuple[int, frozenset[tuple[int, int]]]:
+    """The path of the article and the template's blocks."""
+    rule = json.loads(value)
+    steps, at = {s["up"]: s["path"] for s in rule["steps"]}, 0
+    while at in steps:
+        at = steps.pop(at)
+    return rule.get("article", at), frozenset((f["path"], f["mark"]) for f in rule["fixed"])
 
 
 def main_text(html: str, rule: str | None) -> str:
-    """The article of a page under its host's rule; a page of another shape is its own wrapper."""
-    page = parse(html)
-    shapes = [lambda: _rule(rule)] if rule else []
-    for shape in (*shapes, lambda: article_of(expression(page)), lambda: ((), frozenset())):
-        path, dropped = shape()
-        nodes = [page]
-        for label in path:
-            nodes = [c for n in nodes for c in n.children if isinstance(c, Element) and c.label == label and not c.aside]
-        if text := joined([t for n in nodes for t in blocks(n, dropped, path)]):
+    """The article of a page under its host's rule; a page of another shape is read by its own."""
+    if rule:
+        path, fixed = _rule(rule)
+        page = measure(parse(html))
+        _without_template(page, fixed)
+        found: list[str] = []
+        waiting = [settle(page)]
+        while waiting:
+            node = waiting.pop()
+            if node.path == path and node.mark is not None:
+                found[:0] = blocks(node)
+            else:
+                waiting += [c for c in _parts(node) if not c.aside]
+        if text := joined(found):
             return text
-    return ""
-
-
-def _folded_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One expression for each host of a task; sent on early if there are many."""
-    hosts: dict[str, Slot] = {}
+    page = settle(parse(html))
+    return joined(blocks(article_of(page))) or joined(blocks(page))
 
-    def sent() -> pa.RecordBatch:
-        rows = [pa.array(list(hosts), pa.string()), pa.array([json.dumps(s.packed()) for s in hosts.values()], pa.string())]
-        return pa.RecordBatch.from_arrays(rows, ["host", "wrapper"])
 
+def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [c.split()[0] for c in SLOT.split(", ")]
+    types = [pa.int32() if c.endswith("int") else pa.int64() for c in SLOT.split(", ")[1:]]
     for batch in in_pieces(batches, "html"):
+        hosts, rows = [], []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            own = expression(parse(html))
-            hosts[host] = aligned(hosts[host], own) if host in hosts else own
-        if len(hosts) > 5_000:
-            yield sent()
-            hosts.clear()
-    if hosts:
-        yield sent()
-
-
-def _aligned_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    slots = [Slot.unpacked(json.loads(w)) for w in rows.wrapper]
-    whole = slots[0]
-    for slot in slots[1:]:
-        whole = aligned(whole, slot)
-    return pd.DataFrame({"host": [key[0]], "wrapper": [json.dumps(whole.packed())]})
+            own = slots(settle(measure(parse(html))))
+            hosts += [host] * len(own)
+            rows += own
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), *columns], names)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """host and wrapper (JSON) of every host of ``pages`` (host, html); neither is null."""
-    found = written(pages.select("host", "html").mapInArrow(_folded_pages, "host string, wrapper string"), "wrappers")
-    while True:
-        counts = found.groupBy("host").agg(F.count("*").alias("n")).where("n > 1")
-        if counts.isEmpty():
-            return found
-        many = found.join(counts, "host").withColumn("group", F.pmod(F.xxhash64("wrapper"), F.ceil(F.col("n") / GROUP)).cast("int"))
-        one = found.join(counts, "host", "left_anti")
-        found = written(one.union(many.groupBy("host", "group").applyInPandas(_aligned_group, "host string, wrapper string")), "wrappers")
-
-
-def _rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rules = []
-        for wrapper in batch.column("wrapper").to_pylist():
-            path, dropped = article_of(Slot.unpacked(json.loads(wrapper)))
-            rules.append(json.dumps([path, sorted(dropped)]))
-        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(rules, pa.string())], ["of", "rule"])
+    """host and rule (JSON: path of the article, or steps to it, and the template's blocks) of every host of ``pages`` (host, html); neither is null."""
+    same = [F.max("up").alias("up"), F.min("kind").alias("kind"), F.min("part").alias("part"), F.sum("length").alias("length")]
+    found = pages.select("host", "html").mapInArrow(_slots, SLOT).groupBy("host", "path", "mark", "outer").agg(*same, F.max("first").alias("first"))
+    texts = written(found.groupBy("host", "path", "mark").agg(*same, F.sum("first").alias("first"), F.count("*").alias("places")), "slots")
+    paths = texts.groupBy("host", "path").agg(F.max("up").alias("up"), F.min("kind").alias("kind"), F.sum("first").alias("all_places"), F.sum("length").alias("length"))
+    hosts = paths.where("path = 0").select("host", F.col("all_places").alias("pages"), F.col("length").alias("whole"))
+    fixed = (texts.where(F.col("places") >= TEMPLATE_PAGES).select("host", "path", "mark", "part", "places", F.col("length").alias("fixed"))
+             .join(paths.select("host", "path", "all_places"), ["host", "path"]).where("2 * places >= all_places").join(hosts, "host").where("1000 * places >= pages"))
+    varying = (paths.join(fixed.groupBy("host", "path").agg(F.sum("fixed").alias("fixed")), ["host", "path"], "left")
+               .select("host", "path", "up", "kind", (F.col("length") - F.coalesce("fixed", F.lit(0))).alias("length")).where("length > 0"))
+    beside = varying.groupBy("host", "up").agg(F.sum("length").alias("beside"))
+    steps = varying.where("kind < 3").join(beside, ["host", "up"]).where(F.col("length") >= MOST * F.col("beside")).join(hosts, "host").where("100 * length >= whole")
+    # few rows of each host are left: parts with a hundredth of its text, and texts on a thousandth of its pages
+    step, block = "struct<up: long, path: long>", "struct<path: long, mark: long>"
+    article = "struct<article: boolean, length: long, path: long>"
+    none = lambda kind: F.lit(None).cast(kind)
+    rows = (hosts.select("host", none(article).alias("article"), none(step).alias("step"), none(block).alias("block"))
+            .union(paths.where("kind < 2 and length > 0").select("host", F.struct((F.col("kind") == 0).alias("article"), "length", "path"), none(step), none(block)))
+            .union(steps.select("host", none(article), F.struct("up", "path"), none(block)))
+            .union(fixed.where("part = 1").select("host", none(article), none(step), F.struct("path", "mark"))))
+    rules = rows.groupBy("host").agg(F.max("article").alias("article"), F.collect_list("step").alias("steps"), F.collect_list("block").alias("fixed"))
+    return rules.select("host", F.to_json(F.struct(F.col("article.path").alias("article"), "steps", F.array_sort("fixed").alias("fixed"))).alias("rule"))
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -403,6 +370,5 @@ def extract(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\s*(?:[A-Za-z][\w+.-]*:)?//([^/?#:]+)", 1))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url"), host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    wrappers = infer_wrappers(rows.where("host != '' and html != ''"))
-    rules = written(wrappers.mapInArrow(_rules, "of string, rule string"), "wrapper-rules")
+    rules = written(infer_wrappers(rows.where("host != '' and html != ''")).withColumnRenamed("host", "of"), "wrapper-rules")
     return rows.join(rules, F.col("host") == F.col("of"), "left").select("page_id", "url", "html", "rule").mapInArrow(_extracted, "page_id long, url string, text string")

@@ -45,6 +45,15 @@ def test_names_of_side_parts_do_not_hide_the_article():
     assert text(f"<div class='banner-top'><article><h1>Title</h1>{body}</article></div><div class='comments'><p>{'long ' * 99}</p></div>") == "Title first words of the text and some more of them"
 
 
+def test_template_blocks_are_told_from_articles_on_the_same_path(spark):
+    page = "<article><h1>Title {0}</h1><div>By the news desk</div><p>intro {0}</p><div>body of {0}</div></article>"
+    rows = [(k, f"https://news.example.org/{k}", page.format(k)) for k in range(6)]
+    rows += [(10 + k, f"https://copies.example.org/{k}", page.format(0)) for k in range(4)]  # one article at four addresses
+    got = {r.page_id: r.text for r in html_wrappers.extract(text_session(spark).createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[k] for k in range(6)] == [f"Title {k} intro {k} body of {k}" for k in range(6)]
+    assert {got[10 + k] for k in range(4)} == {"Title 0 By the news desk intro 0 body of 0"}
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(8)
     x = np.vstack([rng.normal(size=(1_500, 24)), np.repeat(rng.normal(size=(1, 24)), 300, axis=0), rng.normal(size=(40, 1, 24)).repeat(20, axis=1).reshape(-1, 24) + rng.normal(size=(800, 24)) / 20])
