@@ -99,7 +99,7 @@ def _element(tag: str, attributes: str, in_article: bool) -> Element:
             (anchor if name.lower() == "id" else names).update(re.findall(r"[a-z]+", value))
     aside = hidden or tag in ASIDE_TAGS or (tag == "header" and not in_article)
     remark = bool((names | anchor) & {"comment", "comments", "reply"})
-    return Element(".".join([tag, *sorted(names | anchor)]), aside, named=_hint(tag, names, anchor), remark=remark)
+    return Element(".".join([tag, *sorted(names)]), aside, named=_hint(tag, names, anchor), remark=remark)  # ids differ from page to page
 
 
 def settle(page: Element) -> Element:

@@ -54,6 +54,15 @@ def test_template_blocks_are_told_from_articles_on_the_same_path(spark):
     assert {got[10 + k] for k in range(4)} == {"Title 0 By the news desk intro 0 body of 0"}
 
 
+def test_wrappers_do_not_grow_with_the_ids_of_pages(spark):
+    page = "<body><div id='top-{0}'>Home | News</div><section id='{0}'><h2 id='how-to-{0}'>How to {0}</h2><p>take some {0} and wait</p><div id='end-{0}'>Read more</div></section></body>"
+    word = lambda k: "".join("abcdefghij"[int(c)] for c in f"{k:04}")
+    rows = lambda n: spark.createDataFrame([(k, f"https://cook.example.org/{k}", page.format(word(k))) for k in range(n)], "page_id long, url string, html string")
+    sizes = [len(html_wrappers.infer_wrappers(rows(n).select(F.lit("cook").alias("host"), "html")).first().rule) for n in (20, 400)]
+    assert sizes[0] == sizes[1]
+    assert {r.text for r in html_wrappers.extract(rows(20)).collect()} == {f"How to {word(k)} take some {word(k)} and wait" for k in range(20)}
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(8)
     x = np.vstack([rng.normal(size=(1_500, 24)), np.repeat(rng.normal(size=(1, 24)), 300, axis=0), rng.normal(size=(40, 1, 24)).repeat(20, axis=1).reshape(-1, 24) + rng.normal(size=(800, 24)) / 20])
