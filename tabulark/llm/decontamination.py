@@ -13,6 +13,10 @@ item's own score: 1 means that a passage has all its words.
 3. A retrieved item counts if question and answer both stand near the passage,
    measured by the part of their words in common runs of three.
 
+Items of a few words are looked up as they are: all their words in order. Chinese,
+Japanese and Thai have no blanks between words, so each of their characters counts
+as a word.
+
 The index is cut into blocks of ITEMS_A_BLOCK items with statistics of all items;
 each block is sent to the workers in turn, so any number of items gives the same
 result with bounded memory.
@@ -31,8 +35,10 @@ from pyspark.sql import functions as F
 from tabulark.llm.common import in_pieces, plain_words, word_hashes
 
 ITEMS_A_BLOCK = 20_000
-#: Items with fewer words say too little to mark a document.
+#: Items with fewer words must stand in a document with all words in order.
 LEAST_WORDS = 8
+#: Characters of scripts without blanks between words.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 K1, B = 1.2, 0.75
 #: Part of an item's own score that a passage must reach; half of it lies in one passage.
 THRESHOLD = 0.4
@@ -42,13 +48,18 @@ POSTINGS_A_BLOCK = 16
 FOUND = "item_id long, score double, question_overlap double, answer_overlap double"
 
 
-def runs(hashes: np.ndarray) -> np.ndarray:
-    """A hash of each run of RUN words."""
-    n = len(hashes) - RUN + 1
+def item_words(text: Column) -> Column:
+    """``plain_words`` with each character of UNSPACED as a word."""
+    return plain_words(F.regexp_replace(text, UNSPACED, " $1 "))
+
+
+def runs(hashes: np.ndarray, size: int = RUN) -> np.ndarray:
+    """A hash of each run of ``size`` words."""
+    n = len(hashes) - size + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
     out = np.zeros(n, np.uint64)
-    for k in range(RUN):
+    for k in range(size):
         out = (out ^ hashes[k : k + n]) * np.uint64(0x100000001B3) + (out >> np.uint64(29))
     return out
 
@@ -73,9 +84,15 @@ class ItemIndex:
     def __init__(self, ids: list[int], questions: list[np.ndarray], answers: list[np.ndarray], texts_with: dict[int, int], items: int, mean_words: float):
         self.ids, self.questions, self.answers = np.array(ids, np.int64), questions, answers
         words = [np.concatenate(p) for p in zip(questions, answers, strict=True)]
+        self.short: dict[int, dict[int, list[int]]] = {}  # items by length and hash
+        for k, w in enumerate(words):
+            if 0 < len(w) < LEAST_WORDS:
+                self.short.setdefault(len(w), {}).setdefault(int(runs(w, len(w))[0]), []).append(k)
         self.passage = max([64, *map(len, words)])
         term, item, part = [], [], []
         for k, w in enumerate(words):
+            if len(w) < LEAST_WORDS:
+                continue
             distinct, n = np.unique(w, return_counts=True)
             with_word = np.array([texts_with[int(x)] for x in distinct])
             rarity = np.log(1 + (items - with_word + 0.5) / (with_word + 0.5))
@@ -163,10 +180,22 @@ class ItemIndex:
         covered = np.zeros(len(words), bool)
         for k in range(RUN):
             covered[common + k] = True
-        return float(covered[: len(question)].mean()), float(covered[len(question) :].mean())
+        parts = [float(p.mean()) if len(p) else 1.0 for p in (covered[: len(question)], covered[len(question) :])]
+        return parts[0], parts[1]
 
     def search(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[int, dict[int, tuple[float, float, float]]]:
         """For each text of a batch the items in it: score, question and answer overlap."""
+        found = self._long_items(hashes, bounds)
+        for size, items in self.short.items():
+            there = runs(hashes, size)
+            at = np.flatnonzero(np.isin(there, np.fromiter(items, np.uint64, len(items))))
+            text = np.searchsorted(bounds, at, "right") - 1
+            inside = at + size <= bounds[text + 1]
+            for t, h in set(zip(text[inside].tolist(), there[at[inside]].tolist(), strict=True)):
+                found.setdefault(t, {}).update(dict.fromkeys(items[h], (1.0, 1.0, 1.0)))
+        return found
+
+    def _long_items(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[int, dict[int, tuple[float, float, float]]]:
         at = np.minimum(np.searchsorted(self.terms, hashes), max(len(self.terms) - 1, 0))
         hit = np.flatnonzero(self.terms[at] == hashes) if len(self.terms) else np.zeros(0, np.int64)
         if not len(hit):
@@ -191,8 +220,8 @@ class ItemIndex:
 
 def split_item(text: Column) -> tuple[Column, Column]:
     """Question and answer of an item that has only a text: the last sentence, of five words at least, answers."""
-    words = F.split(plain_words(text), " ")
-    last = F.size(F.split(plain_words(F.regexp_extract(text, r"([^.!?\n]*)[.!?\s]*$", 1)), " "))
+    words = F.split(item_words(text), " ")
+    last = F.size(F.split(item_words(F.regexp_extract(text, r"([^.!?\n]*)[.!?\s]*$", 1)), " "))
     n = F.least(F.greatest(last, F.lit(5)), F.floor(F.size(words) / 2).cast("int"))
     return F.array_join(F.slice(words, 1, F.greatest(F.size(words) - n, F.lit(0))), " "), F.array_join(F.slice(words, F.size(words) - n + 1, n), " ")
 
@@ -200,26 +229,27 @@ def split_item(text: Column) -> tuple[Column, Column]:
 def build_index(items: DataFrame) -> list[ItemIndex]:
     """Index blocks of ``items`` (item_id, question, answer).
 
-    Items without an id or with fewer than LEAST_WORDS words are left out; repeated
-    rows count once. No item gives no block.
+    Items without an id or without a word are left out; repeated rows count once.
+    No item gives no block.
     """
-    rows = (items.select(F.col("item_id").cast("long").alias("item_id"), plain_words(F.col("question")).alias("question"), plain_words(F.col("answer")).alias("answer"))
-            .where("item_id is not null").distinct().withColumn("words", F.split(F.trim(F.concat_ws(" ", "question", "answer")), " ")).where(F.size("words") >= LEAST_WORDS))
-    seen = rows.agg(F.count("*").alias("n"), F.avg(F.size("words")).alias("mean"), F.max("item_id").alias("last")).first()
+    rows = (items.select(F.col("item_id").cast("long").alias("item_id"), item_words(F.col("question")).alias("question"), item_words(F.col("answer")).alias("answer"))
+            .where("item_id is not null and (question != '' or answer != '')").distinct().withColumn("words", F.split(F.trim(F.concat_ws(" ", "question", "answer")), " ")))
+    long = F.size("words") >= LEAST_WORDS
+    seen = rows.agg(F.count("*").alias("n"), F.count_if(long).alias("long"), F.avg(F.when(long, F.size("words"))).alias("mean")).first()
     if not seen.n:
         return []
     blocks = -(-seen.n // ITEMS_A_BLOCK)
-    with_word = rows.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    with_word = rows.where(long).select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
     index = []
     for k in range(blocks):
         block = rows.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks)) == k)
-        own = block.select(F.explode("words").alias("word")).distinct()
+        own = block.where(long).select(F.explode("words").alias("word")).distinct()
         counts = with_word.join(own, "word", "left_semi").collect()  # the words of one block
         texts = block.select("item_id", "question", "answer").collect()
         hashed = [word_hashes(pa.array([t[c] for t in texts], pa.string())) for c in ("question", "answer")]
         question, answer = ([h[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)] for h, bounds in hashed)
         hashes, _ = word_hashes(pa.array([r.word for r in counts], pa.string()))
-        index.append(ItemIndex([t.item_id for t in texts], question, answer, dict(zip(map(int, hashes), (r["count"] for r in counts), strict=True)), seen.n, seen.mean))
+        index.append(ItemIndex([t.item_id for t in texts], question, answer, dict(zip(map(int, hashes), (r["count"] for r in counts), strict=True)), seen.long, seen.mean))
     return index
 
 
@@ -241,7 +271,7 @@ def find_items(docs: DataFrame, index: list[ItemIndex]) -> DataFrame:
     Null and empty texts hold nothing. Repeated rows give repeated results.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), plain_words(F.col("text")).alias("words"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), item_words(F.col("text")).alias("words"))
     out = spark.createDataFrame([], f"doc_id long, {FOUND}")
     for block in index:
         out = out.union(rows.mapInArrow(_searched(spark.sparkContext.broadcast(block)), f"doc_id long, {FOUND}"))
@@ -263,7 +293,7 @@ def without_items(docs: DataFrame, index: list[ItemIndex]) -> DataFrame:
     names = docs.columns
     for block in index:
         row = F.struct(*(docs[c].alias(f"c{k}") for k, c in enumerate(names)))
-        rows = docs.select(row.alias("row"), plain_words(docs["text"]).alias("words"))
+        rows = docs.select(row.alias("row"), item_words(docs["text"]).alias("words"))
         kept = rows.mapInArrow(_clean(docs.sparkSession.sparkContext.broadcast(block)), f"row {rows.schema['row'].dataType.simpleString()}")
         docs = kept.select(*(F.col(f"row.c{k}").alias(c) for k, c in enumerate(names)))
     return docs

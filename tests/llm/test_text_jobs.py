@@ -130,6 +130,15 @@ def test_benchmark_items_are_found_as_by_brute_force(spark, odd, prose):
     assert decontamination.find_items(odd, index).isEmpty() and decontamination.without_items(odd, index).count() == len(ODD)
 
 
+def test_short_items_are_found_by_all_their_words_in_order(spark):
+    items = [(1, "Who wrote Faust?", "Goethe"), (2, "法国的首都是哪里", "巴黎"), (3, "Zanzibar", ""), (4, " ?", "!"), (5, "who wrote Faust", "Goethe"), (6, "日本で一番高い山は何ですか", "富士山")]
+    index = decontamination.build_index(spark.createDataFrame(items, "item_id long, question string, answer string"))
+    rows = [(1, "Quiz: who wrote Faust? Goethe."), (2, "Goethe wrote Faust, who"), (3, "请问法国的首都是哪里?巴黎。"), (4, "who wrote"), (5, "Faust Goethe zanzibar"), (6, "問題日本で一番高い山は何ですか富士山です"), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, index).collect()} == {(1, 1), (1, 5), (3, 2), (5, 3), (6, 6)}
+    assert {r.doc_id for r in decontamination.without_items(docs, index).collect()} == {2, 4, 7}
+
+
 def test_block_max_walk_retrieves_all_items_above_the_threshold(spark, prose):
     items = [(k, prose(30), prose(5)) for k in range(300)]
     index = decontamination.build_index(spark.createDataFrame(items, "item_id long, question string, answer string"))[0]
