@@ -1,9 +1,9 @@
 """Find benchmark items inside training documents.
 
 A BM25 index over the items is small; the documents are the queries. Each document
-is cut into passages that are at least as long as the longest item, so an item lies
-in at most two of them and one holds half of its weight. Scores are parts of an
-item's own score: 1 means that a passage has all its words.
+is cut into pieces that are at least as long as the longest item. A passage is a
+piece with the next one, so passages overlap by half and every item lies whole in
+one. Scores are parts of an item's own score: 1 means that a passage has all its words.
 
 1. Words that most items share can't reach the threshold in any item alone. So only
    passages that gain enough weight from the remaining, rare words are looked at
@@ -40,7 +40,7 @@ LEAST_WORDS = 8
 #: Characters of scripts without blanks between words.
 UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 K1, B = 1.2, 0.75
-#: Part of an item's own score that a passage must reach; half of it lies in one passage.
+#: Part of an item's own score that a passage must reach.
 THRESHOLD = 0.4
 #: Part of the words of question and of answer found in common runs.
 OVERLAP, RUN = 0.6, 3
@@ -123,17 +123,22 @@ class ItemIndex:
         starts = np.arange(0, len(items), POSTINGS_A_BLOCK)
         return Postings(items, parts, items[np.minimum(starts + POSTINGS_A_BLOCK, len(items)) - 1], np.maximum.reduceat(parts, starts))
 
-    def promising(self, passage: np.ndarray, term: np.ndarray) -> np.ndarray:
-        """Passages in which the rare words of some item reach what its common words leave open."""
+    def promising(self, piece: np.ndarray, term: np.ndarray) -> np.ndarray:
+        """First pieces of the passages in which the rare words of some item reach what its common words leave open."""
         rare = self.rare[term]
-        passage, term = passage[rare], term[rare]
+        piece, term = piece[rare], term[rare]
         n = self.sizes[term]
         place = np.repeat(self.first[term] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
-        pair, at = np.unique(np.repeat(passage, n) * len(self.ids) + self.item[place], return_inverse=True)
+        pair, at = np.unique(np.repeat(piece, n) * len(self.ids) + self.item[place], return_inverse=True)
         if not len(pair):
             return pair
         gained = np.bincount(at, self.part[place])
-        return np.unique(pair[gained + self.shared[pair % len(self.ids)] >= THRESHOLD] // len(self.ids))
+        after = np.minimum(np.searchsorted(pair, pair + len(self.ids)), len(pair) - 1)
+        both = gained + np.where(pair[after] == pair + len(self.ids), gained[after], 0)
+        enough = both + self.shared[pair % len(self.ids)] >= THRESHOLD
+        # an item may have all its rare words in the second piece and common ones in the first
+        alone = gained + self.shared[pair % len(self.ids)] >= THRESHOLD
+        return np.unique(np.concatenate((pair[enough] // len(self.ids), pair[alone] // len(self.ids) - 1)))
 
     def retrieve(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """All items whose score for these distinct words reaches the threshold, by block-max WAND."""
@@ -201,16 +206,16 @@ class ItemIndex:
         if not len(hit):
             return {}
         text = np.searchsorted(bounds, hit, "right") - 1
-        most = int((np.diff(bounds).max() // self.passage) + 1)
-        passage = text * most + (hit - bounds[text]) // self.passage
-        pair = np.unique(passage * len(self.terms) + at[hit])
-        passage, term = pair // len(self.terms), pair % len(self.terms)
+        most = int((np.diff(bounds).max() // self.passage) + 3)  # an empty piece before and behind each text
+        piece = text * most + (hit - bounds[text]) // self.passage + 1
+        pair = np.unique(piece * len(self.terms) + at[hit])
+        piece, term = pair // len(self.terms), pair % len(self.terms)
         found: dict[int, dict[int, tuple[float, float, float]]] = {}
-        for p in self.promising(passage, term):
-            a, b = np.searchsorted(passage, (p, p + 1))
-            text, start = int(p // most), int(bounds[p // most] + p % most * self.passage)
-            near = hashes[max(start - self.passage, bounds[text]) : min(start + 2 * self.passage, bounds[text + 1])]
-            for item, score in self.retrieve(term[a:b]):
+        for p in self.promising(piece, term):
+            a, b = np.searchsorted(piece, (p, p + 2))
+            text, start = int(p // most), int(bounds[p // most] + (p % most - 1) * self.passage)
+            near = hashes[max(start - self.passage, bounds[text]) : min(start + 3 * self.passage, bounds[text + 1])]
+            for item, score in self.retrieve(np.unique(term[a:b])):
                 parts = self.overlaps(item, near)
                 if min(parts) >= OVERLAP:
                     old = found.setdefault(text, {}).get(item, (0.0, 0.0, 0.0))

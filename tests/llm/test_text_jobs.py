@@ -139,6 +139,15 @@ def test_short_items_are_found_by_all_their_words_in_order(spark):
     assert {r.doc_id for r in decontamination.without_items(docs, index).collect()} == {2, 4, 7}
 
 
+def test_shortened_items_are_found_wherever_they_stand(spark):
+    words = [f"word{k}" for k in range(60)]
+    index = decontamination.build_index(spark.createDataFrame([(1, " ".join(words[:50]), " ".join(words[50:]))], "item_id long, question string, answer string"))
+    kept = [*words[:32], *words[50:57]]
+    rows = [(k, " ".join([*["filler"] * k, *kept, *["filler"] * 90])) for k in range(130)]
+    found = decontamination.find_items(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), index)
+    assert sorted(r.doc_id for r in found.collect()) == list(range(130))
+
+
 def test_block_max_walk_retrieves_all_items_above_the_threshold(spark, prose):
     items = [(k, prose(30), prose(5)) for k in range(300)]
     index = decontamination.build_index(spark.createDataFrame(items, "item_id long, question string, answer string"))[0]
