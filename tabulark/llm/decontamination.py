@@ -140,6 +140,12 @@ class ItemIndex:
         alone = gained + self.shared[pair % len(self.ids)] >= THRESHOLD
         return np.unique(np.concatenate((pair[enough] // len(self.ids), pair[alone] // len(self.ids) - 1)))
 
+    def reached(self, terms: np.ndarray) -> bool:
+        """Whether some item's score for these distinct words reaches the threshold."""
+        n = self.sizes[terms]
+        place = np.repeat(self.first[terms] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
+        return len(place) > 0 and np.bincount(self.item[place], self.part[place]).max() >= THRESHOLD - 1e-9
+
     def retrieve(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """All items whose score for these distinct words reaches the threshold, by block-max WAND."""
         lists = [self.postings(int(t)) for t in terms]
@@ -213,9 +219,12 @@ class ItemIndex:
         found: dict[int, dict[int, tuple[float, float, float]]] = {}
         for p in self.promising(piece, term):
             a, b = np.searchsorted(piece, (p, p + 2))
+            terms = np.unique(term[a:b])
+            if not self.reached(terms):
+                continue
             text, start = int(p // most), int(bounds[p // most] + (p % most - 1) * self.passage)
             near = hashes[max(start - self.passage, bounds[text]) : min(start + 3 * self.passage, bounds[text + 1])]
-            for item, score in self.retrieve(np.unique(term[a:b])):
+            for item, score in self.retrieve(terms):
                 parts = self.overlaps(item, near)
                 if min(parts) >= OVERLAP:
                     old = found.setdefault(text, {}).get(item, (0.0, 0.0, 0.0))
