@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulark.llm import decontamination, html_wrappers, jaccard_join, language_id, sharding, source_mixing, token_counts, token_files, toxicity, vector_search
+from tabulark.llm import decontamination, html_wrappers, jaccard_join, language_id, piece_codec, sharding, source_mixing, token_counts, token_files, toxicity, vector_search
 from tabulark.llm.common import source_table
 
 
@@ -95,3 +95,9 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth id by inner product."""
     return vector_search.nearest(source_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_piece_round_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode every document under the 32k piece model with an end id, and decode it again."""
+    docs = source_table(spark, source_dir, "documents")
+    return piece_codec.round_trips(docs, _tokenizer_file("piece_bpe_32k.model").read_bytes(), end_id=2)
