@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -94,11 +95,15 @@ class PartCodes(dict):
     """For each part of a text its ids, each followed by the number of bytes that it covers."""
 
     def __init__(self, model):
-        self.model = model
+        self.model, self.unknown = model, model.unk_id()
+        self.pairs = [struct.pack("<ii", k, 1 if model.is_byte(k) else len(model.id_to_piece(k).encode())) for k in range(model.get_piece_size())]
 
     def __missing__(self, part: str) -> bytes:
-        pieces = self.model.encode(part, return_type="proto").pieces
-        found = np.array([(p.id, 1 if self.model.is_byte(p.id) else len(p.surface.encode())) for p in pieces], "<i4").tobytes()
+        ids = self.model.encode(part)
+        if self.unknown in ids:  # these cover what they stand for
+            found = b"".join(struct.pack("<ii", p.id, len(p.surface.encode())) for p in self.model.encode(part, return_type="proto").pieces)
+        else:
+            found = b"".join([self.pairs[k] for k in ids])
         if len(part) <= LONGEST:
             if len(self) >= REMEMBERED:
                 self.clear()
