@@ -7,7 +7,7 @@ one. Scores are parts of an item's own score: 1 means that a passage has all its
 
 1. Words that most items share can't reach the threshold in any item alone. So only
    passages that gain enough weight from the remaining, rare words are looked at
-   further; this takes a few array operations for a whole batch of documents.
+   further. A bit table turns most words of a document away before they are looked up.
 2. Block-max WAND walks the posting lists of such a passage and retrieves every
    item above the threshold. It skips blocks whose maxima can't add up to it.
 3. A retrieved item counts if question and answer both stand near the passage,
@@ -19,32 +19,40 @@ as a word.
 
 The index is cut into blocks of ITEMS_A_BLOCK items with statistics of all items;
 each block is sent to the workers in turn, so any number of items gives the same
-result with bounded memory.
+result with bounded memory. Inside a block, items of similar length are searched
+together, so a very long item doesn't lengthen the passages of the others.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.llm.common import in_pieces, plain_words, word_hashes
+from tabulark.llm.common import in_pieces, plain_words, text_bytes, word_hashes
 
 ITEMS_A_BLOCK = 20_000
 #: Items with fewer words must stand in a document with all words in order.
 LEAST_WORDS = 8
 #: Characters of scripts without blanks between words.
 UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+SPACED_OUT = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 K1, B = 1.2, 0.75
 #: Part of an item's own score that a passage must reach.
 THRESHOLD = 0.4
 #: Part of the words of question and of answer found in common runs.
 OVERLAP, RUN = 0.6, 3
 POSTINGS_A_BLOCK = 16
+#: Least words of a passage; longer items are grouped by this length times powers of four.
+PASSAGE = 64
+#: Places of the bit table of rare words.
+BITS = 1 << 20
 FOUND = "item_id long, score double, question_overlap double, answer_overlap double"
 
 
@@ -53,6 +61,14 @@ def item_words(text: Column) -> Column:
     return plain_words(F.regexp_replace(text, UNSPACED, " $1 "))
 
 
+def document_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``word_hashes`` of texts made by ``plain_words``, with each character of UNSPACED as a word."""
+    data, _ = text_bytes(column)
+    if len(data) and data.max() >= 0xE0:  # all these characters take three bytes or more
+        column = pc.replace_substring_regex(column, SPACED_OUT, r" \1 ")
+    return word_hashes(column)
+
+
 def runs(hashes: np.ndarray, size: int = RUN) -> np.ndarray:
     """A hash of each run of ``size`` words."""
     n = len(hashes) - size + 1
@@ -66,16 +82,13 @@ def runs(hashes: np.ndarray, size: int = RUN) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Postings:
-    """Items and parts of their scores for one word, with the largest part of each block."""
-
-    items: np.ndarray
-    parts: np.ndarray
-    last: np.ndarray
-    most: np.ndarray
+    """Items and parts of their scores for one word; last item and largest part of each block, and the largest of all."""
 
-    @property
-    def bound(self) -> float:
-        return float(self.most.max())
+    items: list[int]
+    parts: list[float]
+    last: list[int]
+    most: list[float]
+    bound: float
 
 
 class ItemIndex:
@@ -88,7 +101,8 @@ class ItemIndex:
         for k, w in enumerate(words):
             if 0 < len(w) < LEAST_WORDS:
                 self.short.setdefault(len(w), {}).setdefault(int(runs(w, len(w))[0]), []).append(k)
-        self.passage = max([64, *map(len, words)])
+        self.passage = max([PASSAGE, *map(len, words)])
+        self.walked: dict[int, Postings] = {}
         term, item, part = [], [], []
         for k, w in enumerate(words):
             if len(w) < LEAST_WORDS:
@@ -117,16 +131,20 @@ class ItemIndex:
             self.shared[self.item[at]] += self.part[at]
             self.rare[t] = False
 
+        self.bits = np.zeros(BITS, bool)
+        self.bits[self.terms[self.rare] % np.uint64(BITS)] = True
+
     def postings(self, t: int) -> Postings:
-        at = slice(self.first[t], self.first[t] + self.sizes[t])
-        items, parts = self.item[at], self.part[at]
-        starts = np.arange(0, len(items), POSTINGS_A_BLOCK)
-        return Postings(items, parts, items[np.minimum(starts + POSTINGS_A_BLOCK, len(items)) - 1], np.maximum.reduceat(parts, starts))
+        if t not in self.walked:
+            at = slice(self.first[t], self.first[t] + self.sizes[t])
+            items, parts = self.item[at], self.part[at]
+            starts = np.arange(0, len(items), POSTINGS_A_BLOCK)
+            last, most = items[np.minimum(starts + POSTINGS_A_BLOCK, len(items)) - 1], np.maximum.reduceat(parts, starts)
+            self.walked[t] = Postings(items.tolist(), parts.tolist(), last.tolist(), most.tolist(), float(parts.max()))
+        return self.walked[t]
 
     def promising(self, piece: np.ndarray, term: np.ndarray) -> np.ndarray:
-        """First pieces of the passages in which the rare words of some item reach what its common words leave open."""
-        rare = self.rare[term]
-        piece, term = piece[rare], term[rare]
+        """First pieces of the passages in which the rare words ``term`` of some item reach what its common words leave open."""
         n = self.sizes[term]
         place = np.repeat(self.first[term] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
         pair, at = np.unique(np.repeat(piece, n) * len(self.ids) + self.item[place], return_inverse=True)
@@ -140,48 +158,46 @@ class ItemIndex:
         alone = gained + self.shared[pair % len(self.ids)] >= THRESHOLD
         return np.unique(np.concatenate((pair[enough] // len(self.ids), pair[alone] // len(self.ids) - 1)))
 
-    def reached(self, terms: np.ndarray) -> bool:
-        """Whether some item's score for these distinct words reaches the threshold."""
-        n = self.sizes[terms]
-        place = np.repeat(self.first[terms] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
-        return len(place) > 0 and np.bincount(self.item[place], self.part[place]).max() >= THRESHOLD - 1e-9
-
     def retrieve(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """All items whose score for these distinct words reaches the threshold, by block-max WAND."""
-        lists = [self.postings(int(t)) for t in terms]
+        lists = [self.postings(t) for t in terms.tolist()]
         at, found = [0] * len(lists), []
+        heads = sorted((words.items[0], k) for k, words in enumerate(lists))  # the next item of each list
         while True:
-            live = sorted((k for k in range(len(lists)) if at[k] < len(lists[k].items)), key=lambda k: lists[k].items[at[k]])
             total, pivot = 0.0, None
-            for n, k in enumerate(live):
+            for n, (_, k) in enumerate(heads):
                 total += lists[k].bound
                 if total >= THRESHOLD:
                     pivot = n
                     break
             if pivot is None:
                 return found
-            item = lists[live[pivot]].items[at[live[pivot]]]
-            while pivot + 1 < len(live) and lists[live[pivot + 1]].items[at[live[pivot + 1]]] == item:
+            item = heads[pivot][0]
+            while pivot + 1 < len(heads) and heads[pivot + 1][0] == item:
                 pivot += 1
-            ahead = live[: pivot + 1]
-            blocks = {k: int(np.searchsorted(lists[k].last, item)) for k in ahead}
-            inside = [k for k in ahead if blocks[k] < len(lists[k].last)]
-            if sum(lists[k].most[blocks[k]] for k in inside) >= THRESHOLD:
-                score = 0.0
-                for k in ahead:
-                    at[k] = int(np.searchsorted(lists[k].items, item))
-                    if at[k] < len(lists[k].items) and lists[k].items[at[k]] == item:
-                        score += lists[k].parts[at[k]]
-                        at[k] += 1
+            ahead, heads = heads[: pivot + 1], heads[pivot + 1 :]
+            most, target = 0.0, heads[0][0] if heads else None
+            for _, k in ahead:
+                block = bisect_left(lists[k].last, item)
+                if block < len(lists[k].last):
+                    most += lists[k].most[block]
+                    end = lists[k].last[block] + 1
+                    target = end if target is None else min(target, end)
+            if most >= THRESHOLD:
+                score, target = 0.0, item + 1
+                for first, k in ahead:
+                    place = at[k] if first == item else bisect_left(lists[k].items, item, at[k])
+                    if place < len(lists[k].items) and lists[k].items[place] == item:
+                        score += lists[k].parts[place]
                 if score >= THRESHOLD:
-                    found.append((int(item), float(score)))
-                continue
-            # no item up to the end of these blocks, or before the next list begins, can reach it
-            ends = [int(lists[k].last[blocks[k]]) + 1 for k in inside]
-            following = [int(lists[k].items[at[k]]) for k in live[pivot + 1 : pivot + 2]]
-            target = max(int(item) + 1, min([*ends, *following], default=int(item) + 1))
-            for k in ahead:
-                at[k] = int(np.searchsorted(lists[k].items, target))
+                    found.append((item, score))
+            # otherwise no item before the target can reach the threshold
+            target = max(item + 1, target or 0)
+            for _, k in ahead:
+                at[k] = bisect_left(lists[k].items, target, at[k])
+                if at[k] < len(lists[k].items):
+                    heads.append((lists[k].items[at[k]], k))
+            heads.sort()
 
     def overlaps(self, item: int, near: np.ndarray) -> tuple[float, float]:
         """Parts of the question's and the answer's words that stand in runs shared with ``near``."""
@@ -206,25 +222,28 @@ class ItemIndex:
                 found.setdefault(t, {}).update(dict.fromkeys(items[h], (1.0, 1.0, 1.0)))
         return found
 
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the words are in the index, and as which."""
+        at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
+        known = np.flatnonzero(self.terms[at] == hashes)
+        return known, at[known]
+
     def _long_items(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[int, dict[int, tuple[float, float, float]]]:
-        at = np.minimum(np.searchsorted(self.terms, hashes), max(len(self.terms) - 1, 0))
-        hit = np.flatnonzero(self.terms[at] == hashes) if len(self.terms) else np.zeros(0, np.int64)
+        hit = np.flatnonzero(self.bits[hashes % np.uint64(BITS)])
         if not len(hit):
             return {}
+        known, term = self._places(hashes[hit])
+        hit, term = hit[known][self.rare[term]], term[self.rare[term]]
         text = np.searchsorted(bounds, hit, "right") - 1
         most = int((np.diff(bounds).max() // self.passage) + 3)  # an empty piece before and behind each text
         piece = text * most + (hit - bounds[text]) // self.passage + 1
-        pair = np.unique(piece * len(self.terms) + at[hit])
-        piece, term = pair // len(self.terms), pair % len(self.terms)
+        pair = np.unique(piece * len(self.terms) + term)
         found: dict[int, dict[int, tuple[float, float, float]]] = {}
-        for p in self.promising(piece, term):
-            a, b = np.searchsorted(piece, (p, p + 2))
-            terms = np.unique(term[a:b])
-            if not self.reached(terms):
-                continue
+        for p in self.promising(pair // len(self.terms), pair % len(self.terms)):
             text, start = int(p // most), int(bounds[p // most] + (p % most - 1) * self.passage)
+            passage = hashes[max(start, bounds[text]) : min(start + 2 * self.passage, bounds[text + 1])]
             near = hashes[max(start - self.passage, bounds[text]) : min(start + 3 * self.passage, bounds[text + 1])]
-            for item, score in self.retrieve(terms):
+            for item, score in self.retrieve(np.unique(self._places(passage)[1])):
                 parts = self.overlaps(item, near)
                 if min(parts) >= OVERLAP:
                     old = found.setdefault(text, {}).get(item, (0.0, 0.0, 0.0))
@@ -232,6 +251,11 @@ class ItemIndex:
         return found
 
 
+def search(block: list[ItemIndex], hashes: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, float, float, float]]:
+    """Text, item_id, score, question and answer overlap of every item of a block in a batch of texts."""
+    return [(text, int(index.ids[item]), *parts) for index in block for text, items in index.search(hashes, bounds).items() for item, parts in items.items()]
+
+
 def split_item(text: Column) -> tuple[Column, Column]:
     """Question and answer of an item that has only a text: the last sentence, of five words at least, answers."""
     words = F.split(item_words(text), " ")
@@ -240,8 +264,8 @@ def split_item(text: Column) -> tuple[Column, Column]:
     return F.array_join(F.slice(words, 1, F.greatest(F.size(words) - n, F.lit(0))), " "), F.array_join(F.slice(words, F.size(words) - n + 1, n), " ")
 
 
-def build_index(items: DataFrame) -> list[ItemIndex]:
-    """Index blocks of ``items`` (item_id, question, answer).
+def build_index(items: DataFrame) -> list[list[ItemIndex]]:
+    """Index blocks of ``items`` (item_id, question, answer), each with an index for every class of lengths.
 
     Items without an id or without a word are left out; repeated rows count once.
     No item gives no block.
@@ -263,15 +287,18 @@ def build_index(items: DataFrame) -> list[ItemIndex]:
         hashed = [word_hashes(pa.array([t[c] for t in texts], pa.string())) for c in ("question", "answer")]
         question, answer = ([h[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)] for h, bounds in hashed)
         hashes, _ = word_hashes(pa.array([r.word for r in counts], pa.string()))
-        index.append(ItemIndex([t.item_id for t in texts], question, answer, dict(zip(map(int, hashes), (r["count"] for r in counts), strict=True)), seen.long, seen.mean))
+        seen_in = dict(zip(map(int, hashes), (r["count"] for r in counts), strict=True))
+        length = np.array([max(len(q) + len(a), PASSAGE) for q, a in zip(question, answer, strict=True)])
+        group = np.ceil(np.log2(length / PASSAGE) / 2)
+        index.append([ItemIndex([texts[i].item_id for i in own], [question[i] for i in own], [answer[i] for i in own], seen_in, seen.long, seen.mean)
+                      for own in (np.flatnonzero(group == g) for g in np.unique(group))])
     return index
 
 
 def _searched(index) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "words"):
-            found = index.value.search(*word_hashes(batch.column("words")))
-            rows = [(text, int(index.value.ids[item]), *parts) for text, items in found.items() for item, parts in items.items()]
+            rows = search(index.value, *document_hashes(batch.column("words")))
             kept = batch.select([c for c in batch.schema.names if c != "words"]).take(pa.array([r[0] for r in rows], pa.int64()))
             own = [pa.array([r[k] for r in rows], t) for k, t in ((1, pa.int64()), (2, pa.float64()), (3, pa.float64()), (4, pa.float64()))]
             yield pa.RecordBatch.from_arrays([*kept.columns, *own], [*kept.schema.names, "item_id", "score", "question_overlap", "answer_overlap"])
@@ -279,13 +306,13 @@ def _searched(index) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     return task
 
 
-def find_items(docs: DataFrame, index: list[ItemIndex]) -> DataFrame:
+def find_items(docs: DataFrame, index: list[list[ItemIndex]]) -> DataFrame:
     """doc_id and item_id of every benchmark item inside a row of ``docs`` (doc_id, text), with its score and overlaps.
 
     Null and empty texts hold nothing. Repeated rows give repeated results.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), item_words(F.col("text")).alias("words"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), plain_words(F.col("text")).alias("words"))
     out = spark.createDataFrame([], f"doc_id long, {FOUND}")
     for block in index:
         out = out.union(rows.mapInArrow(_searched(spark.sparkContext.broadcast(block)), f"doc_id long, {FOUND}"))
@@ -296,18 +323,18 @@ def _clean(index) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatc
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "words"):
             clean = np.ones(batch.num_rows, bool)
-            clean[list(index.value.search(*word_hashes(batch.column("words"))))] = False
+            clean[[row[0] for row in search(index.value, *document_hashes(batch.column("words")))]] = False
             yield batch.select(["row"]).filter(pa.array(clean))
 
     return task
 
 
-def without_items(docs: DataFrame, index: list[ItemIndex]) -> DataFrame:
+def without_items(docs: DataFrame, index: list[list[ItemIndex]]) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns in order."""
     names = docs.columns
     for block in index:
         row = F.struct(*(docs[c].alias(f"c{k}") for k, c in enumerate(names)))
-        rows = docs.select(row.alias("row"), item_words(docs["text"]).alias("words"))
+        rows = docs.select(row.alias("row"), plain_words(docs["text"]).alias("words"))
         kept = rows.mapInArrow(_clean(docs.sparkSession.sparkContext.broadcast(block)), f"row {rows.schema['row'].dataType.simpleString()}")
         docs = kept.select(*(F.col(f"row.c{k}").alias(c) for k, c in enumerate(names)))
     return docs

@@ -30,7 +30,7 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return html_wrappers.extract(source_table(spark, source_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def benchmark_index(spark: SparkSession, source_dir: str) -> list[decontamination.ItemIndex]:
+def benchmark_index(spark: SparkSession, source_dir: str) -> list[list[decontamination.ItemIndex]]:
     """The index of all benchmark items; their last sentence is taken as the answer."""
     items = source_table(spark, source_dir, "benchmark")
     question, answer = decontamination.split_item(F.col("text"))

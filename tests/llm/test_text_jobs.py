@@ -148,9 +148,17 @@ def test_shortened_items_are_found_wherever_they_stand(spark):
     assert sorted(r.doc_id for r in found.collect()) == list(range(130))
 
 
+def test_a_very_long_item_leaves_the_passages_of_others_short(spark, prose):
+    items = [(k, prose(30), prose(5)) for k in range(20)] + [(20, prose(5_000), prose(9))]
+    (block,) = decontamination.build_index(spark.createDataFrame(items, "item_id long, question string, answer string"))
+    assert [(len(index.ids), index.passage) for index in block] == [(20, decontamination.PASSAGE), (1, 5_009)]
+    docs = spark.createDataFrame([(1, f"{prose(900)} {items[20][1]} {items[20][2]}"), (2, f"{items[3][1]} {items[3][2]} {prose(500)}"), (3, prose(6_000))], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, decontamination.build_index(spark.createDataFrame(items, "item_id long, question string, answer string"))).collect()} == {(1, 20), (2, 3)}
+
+
 def test_block_max_walk_retrieves_all_items_above_the_threshold(spark, prose):
     items = [(k, prose(30), prose(5)) for k in range(300)]
-    index = decontamination.build_index(spark.createDataFrame(items, "item_id long, question string, answer string"))[0]
+    index = decontamination.build_index(spark.createDataFrame(items, "item_id long, question string, answer string"))[0][0]
     rng = np.random.default_rng(1)
     for _ in range(30):
         near = np.flatnonzero(np.isin(index.item, rng.choice(300, 3)))
