@@ -76,13 +76,13 @@ def fit_machine(x: np.ndarray, positive: np.ndarray, steps: int = 150, strength:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``machines``: a column for each pair (group, a, b); a positive value votes for a."""
+    """``machines``: a column for each pair (group, a, b); a positive value votes for a. Families are in the group None."""
 
-    pairs: tuple[tuple[str, str, str], ...]
+    pairs: tuple[tuple[str | None, str, str], ...]
     machines: np.ndarray
     families: dict[str, tuple[str, ...]]
 
-    def _choose(self, group: str, names: tuple[str, ...], margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _choose(self, group: str | None, names: tuple[str, ...], margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index of the name with most votes (then the largest margins), and its weakest probability."""
         votes, least = np.zeros((len(margins), len(names))), np.ones((len(margins), len(names)))
         for k, (g, a, b) in enumerate(self.pairs):
@@ -99,7 +99,7 @@ class LanguageModel:
             return np.full(len(x), UNKNOWN, object), np.zeros(len(x))
         margins = x @ self.machines[:-1] + self.machines[-1]
         families = tuple(sorted(self.families))
-        chosen, sure = self._choose("", families, margins)
+        chosen, sure = self._choose(None, families, margins)
         language = np.full(len(x), UNKNOWN, object)
         for k, family in enumerate(families):
             rows = np.flatnonzero(chosen == k)
@@ -114,7 +114,7 @@ def fit(x: np.ndarray, languages: np.ndarray) -> LanguageModel:
     groups = np.array([family_of(v) for v in languages])
     families = {str(f): tuple(sorted({str(v) for v in languages[groups == f]})) for f in np.unique(groups)}
     pairs, columns = [], [np.zeros((FEATURES + 1, 0), np.float32)]
-    for group, names, labels in [("", tuple(sorted(families)), groups), *((f, members, languages) for f, members in families.items())]:
+    for group, names, labels in [(None, tuple(sorted(families)), groups), *((f, members, languages) for f, members in families.items())]:
         for a, b in combinations(names, 2):
             rows = (labels == a) | (labels == b)
             pairs.append((group, a, b))

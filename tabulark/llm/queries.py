@@ -62,7 +62,7 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes of every document."""
     docs = source_table(spark, source_dir, "documents").select("doc_id", "text", "source")
     mix = source_mixing.apply(docs, source_mixing.fit(docs))
-    return mix.select(F.col("row.c0").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "rate", "copies")
+    return mix.select(F.col("row.c0").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -207,3 +207,10 @@ def test_shards_are_near_equal_and_move_little(spark, odd, prose):
     cells = [(8, arc, 1_000, 4) for arc in range(4_096)]
     before, after = ({c[1]: c[2] for c in sharding.place_cells(cells, n)} for n in (16, 17))
     assert sum(before[a] != after[a] for a in before) < 0.35 * len(cells)
+
+
+def test_an_empty_language_name_is_a_language(spark, prose):
+    rows = [(k, prose(40), "") if k % 2 else (k, "ß" + prose(20).replace("a", "ü"), "de") for k in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.predict(docs, language_id.train(docs)).collect()
+    assert sum(r.lang_pred == ("" if r.doc_id % 2 else "de") for r in found) > 70
