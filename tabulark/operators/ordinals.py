@@ -92,6 +92,8 @@ def with_running_total(df: DataFrame, order: Sequence[str | Column], weight: str
 # Line numbers per block for :func:`with_line_ordinals`: a block is numbered by
 # one window task, so it bounds the rows one task sorts.
 LINE_BLOCK = 1 << 20
+# Up to this many blocks, their offsets (24 bytes each) are sent to every task; more are joined with a shuffle.
+SMALL_BLOCK_TABLE = 1 << 20
 
 
 def with_line_ordinals(df: DataFrame, file_key: str, line_key: str, name: str = "ordinal",
@@ -115,5 +117,7 @@ def with_line_ordinals(df: DataFrame, file_key: str, line_key: str, name: str =
     offsets = offsets.select(file_key, "__blk", "__off")
     inside = Window.partitionBy(file_key, "__blk").orderBy(line_key)
     numbered = keyed.withColumn("__in", F.row_number().over(inside))
+    if counts.count() <= SMALL_BLOCK_TABLE:
+        offsets = F.broadcast(offsets)
     joined = numbered.join(offsets, [file_key, "__blk"])
     return joined.withColumn(name, (F.col("__off") + F.col("__in") - 1).cast("long")).drop("__blk", "__in", "__off")

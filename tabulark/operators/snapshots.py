@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import path_exists
 from .ordinals import with_positions
 
 SNAPSHOT_FIELDS = ("report_id", "request_id", "revision", "artifact_hash", "dataset_hash", "title", "payload")
@@ -65,6 +66,24 @@ def read_latest_version(spark, table_dir: str) -> DataFrame:
     return spark.read.parquet(spark.read.parquet(f"{table_dir}/versions").agg(F.max_by("path", "version")).first()[0])
 
 
+def merge_snapshots(table_dir: str, snapshot: DataFrame) -> DataFrame:
+    """Merge current rows of artifacts into the lasting table and return its newest version.
+
+    A stored row stays as it is when the artifact has no new save. A version is written
+    only if some row is new or has changed, and is listed once it is complete.
+    """
+    spark = snapshot.sparkSession
+    if not path_exists(spark, f"{table_dir}/versions"):
+        return write_version(snapshot, table_dir, 1)
+    held = read_latest_version(spark, table_dir)
+    known = held.select("artifact_id", "saves", "changed_save_id")
+    fresh = snapshot.join(known, ["artifact_id", "saves", "changed_save_id"], "left_anti").checkpoint()
+    if fresh.isEmpty():
+        return held
+    version = spark.read.parquet(f"{table_dir}/versions").agg(F.max("version")).first()[0] + 1
+    return write_version(held.join(fresh, "artifact_id", "left_anti").unionByName(fresh), table_dir, version)
+
+
 def newest_saves(saves: DataFrame, keys: Sequence[str] = ("artifact_id",)) -> DataFrame:
     """The newest save of each key, by revision, then arrival, then save_id."""
     fields = [f for f in ("received_at", "save_id", *SNAPSHOT_FIELDS) if f not in keys]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import snapshots as sn
-from ..session import new_work_dir
+from ..session import checkpoint_root, new_work_dir
 from .charts import CHART_REQUESTS, chart_request_batch
 from .ledger import ledger_run
 
@@ -37,11 +39,12 @@ def artifact_saves(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def artifact_snapshot_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The current snapshot of every artifact after merging all saves, written as a new table version."""
-    snapshot = sn.snapshot_from_saves(artifact_saves(spark, source_dir))
-    table_dir = new_work_dir(spark, "snapshots")
-    sn.write_version(snapshot, table_dir, 1)
-    return sn.read_latest_version(spark, table_dir)
+    """All saves of a folder merged into its snapshot table, which lasts as long as the application.
+
+    Called again, it changes only artifacts that were saved since.
+    """
+    table_dir = f"{checkpoint_root(spark)}/tabulark/snapshots-{hashlib.sha256(source_dir.encode()).hexdigest()[:16]}"
+    return sn.merge_snapshots(table_dir, sn.snapshot_from_saves(artifact_saves(spark, source_dir)))
 
 
 def dataset_fingerprint(spark: SparkSession, source_dir: str) -> DataFrame:

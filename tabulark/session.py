@@ -92,6 +92,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever file system its path names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job's output."""
     return f"{checkpoint_root(spark)}/tabulark/{name}-{uuid.uuid4().hex[:12]}"

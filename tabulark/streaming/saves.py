@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.snapshots import latest_per_key, snapshot_from_saves
+from ..session import path_exists
 
 
 class SnapshotMerge:
@@ -27,11 +27,9 @@ class SnapshotMerge:
         self.snapshot = f"{root}/snapshot"
 
     def _earlier_log(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
-        try:
-            log = spark.read.parquet(self.log)
-        except AnalysisException:
+        if not path_exists(spark, self.log):
             return None
-        return log.where(F.col("epoch") < epoch_id).drop("epoch")
+        return spark.read.parquet(self.log).where(F.col("epoch") < epoch_id).drop("epoch")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession

@@ -135,3 +135,29 @@ def test_overview_of_a_quarter_adds_up(spark, sf_tiny):
     assert any(r["points"] for r in cards) and all(r["prior_value"] is None for r in rows if r["section"] != "scorecard")
     pairs = {(r["ordinal"], r["dimension"], r["metric"]) for r in rows if r["section"] == "chart"}
     assert len({p[1:] for p in pairs}) == len(pairs)
+
+
+def test_snapshots_merge_into_one_lasting_table(spark, tmp_path):
+    at = dt.datetime(2025, 5, 1)
+    fields = ("save_id long, artifact_id long, report_id long, request_id long, revision long, saved_at timestamp, received_at timestamp, "
+              "artifact_hash string, dataset_hash string, title string, payload string")
+    log = [(1, 7, 1, 1, 1, at, at, "a", "d", "first", None), (2, 8, 1, 1, 1, at, at, "b", "d", None, "{}")]
+
+    def merged(rows):
+        spark.createDataFrame(rows, fields).write.mode("overwrite").parquet(f"{tmp_path}/artifact_saves.parquet")
+        found = saves.artifact_snapshot_upsert(spark, str(tmp_path))
+        return sorted((r.artifact_id, r.title, r.saves, r.changed_save_id) for r in found.collect()), found.inputFiles()
+
+    first, files = merged(log)
+    assert first == [(7, "first", 1, 1), (8, None, 1, 2)]
+    assert merged([*log, log[0]]) == (first, files)  # a repeated delivery writes nothing
+    later, changed = merged([*log, (3, 7, 1, 1, 2, at, at, "c", "d", "second", None)])
+    assert later == [(7, "second", 2, 3), (8, None, 1, 2)] and changed != files
+
+
+def test_a_single_empty_cell_is_a_line_of_its_own(spark, tmp_path):
+    content = b"phone,Store\n1,North\n2,\n"  # made up for this test
+    spark.createDataFrame([(5, "one.csv", content)], "file_id long, file_name string, content binary").write.parquet(f"{tmp_path}/upload_files.parquet")
+    assert uploads.uploaded_file_export(spark, str(tmp_path)).count() == 2
+    lines = spark.read.text(f"{checkpoint_root(spark)}/tabulark/upload-exports-*/csv/file_id=5").collect()
+    assert sorted(r["value"] for r in lines) == ['""', "North", "Store"]
