@@ -98,6 +98,11 @@ def display_label(name: str | None) -> str:
 
 # ----------------------------------------------------------------- Spark side
 
+def field(name: str) -> Column:
+    """The column of exactly this name, whatever characters it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def normalized_name_col(c: Column) -> Column:
     lowered = F.lower(F.coalesce(c, F.lit("")))
     return F.regexp_replace(F.regexp_replace(lowered, "[^a-z0-9]+", "_"), "^_+|_+$", "")

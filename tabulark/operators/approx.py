@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.names import field
 from ..functions.values import num_value
 
 DISTINCT_RSD = 0.01
@@ -26,12 +27,12 @@ TRACKED_VALUES = 10_000
 def approx_distinct(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column, distinct_estimate) of non-null values; small columns exact."""
     spark = table.sparkSession
-    est = table.agg(*[F.approx_count_distinct(c, DISTINCT_RSD).alias(c) for c in columns]).first()
+    est = table.agg(*[F.approx_count_distinct(field(c), DISTINCT_RSD).alias(c) for c in columns]).first()
     small = [c for c in columns if est[c] <= EXACT_BELOW]
     rows = [(c, float(est[c])) for c in columns if c not in small]
     out = spark.createDataFrame(rows, "column string, distinct_estimate double")
     if small:
-        long = table.select(*small).unpivot([], small, "column", "value").where(F.col("value").isNotNull())
+        long = table.select(*map(field, small)).unpivot([], [field(c) for c in small], "column", "value").where(F.col("value").isNotNull())
         exact = long.distinct().groupBy("column").agg(
             F.count(F.lit(1)).cast("double").alias("distinct_estimate"))
         # A column with no non-null value has no group above; it still gets a row.
@@ -48,7 +49,7 @@ def approx_quartiles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         return spark.createDataFrame([], "column string, valid_count long, p25 double, p50 double, p75 double")
     aggs = []
     for i, c in enumerate(columns):
-        v = num_value(F.col(c))
+        v = num_value(field(c))
         aggs += [F.count(v).alias(f"n{i}"),
                  F.percentile_approx(v, [0.25, 0.5, 0.75], PERCENTILE_ACCURACY).alias(f"q{i}")]
     wide = table.agg(*aggs)

@@ -30,6 +30,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.names import field
 from ..session import checkpoint_root
 from ..specs import COMPARISONS, ChartSpec, TableInfo
 from .filters import all_conditions, number_of, text_of, time_of
@@ -42,27 +43,31 @@ SHARE_CHARTS = ("pie", "donut")
 
 def frame_condition(spec: ChartSpec, info: TableInfo) -> Column:
     """Rows in a request's frame: dimension (and secondary) present, filters and date scope passed."""
-    cond = F.col(spec.dimension).isNotNull() & all_conditions(spec.filters, spec.scope, info)
+    cond = field(spec.dimension).isNotNull() & all_conditions(spec.filters, spec.scope, info)
     if spec.secondary_dimension:
-        cond = cond & F.col(spec.secondary_dimension).isNotNull()
+        cond = cond & field(spec.secondary_dimension).isNotNull()
     return cond
 
 
 def frame_prefilter(spec: ChartSpec, info: TableInfo) -> Column:
     """A cheap superset of a request's frame: only the parts that need no number or date parsing.
 
-    Text equality and list filters, and filters and scopes on typed columns,
-    are kept (they can reach the Parquet scan); number and date rules on text
-    columns are left to the exact frame evaluated after cells are parsed once.
+    Text equality and list filters, and filters and scopes on columns that are
+    typed or stored as read, are kept (they can reach the Parquet scan); number and
+    date rules on other text columns are left to the exact frame evaluated after
+    cells are parsed once.
     """
-    cond = F.col(spec.dimension).isNotNull()
+    def stored(column: str) -> bool:
+        return info.typed.get(column) in ("number", "time")
+
+    cond = field(spec.dimension).isNotNull()
     if spec.secondary_dimension:
-        cond = cond & F.col(spec.secondary_dimension).isNotNull()
+        cond = cond & field(spec.secondary_dimension).isNotNull()
     for f in spec.filters:
-        typed = info.typed.get(f.column) in ("number", "time")
-        if f.operator in ("equals", "not_equals", "in") or typed:
+        read = info.times if f.operator == "date_range" else info.numbers
+        if f.operator in ("equals", "not_equals", "in") or stored(f.column) or f.column in read:
             cond = cond & all_conditions((f,), None, info)
-    if spec.scope is not None and info.typed.get(spec.scope.column) == "time":
+    if spec.scope is not None and (stored(spec.scope.column) or spec.scope.column in info.times):
         cond = cond & all_conditions((), spec.scope, info)
     return cond
 
@@ -120,11 +125,11 @@ def _typed_projection(table: DataFrame, specs: Sequence[ChartSpec], info: TableI
                 times.add(f.column)
         if s.scope is not None and info.typed.get(s.scope.column) != "time":
             times.add(s.scope.column)
-    num_names = {c: f"__num_{i}" for i, c in enumerate(sorted(numbers))}
-    time_names = {c: f"__ts_{i}" for i, c in enumerate(sorted(times))}
+    num_names = {c: f"__num_{i}" for i, c in enumerate(sorted(numbers - info.numbers.keys()))}
+    time_names = {c: f"__ts_{i}" for i, c in enumerate(sorted(times - info.times.keys()))}
     projected = table.select("*", *[number_of(c, info).alias(n) for c, n in num_names.items()],
                              *[time_of(c, info).alias(n) for c, n in time_names.items()])
-    return projected, replace(info, numbers=num_names, times=time_names)
+    return projected, replace(info, numbers=info.numbers | num_names, times=info.times | time_names)
 
 
 def chart_groups(table: DataFrame, specs: Sequence[ChartSpec], info: TableInfo) -> DataFrame:
@@ -268,7 +273,7 @@ def _result_schema() -> str:
 
 def scope_totals(table: DataFrame, spec: ChartSpec, info: TableInfo) -> DataFrame:
     """sum, avg and count over the whole frame of one chart, with the frame's row count."""
-    cond = F.col(spec.dimension).isNotNull() & all_conditions(spec.filters, spec.scope, info)
+    cond = field(spec.dimension).isNotNull() & all_conditions(spec.filters, spec.scope, info)
     m = number_of(spec.metric, info)
     agg = table.where(cond).agg(F.sum(m).alias("s"), F.avg(m).alias("a"), F.count(F.lit(1)).alias("n"))
     return agg.select(F.inline(F.array(

@@ -13,15 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ..functions.names import field
 from ..functions.values import date_value, num_value, parse_timestamp
 from ..specs import COMPARISONS, DateScope, FilterSpec, TableInfo
 
 
 def number_of(name: str, info: TableInfo | None = None) -> Column:
     """The column as a double: NUM for text, the value itself (NaN as null) for numbers."""
-    c = F.col(name)
+    c = field(name)
     if info is not None and name in info.numbers:
-        return F.col(info.numbers[name])
+        return field(info.numbers[name])
     if info is not None and info.typed.get(name) == "number":
         return F.when(~F.isnan(c.cast("double")), c.cast("double"))
     return num_value(c)
@@ -29,16 +30,16 @@ def number_of(name: str, info: TableInfo | None = None) -> Column:
 
 def time_of(name: str, info: TableInfo | None = None) -> Column:
     """The column as a local timestamp: DATE for text, the value itself for timestamps."""
-    c = F.col(name)
+    c = field(name)
     if info is not None and name in info.times:
-        return F.col(info.times[name])
+        return field(info.times[name])
     if info is not None and info.typed.get(name) == "time":
         return c.cast("timestamp_ntz")
     return date_value(c)
 
 
 def text_of(name: str, info: TableInfo | None = None) -> Column:
-    c = F.col(name)
+    c = field(name)
     if info is not None and info.typed.get(name) in ("number", "time"):
         text = c.cast("string")
         # Fractions of a second have six digits, as in a table staged as text.
@@ -57,7 +58,7 @@ def _literal_for(name: str, text: str | None, info: TableInfo | None) -> Column:
 
 def filter_condition(spec: FilterSpec, info: TableInfo | None = None) -> Column:
     """One clause as a predicate. Null cells never pass."""
-    c = F.col(spec.column)
+    c = field(spec.column)
     op = spec.operator
     if op == "equals":
         return c.isNotNull() & (c == _literal_for(spec.column, spec.value, info))
@@ -89,21 +90,13 @@ def _parse_day(text: str | None) -> dt.date | None:
 def scope_condition(scope: DateScope, info: TableInfo | None = None) -> Column:
     """Day-inclusive date scope: rows without a valid date never pass."""
     start, end = _parse_day(scope.start), _parse_day(scope.end)
-    if info is not None and info.typed.get(scope.column) == "time":
-        ts = F.col(scope.column).cast("timestamp_ntz")
-        cond = ts.isNotNull()
-        if start is not None:
-            cond = cond & (ts >= F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz"))
-        if end is not None:
-            after = end + dt.timedelta(days=1)
-            cond = cond & (ts < F.lit(f"{after.isoformat()} 00:00:00").cast("timestamp_ntz"))
-        return cond
-    day = F.to_date(time_of(scope.column, info))
-    cond = day.isNotNull()
+    ts = time_of(scope.column, info)
+    cond = ts.isNotNull()
     if start is not None:
-        cond = cond & (day >= F.lit(start))
+        cond = cond & (ts >= F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz"))
     if end is not None:
-        cond = cond & (day <= F.lit(end))
+        after = end + dt.timedelta(days=1)
+        cond = cond & (ts < F.lit(f"{after.isoformat()} 00:00:00").cast("timestamp_ntz"))
     return cond
 
 
@@ -124,5 +117,5 @@ def search_condition(columns: Sequence[str], term: str) -> Column:
         return F.lit(True)
     cond = F.lit(False)
     for c in columns:
-        cond = cond | F.lower(F.coalesce(F.col(c), F.lit(""))).contains(needle)
+        cond = cond | F.lower(F.coalesce(field(c), F.lit(""))).contains(needle)
     return cond

@@ -32,6 +32,14 @@ _PID = "__pid"
 _RID = "__rid"
 
 
+def ordinal_name(columns: Sequence[str]) -> str:
+    """Name of a run's row ordinal: ``row_index``, with underscores in front if a column is called so."""
+    name = "row_index"
+    while name in columns:
+        name = f"_{name}"
+    return name
+
+
 def _cols(items: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 

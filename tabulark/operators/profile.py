@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.names import DATE_NAME_HINTS, ID_NAME_HINTS, is_sensitive_col, is_sensitive_name
+from ..functions.names import DATE_NAME_HINTS, ID_NAME_HINTS, field, is_sensitive_col, is_sensitive_name
 from ..functions.values import date_value, kind_date, num_value, numeric_like
 from .ordinals import with_running_total
 
@@ -26,8 +26,8 @@ TOP_VALUES = 10
 
 def value_histogram(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column, value, count) for every distinct cell of every column; null is a value."""
-    long = table.select(*[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
-        [], list(columns), "column", "value")
+    long = table.select(*[field(c).cast("string").alias(c) for c in columns]).unpivot(
+        [], [field(c) for c in columns], "column", "value")
     return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
 
 

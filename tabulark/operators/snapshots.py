@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.names import field
 from ..session import path_exists
 from .ordinals import with_positions
 
@@ -126,7 +127,7 @@ def latest_per_key(log: DataFrame, key: Sequence[str], epoch: str = "epoch") ->
 
 def _cell_text(c: str) -> F.Column:
     """Unambiguous text of one cell: N for null, else the length, a colon and the text."""
-    col = F.col(c).cast("string")
+    col = field(c).cast("string")
     return F.when(col.isNull(), F.lit("N")).otherwise(F.concat(F.length(col).cast("string"), F.lit(":"), col))
 
 

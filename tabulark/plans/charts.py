@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.values import date_value, num_value
+from ..functions.values import date_value
 from ..operators import charts as ch
 from ..operators import profile as prof
 from ..operators.filters import all_conditions, number_of
@@ -135,7 +135,7 @@ SPECS_PER_PLAN = 100
 def run_spec(run: TextRun, spec: ChartSpec) -> DataFrame:
     """Validate one chart request against the run's profile and return its rows."""
     check_spec(run.spark, spec, run.info(), run.bounds())
-    return ch.run_charts(run.staged(), [spec], run.info())
+    return ch.run_charts(run.typed(), [spec], run.typed_info())
 
 
 def _chart(spark: SparkSession, source_dir: str, spec: ChartSpec) -> DataFrame:
@@ -207,7 +207,7 @@ def scope_total(spark: SparkSession, source_dir: str) -> DataFrame:
     run = ledger_run(spark, source_dir)
     spec = ChartSpec("site_name", "net_sales", "sum", "bar", filters=ONLINE)
     check_spec(spark, spec, run.info(), run.bounds())
-    return ch.scope_totals(run.staged(), spec, run.info())
+    return ch.scope_totals(run.typed(), spec, run.typed_info())
 
 
 def contribution_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,7 +215,7 @@ def contribution_table(spark: SparkSession, source_dir: str) -> DataFrame:
     run = ledger_run(spark, source_dir)
     spec = ChartSpec("department", "net_sales", "sum", "bar", limit=5)
     check_spec(spark, spec, run.info(), run.bounds())
-    return ch.contribution(run.staged(), spec, run.info())
+    return ch.contribution(run.typed(), spec, run.typed_info())
 
 
 def share_of_scope_with_total(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,7 +227,7 @@ def share_of_scope_with_total(spark: SparkSession, source_dir: str) -> DataFrame
     chart_rows = rows.select("rank", F.lit(False).alias("is_total"), "label", "value",
                              F.when(usable, F.round(F.col("value") / total * 100, 1)).alias("share_pct"))
     run = ledger_run(spark, source_dir)
-    scope = ch.scope_totals(run.staged(), spec, run.info()).where(F.col("aggregation") == spec.aggregation)
+    scope = ch.scope_totals(run.typed(), spec, run.typed_info()).where(F.col("aggregation") == spec.aggregation)
     grand = scope.select(
         F.lit(None).cast("int").alias("rank"), F.lit(True).alias("is_total"), F.lit(None).cast("string").alias("label"),
         F.col("scope_total").alias("value"), F.when(usable, F.lit(100.0)).alias("share_pct"))
@@ -239,7 +239,7 @@ def superlative_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     run = ledger_run(spark, source_dir)
     spec = ChartSpec("sale_date", "net_sales", "sum", "bar")
     check_spec(spark, spec, run.info(), run.bounds())
-    groups = ch.chart_groups(run.staged(), [spec], run.info()).select(
+    groups = ch.chart_groups(run.typed(), [spec], run.typed_info()).select(
         "label", F.col("m_sum").alias("value"))
     value = F.col("value")
 
@@ -262,7 +262,7 @@ def named_value_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     spec = ChartSpec("business_model", "net_sales", "sum", "bar", filters=B2B_B2C)
     check_spec(spark, spec, run.info(), run.bounds())
     # One group per listed value (at most 30), so a window over all of them is small.
-    groups = ch.chart_groups(run.staged(), [spec], run.info())
+    groups = ch.chart_groups(run.typed(), [spec], run.typed_info())
     out = groups.withColumn("__both", F.sum("m_sum").over(Window.partitionBy()))
     share = F.when(F.col("__both") != 0, F.col("m_sum") / F.col("__both") * 100)
     return out.select("label", F.col("m_sum").alias("value"), F.col("rows").cast("long").alias("rows"),
@@ -273,9 +273,9 @@ def quantity_by_unit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quantity per (unit, region), never summed across units, with the mixed-unit warning."""
     run = ledger_run(spark, source_dir)
     mixed = prof.quality_warnings(run.profile()).where(F.col("code") == "mixed_units").count() > 0
-    staged = run.staged().where(F.col("unit_of_measure").isNotNull() & F.col("region").isNotNull())
+    staged = run.typed().where(F.col("unit_of_measure").isNotNull() & F.col("region").isNotNull())
     out = staged.groupBy("unit_of_measure", "region").agg(
-        F.sum(num_value(F.col("quantity"))).alias("quantity_sum"), F.count(F.lit(1)).alias("rows"))
+        F.sum(number_of("quantity", run.typed_info())).alias("quantity_sum"), F.count(F.lit(1)).alias("rows"))
     return out.withColumn("mixed_units", F.lit(mixed)).orderBy(
         "unit_of_measure", F.col("quantity_sum").desc_nulls_last(), "region")
 
@@ -287,8 +287,8 @@ PRIOR_QUARTER = ("2024-12-31", "2025-03-31")
 def b2b_b2c_prior_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """B2B and B2C net sales in a quarter against the equally long period before it."""
     run = ledger_run(spark, source_dir)
-    info = run.info()
-    staged = run.staged()
+    info = run.typed_info()
+    staged = run.typed()
     current = all_conditions((), DateScope("sale_date", *CURRENT_QUARTER), info)
     prior = all_conditions((), DateScope("sale_date", *PRIOR_QUARTER), info)
     frame = staged.where(F.col("business_model").isNotNull() & all_conditions(B2B_B2C, None, info)
@@ -347,4 +347,4 @@ def chart_request_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     derive notes, facts and display text from it.
     """
     run = ledger_run(spark, source_dir)
-    return run.materialize("chart_batch", lambda: run_requests(run.staged(), run.info(), run.bounds(), _requests(spark, source_dir)))
+    return run.materialize("chart_batch", lambda: run_requests(run.typed(), run.typed_info(), run.bounds(), _requests(spark, source_dir)))

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.names import is_sensitive_name
-from ..functions.values import date_day, date_value, num_value
 from ..operators import explorer as ex
-from ..operators.filters import all_conditions
+from ..operators.filters import all_conditions, number_of, time_of
 from ..operators.ordinals import with_positions
 from ..session import new_work_dir
 from ..specs import ChartSpec, DataQuery, DateScope, FilterSpec
@@ -88,12 +87,12 @@ EXPLORER_QUERY = DataQuery(filters=(FilterSpec("channel", "equals", "Online"),),
 def explorer_page(spark: SparkSession, source_dir: str) -> DataFrame:
     """Page 3 of Online rows mentioning lotus, by net sales descending, with the match count."""
     run = ledger_run(spark, source_dir)
-    return ex.explore_page(run.staged(), run.info(), EXPLORER_QUERY)
+    return ex.explore_page(run.typed(), run.typed_info(), EXPLORER_QUERY)
 
 
 def _export_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     run = ledger_run(spark, source_dir)
-    return run.materialize("explorer_rows", lambda: ex.positioned_rows(run.staged(), run.info(), EXPLORER_QUERY))
+    return run.materialize("explorer_rows", lambda: ex.positioned_rows(run.typed(), run.typed_info(), EXPLORER_QUERY))
 
 
 def filtered_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,7 +116,7 @@ def drill_through_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows behind the top-5 Online stores chart: Online rows of the five displayed stores."""
     run = ledger_run(spark, source_dir)
     chart = run_spec(run, DRILL_CHART)
-    return ex.drill_rows(run.staged(), run.info(), chart, DRILL_CHART.dimension, DRILL_CHART.filters)
+    return ex.drill_rows(run.typed(), run.typed_info(), chart, DRILL_CHART.dimension, DRILL_CHART.filters)
 
 
 def chart_drill_export(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,7 +160,7 @@ def masked_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _filtered(spark: SparkSession, source_dir: str, filters=(), scope=None) -> DataFrame:
     run = ledger_run(spark, source_dir)
-    return run.staged().where(all_conditions(filters, scope, run.info()))
+    return run.typed().where(all_conditions(filters, scope, run.typed_info()))
 
 
 def text_equality_filter(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -174,7 +173,7 @@ def text_equality_filter(spark: SparkSession, source_dir: str) -> DataFrame:
 def numeric_comparison_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows whose net sales read as at least 1,000."""
     rows = _filtered(spark, source_dir, (FilterSpec("net_sales", "greater_or_equal", "1,000"),))
-    return rows.select("row_index", "net_sales", num_value(F.col("net_sales")).alias("amount"))
+    return rows.select("row_index", "net_sales", number_of("net_sales", ledger_run(spark, source_dir).typed_info()).alias("amount"))
 
 
 def in_list_filter(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,7 +185,7 @@ def in_list_filter(spark: SparkSession, source_dir: str) -> DataFrame:
 def date_range_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows dated from 2025-06-01 00:00 to 2025-06-30 00:00 inclusive."""
     rows = _filtered(spark, source_dir, (FilterSpec("sale_date", "date_range", values=("2025-06-01", "2025-06-30")),))
-    return rows.select("row_index", "sale_date", date_value(F.col("sale_date")).alias("ts"))
+    return rows.select("row_index", "sale_date", time_of("sale_date", ledger_run(spark, source_dir).typed_info()).alias("ts"))
 
 
 SCOPE_Q1 = DateScope("sale_date", "2025-01-01", "2025-03-31")
@@ -200,7 +199,7 @@ def date_scope_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = _filtered(spark, source_dir, (), SCOPE_Q1)
     if check is not None:
         rows = rows.limit(0)
-    return rows.select("row_index", "sale_date", date_day(F.col("sale_date")).alias("day"))
+    return rows.select("row_index", "sale_date", F.to_date(time_of("sale_date", run.typed_info())).alias("day"))
 
 
 def explorer_time_sort(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -211,7 +210,7 @@ def explorer_time_sort(spark: SparkSession, source_dir: str) -> DataFrame:
     run = ledger_run(spark, source_dir)
     visible = ex.visible_columns(run.info(), run.data_columns)
     others = [c for c in visible if c != "sale_date"]
-    rows = (run.staged().select(date_value("sale_date").alias("ts"), *visible)
+    rows = (run.typed().select(time_of("sale_date", run.typed_info()).alias("ts"), *visible)
             .withColumn("direction", F.explode(F.array(F.lit("asc"), F.lit("desc")))))
     at = F.unix_micros(F.col("ts").cast("timestamp"))
     order = [F.when(F.col("direction") == "desc", -at).otherwise(at).asc_nulls_last(),

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.names import canonical_name, display_label, is_sensitive_name
+from ..functions.names import display_label, is_sensitive_name
 from ..operators import headers as hd
 from ..operators.filters import all_conditions, number_of, time_of
 from ..operators.charts import run_charts
@@ -22,10 +22,7 @@ from .ledger import ledger_run
 from .runs import TextRun
 
 SCORECARD_LIMIT = 4
-SCORECARD_ROLES = ("sales", "quantity", "cost", "profit")
-EXCLUDED_METRIC_WORDS = ("id", "code", "key")
 SELECTED_RANGE = ("2025-04-01", "2025-06-30")
-MOSTLY_EMPTY = 0.95
 
 # Equivalent DuckDB SQL (over the source tables, used by the tests) for the role catalog.
 _ROLE_ROWS = ", ".join(f"('{role}', '{alias}', {rank}, '{kind}')" for role, (kind, aliases) in hd.ROLE_ALIASES.items()
@@ -43,31 +40,6 @@ def role_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return hd.role_catalog(ledger_run(spark, source_dir).profile()).select("role", "column", "rank")
 
 
-def _profile_rows(run: TextRun) -> list:
-    return run.profile().orderBy("position").collect()
-
-
-def _roles(run: TextRun) -> dict[str, list[str]]:
-    rows = hd.role_catalog(run.profile()).orderBy("role", "rank", "position").collect()
-    out: dict[str, list[str]] = {}
-    for r in rows:
-        out.setdefault(r["role"], []).append(r["column"])
-    return out
-
-
-def _plain_metric(name: str) -> bool:
-    canonical = canonical_name(name)
-    return not any(word in canonical for word in EXCLUDED_METRIC_WORDS)
-
-
-def scorecard_candidates(run: TextRun) -> list[str]:
-    """Metric columns in scorecard order: role matches first, then other plain num columns."""
-    roles = _roles(run)
-    ordered = [c for role in SCORECARD_ROLES for c in roles.get(role, [])]
-    ordered += [r["column"] for r in _profile_rows(run) if r["kind"] == "num" and _plain_metric(r["column"])]
-    return list(dict.fromkeys(ordered))
-
-
 def _scope_label(scope: tuple[str, str] | None) -> str:
     return "all" if scope is None else f"{scope[0]} to {scope[1]}"
 
@@ -78,13 +50,13 @@ def _daily(run: TextRun, metrics: list[str]) -> DataFrame:
     One row per day, so every scoped total, prior window and sparkline is an
     aggregation over a table of a few thousand rows instead of another scan.
     """
-    info = run.info()
+    info = run.typed_info()
     time_cols = [c for c, k in info.kinds.items() if k == "time"]
     time_col = "sale_date" if "sale_date" in time_cols else (time_cols[0] if time_cols else "sale_date")
     day = F.to_date(time_of(time_col, info))
 
     def build() -> DataFrame:
-        return run.staged().where(day.isNotNull()).groupBy(day.alias("day")).agg(
+        return run.typed().where(day.isNotNull()).groupBy(day.alias("day")).agg(
             *[F.sum(number_of(m, info)).alias(f"m{i}") for i, m in enumerate(metrics)])
 
     return run.materialize("daily_sums", build)
@@ -93,15 +65,15 @@ def _daily(run: TextRun, metrics: list[str]) -> DataFrame:
 def _sums(run: TextRun, metrics: list[str], scope: tuple[str, str] | None) -> DataFrame:
     """One row: the sum of every metric over all rows (no scope) or over the days of a scope."""
     if scope is None:
-        info = run.info()
-        return run.staged().agg(*[F.sum(number_of(m, info)).alias(f"m{i}") for i, m in enumerate(metrics)])
+        info = run.typed_info()
+        return run.typed().agg(*[F.sum(number_of(m, info)).alias(f"m{i}") for i, m in enumerate(metrics)])
     start, end = dt.date.fromisoformat(scope[0]), dt.date.fromisoformat(scope[1])
     days = _daily(run, metrics).where(F.col("day").between(F.lit(start), F.lit(end)))
     return days.agg(*[F.sum(f"m{i}").alias(f"m{i}") for i in range(len(metrics))])
 
 
 def scorecards_frame(run: TextRun, scopes: list[tuple[str, str] | None]) -> DataFrame:
-    metrics = scorecard_candidates(run)
+    metrics = run.fields().scorecard_candidates()
     spark = run.spark
     if not metrics:
         return spark.createDataFrame([], "scope string, ordinal int, metric string, label string, value double")
@@ -145,7 +117,7 @@ def prior_frame(run: TextRun, scope: tuple[str, str]) -> DataFrame:
     if not metrics:
         return empty
     prior = (p_start.isoformat(), p_end.isoformat())
-    candidates = scorecard_candidates(run)
+    candidates = run.fields().scorecard_candidates()
     index = {m: i for i, m in enumerate(candidates)}
     start, end = dt.date.fromisoformat(scope[0]), dt.date.fromisoformat(scope[1])
     daily = _daily(run, candidates)
@@ -175,7 +147,7 @@ def _field(name: str):
 
 def sparkline_frame(run: TextRun, scope: tuple[str, str] | None) -> DataFrame:
     """Per-day totals of each scorecard metric (days in order) for one scope."""
-    info = run.info()
+    info = run.typed_info()
     time_cols = [c for c, k in info.kinds.items() if k == "time"]
     spark = run.spark
     empty = spark.createDataFrame([], "scope string, metric string, days array<date>, points array<double>")
@@ -187,7 +159,7 @@ def sparkline_frame(run: TextRun, scope: tuple[str, str] | None) -> DataFrame:
     metrics = [r["metric"] for r in sorted(cards, key=lambda r: r["ordinal"])]
     if not metrics:
         return empty
-    candidates = scorecard_candidates(run)
+    candidates = run.fields().scorecard_candidates()
     index = {m: i for i, m in enumerate(candidates)}
     per_day = _daily(run, candidates)
     if scope is not None:
@@ -212,24 +184,12 @@ def sparkline(spark: SparkSession, source_dir: str) -> DataFrame:
     return sparkline_frame(run, None).unionByName(sparkline_frame(run, SELECTED_RANGE))
 
 
-def _proposal_fields(run: TextRun) -> tuple[list[str], list[str], list[str]]:
-    rows = _profile_rows(run)
-    safe = {r["column"]: r for r in rows if not r["sensitive"] and r["kind"] != "id"}
-    roles = _roles(run)
-    metrics = [c for c in roles.get("sales", []) if c in safe]
-    metrics += [c for c, r in safe.items() if r["kind"] == "num" and r["null_ratio"] < MOSTLY_EMPTY and _plain_metric(c)]
-    times = [c for c in roles.get("time", []) if c in safe] + [c for c, r in safe.items() if r["kind"] == "time"]
-    dims = [c for c in roles.get("location", []) if c in safe]
-    dims += [c for c, r in safe.items() if r["kind"] == "cat" and r["null_ratio"] < MOSTLY_EMPTY]
-    return list(dict.fromkeys(metrics)), list(dict.fromkeys(times)), list(dict.fromkeys(dims))
-
-
 PROPOSAL_LIMIT = 5
 
 
 def starter_proposals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to five starter charts from the profile: time by metric first, then category by metric."""
-    metrics, times, dims = _proposal_fields(ledger_run(spark, source_dir))
+    metrics, times, dims = ledger_run(spark, source_dir).fields().proposals()
     pairs = [(t, m, "line") for t in times for m in metrics] + [(d, m, "bar") for d in dims for m in metrics]
     seen, out = set(), []
     for dim, metric, chart in pairs:
@@ -275,24 +235,7 @@ def field_glossary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 OVERVIEW_CHART_LIMIT = 12
-
-
-def _overview_charts(run: TextRun) -> list[tuple]:
-    """(chart type, dimension, metric, reason when it cannot be drawn); no pairing of fields comes twice if others are left."""
-    rows = {r["column"]: r for r in _profile_rows(run)}
-    metrics, times, dims = _proposal_fields(run)
-    main = metrics[0] if metrics else None
-    second = metrics[1] if len(metrics) > 1 else None
-    time_col = times[0] if times else None
-    bars = (dims + [None, None])[:2]
-    small = [d for d in dims if 2 <= rows[d]["distinct_count"] <= 12]
-    donut = next((d for d in small if d not in bars), small[0] if small else None)
-    donut_metric = second if donut in bars and second else main
-    return [("line", time_col, main, "needs a time field and a metric"),
-            ("bar", bars[0], main, "needs a category and a metric"),
-            ("bar", bars[1], main, "needs a second category and a metric"),
-            ("donut", donut, donut_metric, "needs a category with 2 to 12 values and a metric"),
-            ("area", time_col, second, "needs a time field and a second metric")]
+NO_ROWS = "no rows in the selected dates"
 
 
 def overview_frame(run: TextRun, scope: tuple[str, str] | None = None) -> DataFrame:
@@ -306,15 +249,15 @@ def overview_frame(run: TextRun, scope: tuple[str, str] | None = None) -> DataFr
     cards = scorecards_frame(run, [scope]).select(
         F.lit("scorecard").alias("section"), "ordinal", none_text.alias("chart_type"), none_text.alias("dimension"),
         "metric", none_int.alias("rank"), "label", "value", none_text.alias("note"))
-    wanted = dict(enumerate(_overview_charts(run), start=1))
+    wanted = dict(enumerate(run.fields().overview_charts(), start=1))
     dates = DateScope("sale_date", *scope) if scope else None
     specs = [ChartSpec(dim, metric, "sum", chart, limit=OVERVIEW_CHART_LIMIT, request_id=i, scope=dates)
              for i, (chart, dim, metric, _) in wanted.items() if dim and metric]
-    results = run_charts(run.staged(), specs, run.info()).select("request_id", "rank", "label", "value")
+    results = run_charts(run.typed(), specs, run.typed_info()).select("request_id", "rank", "label", "value")
     filled = {r["request_id"] for r in results.select("request_id").distinct().collect()}
     drawn = {s.request_id for s in specs}
     chosen = spark.createDataFrame(
-        [(i, chart, dim, metric, i in filled, "no rows in the selected dates" if i in drawn else reason)
+        [(i, chart, dim, metric, i in filled, NO_ROWS if i in drawn else reason)
          for i, (chart, dim, metric, reason) in wanted.items()],
         "ordinal int, chart_type string, dimension string, metric string, filled boolean, reason string")
     shown = F.when(F.col("filled"), "chart").otherwise("omitted")

@@ -10,15 +10,20 @@ from __future__ import annotations
 
 import hashlib
 import threading
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
+from dataclasses import field as attribute
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.names import field
+from ..functions.values import date_value, num_value
 from ..operators import profile as prof
+from ..operators.headers import role_catalog
 from ..session import configure, new_work_dir
 from ..sources.staging import read_staged, stage_with_row_index, write_staged
 from ..specs import TableInfo
+from .choices import Fields
 
 _RUNS: dict[tuple[str, str, str], "TextRun"] = {}
 _LOCK = threading.Lock()
@@ -39,8 +44,9 @@ class TextRun:
     _kinds: DataFrame | None = None
     _info: TableInfo | None = None
     _bounds: dict | None = None
-    _tables: dict = field(default_factory=dict)
-    _lock: threading.RLock = field(default_factory=threading.RLock)
+    _fields: Fields | None = None
+    _tables: dict = attribute(default_factory=dict)
+    _lock: threading.RLock = attribute(default_factory=threading.RLock)
 
     def raw(self) -> DataFrame:
         return self.spark.read.parquet(self.source)
@@ -86,6 +92,32 @@ class TextRun:
                 self._info = TableInfo(kinds={r["column"]: r["kind"] for r in rows})
             return self._info
 
+    def typed_info(self) -> TableInfo:
+        """:meth:`info` that also names the columns of :meth:`typed` that hold cells as read."""
+        info = self.info()
+        place = {c: i for i, c in enumerate(info.columns)}
+        return replace(info, numbers={c: f"__number_{place[c]}" for c, k in info.kinds.items() if k == "num"},
+                       times={c: f"__time_{place[c]}" for c, k in info.kinds.items() if k == "time"})
+
+    def typed(self) -> DataFrame:
+        """The staged table with every number and date also stored as read, written on first use.
+
+        Filters on them use the statistics of the files, and no later job parses these cells.
+        """
+        info = self.typed_info()
+        return self.materialize("typed", lambda: self.staged().select(
+            "*", *[num_value(field(c)).alias(name) for c, name in info.numbers.items()],
+            *[date_value(field(c)).alias(name) for c, name in info.times.items()]))
+
+    def fields(self) -> Fields:
+        """Profiled columns with the business roles they play (driver metadata)."""
+        profile = self.profile()
+        with self._lock:
+            if self._fields is None:
+                roles = role_catalog(profile).select("role", "column", "rank", "position").collect()
+                self._fields = Fields.of(profile.orderBy("position").collect(), roles)
+            return self._fields
+
     def bounds(self) -> dict:
         """First and last calendar day of each time column (driver metadata)."""
         kinds = self.kinds()

@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.names import field
 from ..functions.values import strip_cell
-from ..operators.ordinals import with_line_ordinals, with_positions
+from ..operators.ordinals import ordinal_name, with_line_ordinals, with_positions
 
-ROW_INDEX = "row_index"
+ROW_INDEX = ordinal_name(())
 
 
 def stage_cells(raw: DataFrame, data_columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Strip every data cell and turn blank cells into null; ``keep`` columns pass unchanged."""
-    return raw.select(*[F.col(k) for k in keep], *[strip_cell(F.col(c)).alias(c) for c in data_columns])
+    return raw.select(*[F.col(k) for k in keep], *[strip_cell(field(c)).alias(c) for c in data_columns])
 
 
 def stage_with_row_index(raw: DataFrame, order: Sequence[str], data_columns: Sequence[str]) -> DataFrame:
@@ -35,20 +36,21 @@ def stage_with_row_index(raw: DataFrame, order: Sequence[str], data_columns: Seq
     uses distributed positions. Either way a source file holding a large share
     of all lines is numbered by many tasks.
     """
+    ordinal = ordinal_name(data_columns)
     integral = all(isinstance(raw.schema[c].dataType, (T.IntegerType, T.LongType)) for c in order[1:2])
     if len(order) == 2 and integral:
-        numbered = with_line_ordinals(raw, order[0], order[1], name=ROW_INDEX)
+        numbered = with_line_ordinals(raw, order[0], order[1], name=ordinal)
     else:
         numbered = with_positions(raw, [F.col(c).asc() for c in order], name="__pos").withColumn(
-            ROW_INDEX, F.col("__pos") - 1)
-    return numbered.select(F.col(ROW_INDEX), *order, *[strip_cell(F.col(c)).alias(c) for c in data_columns])
+            ordinal, F.col("__pos") - 1)
+    return numbered.select(ordinal, *order, *[strip_cell(field(c)).alias(c) for c in data_columns])
 
 
 def write_staged(staged: DataFrame, path: str, source_name: str, source_type: str,
                  data_columns: Sequence[str]) -> DataFrame:
     """Write the staged table and its metadata row; return the metadata."""
     spark = staged.sparkSession
-    order = [ROW_INDEX] if ROW_INDEX in staged.columns else []
+    order = [c for c in (ordinal_name(data_columns),) if c in staged.columns]
     out = staged.sortWithinPartitions(*order) if order else staged
     out.write.mode("errorifexists").parquet(f"{path}/table")
     rows = spark.read.parquet(f"{path}/table").count()
