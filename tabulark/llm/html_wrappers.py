@@ -33,11 +33,17 @@ ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe xmp".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that end a block of text. Others don't, unless they hold one of these and are not INLINE.
+BLOCK = frozenset(
+    "address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset figcaption figure footer form frameset h1 h2 h3 h4 h5 h6 head header "
+    "hgroup hr html legend li main menu nav ol optgroup option p pre search section select summary table tbody td tfoot th thead tr ul".split())
+#: Elements nested deeper count as parts of the one at this depth.
+DEEPEST = 200
 #: Blocks of running text: never a container of the article, nor dropped for being the same on all pages.
 TEXTUAL = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr blockquote pre figcaption caption #run".split())
 #: An element that starts closes these open ones.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-ASIDE_TAGS = frozenset("head nav footer aside form button select dialog menu svg object".split()) | RAW
+ASIDE_TAGS = frozenset("head nav footer aside button select dialog menu svg object".split()) | RAW
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright discussion disqus footer gdpr "
     "legal login masthead menu modal nav navbar navigation newsletter notice notices notification overlay pager pagination popup promo promotion recommended related "
@@ -66,6 +72,7 @@ class Element:
     children: list = field(default_factory=list)
     named: int = 0
     remark: bool = False
+    inline: bool = False
     path: int = 0
     mark: int | None = None
     own: int = 0
@@ -77,7 +84,12 @@ class Element:
 
 
 def _hint(tag: str, names: set[str], anchor: set[str]) -> int:
-    """How clearly class and role (``names``) and id (``anchor``) hint at a part beside the article."""
+    """How clearly class and role (``names``) and id (``anchor``) hint at a part beside the article.
+
+    Some sites wrap whole pages in a form, so a form is a hint too.
+    """
+    if tag == "form":
+        return 2
     if tag in INLINE or tag in HEADINGS or tag in ("html", "body", "article", "main"):
         return 0
     if tag in TEXTUAL:
@@ -99,7 +111,7 @@ def _element(tag: str, attributes: str, in_article: bool) -> Element:
             (anchor if name.lower() == "id" else names).update(re.findall(r"[a-z]+", value))
     aside = hidden or tag in ASIDE_TAGS or (tag == "header" and not in_article)
     remark = bool((names | anchor) & {"comment", "comments", "reply"})
-    return Element(".".join([tag, *sorted(names)]), aside, named=_hint(tag, names, anchor), remark=remark)  # ids differ from page to page
+    return Element(".".join([tag, *sorted(names)]), aside, named=_hint(tag, names, anchor), remark=remark, inline=tag not in BLOCK)  # ids differ from page to page
 
 
 def settle(page: Element) -> Element:
@@ -157,7 +169,7 @@ def settle(page: Element) -> Element:
 def parse(html: str) -> Element:
     """The elements of a page; end tags that are missing or too many do no harm."""
     root = Element("html")
-    stack, at = [root], 0
+    stack, beyond, at = [root], [], 0  # beyond: open tags deeper than DEEPEST
     while at < len(html):
         found = TAG.search(html, at)
         text = html[at : found.start() if found else len(html)]
@@ -169,24 +181,34 @@ def parse(html: str) -> Element:
         end, tag = found[1], (found[2] or "").lower()
         if not tag or tag == "html":
             continue
+        if end and tag in beyond:
+            del beyond[len(beyond) - 1 - beyond[::-1].index(tag) :]
+            continue
         if end:
             place = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
             if place:
                 del stack[place:]
             continue
-        if tag not in INLINE and tag not in EMPTY:
-            place = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag not in INLINE), 0)
+        if tag in BLOCK and tag not in EMPTY:
+            place = next((k for k in range(len(stack) - 1, 0, -1) if not stack[k].inline), 0)
             if stack[place].tag == "p" or stack[place].tag in CLOSES.get(tag, ()):
                 del stack[place:]
                 if tag == "tr" and stack[-1].tag == "tr":
                     stack.pop()
         element = _element(tag, found[3], any(e.tag in ("article", "main") for e in stack))
         stack[-1].children.append(element)
+        if tag in BLOCK and tag not in EMPTY:
+            for holder in reversed(stack):
+                if not holder.inline:
+                    break
+                holder.inline = holder.tag in INLINE
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = close.end() if close else len(html)
-        elif tag not in EMPTY:
+        elif tag not in EMPTY and len(stack) < DEEPEST:
             stack.append(element)
+        elif tag not in EMPTY:
+            beyond.append(tag)
     return root
 
 
@@ -199,7 +221,7 @@ def blocks(element: Element) -> list[str]:
             if isinstance(child, str):
                 out[-1] += child
             elif not child.aside:
-                if child.tag in INLINE:
+                if child.inline:
                     walk(child)
                 else:
                     out.append("")
@@ -215,7 +237,7 @@ def joined(texts: list[str]) -> str:
 
 
 def _parts(element: Element) -> list[Element]:
-    return [c for c in element.children if isinstance(c, Element) and c.tag not in INLINE and c.tag not in EMPTY]
+    return [c for c in element.children if isinstance(c, Element) and not c.inline and c.tag not in EMPTY]
 
 
 def measure(element: Element, path: int = 0) -> Element:
@@ -224,7 +246,7 @@ def measure(element: Element, path: int = 0) -> Element:
     for child in element.children:
         if isinstance(child, str):
             text.append(child)
-        elif child.tag in INLINE:
+        elif child.inline:
             if not child.aside:
                 text.append(joined(blocks(child)))
         elif child.tag not in EMPTY and not child.aside:

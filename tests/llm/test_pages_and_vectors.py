@@ -45,6 +45,28 @@ def test_names_of_side_parts_do_not_hide_the_article():
     assert text(f"<div class='banner-top'><article><h1>Title</h1>{body}</article></div><div class='comments'><p>{'long ' * 99}</p></div>") == "Title first words of the text and some more of them"
 
 
+def test_only_block_elements_end_a_block():
+    text = lambda html: html_wrappers.main_text(html, None)
+    assert text("<article><p>un<img src=x>broken <my-word>to</my-word>gether<br>next</p><app-box><p>one</p><p>two</p></app-box></article>") == "unbroken together next one two"
+
+
+def test_a_form_around_the_whole_page_is_no_form(spark):
+    page = "<form id='aspnetForm'><div class='menu'>Home</div><div><h1>Title {0}</h1><p>words of page {0} and more</p></div><form><input name=q>Find</form></form>"
+    assert html_wrappers.main_text(page.format(7), None) == "Title 7 words of page 7 and more"
+    rows = [(k, f"https://forms.example.org/{k}", page.format(k)) for k in range(5)]
+    got = html_wrappers.extract(text_session(spark).createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got} == {f"Title {k} words of page {k} and more" for k in range(5)}
+
+
+def test_very_deep_and_very_long_pages(spark):
+    deep = "<div>" * 5_000 + "<p>inside</p>" + "</div>" * 5_000 + "<p>after</p>"
+    open_tags = "<b><section>word " * 3_000
+    long = "<article>" + "<p>some words</p>" * 50_000 + "</article>"
+    rows = [(k, "https://deep.example.org/", html) for k, html in enumerate((deep, open_tags, long))]
+    got = {r.page_id: r.text for r in html_wrappers.extract(text_session(spark).createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {0: "inside after", 1: " ".join(["word"] * 3_000), 2: " ".join(["some words"] * 50_000)}
+
+
 def test_template_blocks_are_told_from_articles_on_the_same_path(spark):
     page = "<article><h1>Title {0}</h1><div>By the news desk</div><p>intro {0}</p><div>body of {0}</div></article>"
     rows = [(k, f"https://news.example.org/{k}", page.format(k)) for k in range(6)]
