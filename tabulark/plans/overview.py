@@ -212,16 +212,20 @@ FIELD_HINTS = {
 SENSITIVE_NOTE = "Sensitive field; values are masked and cannot be used in analysis."
 
 
+def request_fields(spark: SparkSession, source_dir: str) -> list[str]:
+    """Names of all columns that valid saved chart requests use, sorted."""
+    valid = _requests(spark, source_dir).join(request_guard(spark, source_dir).where("valid"), "request_id")
+    fields = valid.select(F.explode(F.array("dimension", "metric", "x_metric", "secondary_metric",
+                                            "secondary_dimension")).alias("name")).where(F.col("name").isNotNull())
+    return sorted(r["name"] for r in fields.distinct().collect())
+
+
 def field_glossary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Name, label, kind and description of every field used by a valid saved chart request."""
     run = ledger_run(spark, source_dir)
     info = run.info()
-    valid = _requests(spark, source_dir).join(request_guard(spark, source_dir).where("valid"), "request_id")
-    fields = valid.select(F.explode(F.array("dimension", "metric", "x_metric", "secondary_metric",
-                                            "secondary_dimension")).alias("name")).where(F.col("name").isNotNull())
-    names = [r["name"] for r in fields.distinct().collect()]
     rows = []
-    for n in sorted(names):
+    for n in request_fields(spark, source_dir):
         kind = info.kind(n)
         hint = FIELD_HINTS.get(n.lower().replace("_", " "))
         if is_sensitive_name(n):
