@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.llm.common import hash_share, in_pieces, plain_words, word_hashes
+from tabulark.llm.common import hash_share, in_pieces, plain_words, word_hashes, written
 
-#: Most toxic and unlabelled texts that a model is fitted on.
-TOXIC_TEXTS, UNLABELLED_TEXTS = 2_000, 5_000
+#: About so many toxic and unlabelled texts are taken to fit a model.
+TOXIC_TEXTS, UNLABELLED_TEXTS = 2_000, 20_000
 #: A word counts if it is in so many toxic texts, and commoner in them with this log-likelihood ratio (chi-square with one degree).
 LEAST_TEXTS, LEAST_EVIDENCE = 4, 14.0
 
@@ -50,20 +50,21 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
+def telling(in_toxic: np.ndarray, in_rest: np.ndarray, toxic: int, rest: int) -> np.ndarray:
+    """Which words are clearly commoner in toxic texts, from the numbers of texts of both kinds with each word."""
+    part = toxic / max(toxic + rest, 1)
+    expected = [np.maximum((in_toxic + in_rest) * p, 1e-9) for p in (part, 1 - part)]
+    evidence = 2 * sum(t * np.log(np.maximum(t, 1e-9) / e) for t, e in zip((in_toxic, in_rest), expected, strict=True))
+    return (in_toxic > expected[0]) & (in_toxic >= LEAST_TEXTS) & (evidence >= LEAST_EVIDENCE)
+
+
 def fit(texts: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int = 400, sparsity: float = 1e-5) -> ToxicityModel:
-    """Fit on distinct word hashes of each text; ``toxic`` marks the confirmed ones, the rest is unlabelled."""
+    """Fit on the telling words of each text, as distinct hashes; ``toxic`` marks the confirmed ones, the rest is unlabelled."""
     row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    words, column = np.unique(np.concatenate([*texts, np.zeros(0, np.uint64)]), return_inverse=True)
-    there = [np.bincount(column[toxic[row] == side], minlength=len(words)) for side in (True, False)]
-    part = toxic.mean() if len(toxic) else 0.0
-    expected = [np.maximum((there[0] + there[1]) * p, 1e-9) for p in (part, 1 - part)]
-    evidence = 2 * sum(t * np.log(np.maximum(t, 1e-9) / e) for t, e in zip(there, expected, strict=True))
-    kept = np.flatnonzero((there[0] > expected[0]) & (there[0] >= LEAST_TEXTS) & (evidence >= LEAST_EVIDENCE))
-    seen = np.isin(column, kept)
-    row, column = row[seen], np.searchsorted(kept, column[seen])
+    kept, column = np.unique(np.concatenate([*texts, np.zeros(0, np.uint64)]), return_inverse=True)
     if not toxic.any() or toxic.all() or not len(kept):
         odds = np.clip(prior, 1e-4, 1 - 1e-4)
-        return ToxicityModel(words[:0], np.zeros(0), float(np.log(odds / (1 - odds))))
+        return ToxicityModel(kept[:0], np.zeros(0), float(np.log(odds / (1 - odds))))
     w, bias = np.zeros(len(kept)), float(np.log(prior / (1 - prior)))
     first, second = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
     of_toxic, of_rest = np.where(toxic, prior / toxic.sum(), 0.0), np.where(toxic, 0.0, 1 / (~toxic).sum())
@@ -82,14 +83,14 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int = 4
         w, bias = w - step[:-1], bias - step[-1]
         w = np.sign(w) * np.maximum(np.abs(w) - rate[:-1] * sparsity, 0)
     used = np.flatnonzero(w)
-    return ToxicityModel(words[kept[used]], w[used], float(bias))
+    return ToxicityModel(kept[used], w[used], float(bias))
 
 
 def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_pieces(batches, "text"):
         hashes, bounds = word_hashes(batch.column("text"))
-        sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(sets, pa.binary())], ["toxic", "words"])
+        sets = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(sets, pa.list_(pa.int64()))], ["toxic", "words"])
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -97,18 +98,28 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     ``labels`` (doc_id, toxic) confirms toxic texts and gives the class prior;
     its clean marks are not learned from. Null ids, labels and texts are left
-    out; exact copies count once; an id labelled both ways counts as toxic.
+    out; texts with the same words count once; an id labelled both ways counts as toxic.
     Without confirmed texts every text gets the prior's score.
     """
     labels = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     seen = labels.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     prior = float(np.clip((seen.toxic or 0) / max(seen.n, 1), 0.001, 0.9))
-    confirmed = labels.where("toxic = 1").where(hash_share(min(1.0, TOXIC_TEXTS / max(seen.toxic or 0, 1)), "doc_id")).select("doc_id").limit(2 * TOXIC_TEXTS)
+    confirmed = labels.where("toxic = 1").where(hash_share(min(1.0, TOXIC_TEXTS / max(seen.toxic or 0, 1)), "doc_id")).select("doc_id")
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
     toxic = texts.join(F.broadcast(confirmed), "doc_id", "left_semi").select(F.lit(True).alias("toxic"), plain_words(F.col("text")).alias("text"))
     rest = texts.where(hash_share(min(1.0, UNLABELLED_TEXTS / max(docs.count(), 1)), "doc_id", "text")).select(F.lit(False).alias("toxic"), plain_words(F.col("text")).alias("text"))
-    sample = toxic.distinct().limit(2 * TOXIC_TEXTS).union(rest.distinct().limit(2 * UNLABELLED_TEXTS))
-    found = sample.mapInArrow(_word_sets, "toxic boolean, words binary").toPandas()
+    sample = written(toxic.union(rest).mapInArrow(_word_sets, "toxic boolean, words array<long>").distinct(), "toxicity-sample")
+    sizes = sample.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("rest")).first()
+    # Only words of several toxic texts reach the driver, and of each text only the telling ones.
+    counts = sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("rest")).where(F.col("toxic") >= LEAST_TEXTS).toPandas()
+    chosen = np.sort(counts.word.to_numpy(np.int64)[telling(counts.toxic.to_numpy(float), counts.rest.to_numpy(float), sizes.toxic, sizes.rest)])
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [words[np.isin(words, chosen)].tobytes() for words in batch.column("words").to_numpy(zero_copy_only=False)]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(sets, pa.binary())], ["toxic", "words"])
+
+    found = sample.mapInArrow(kept, "toxic boolean, words binary").toPandas()
     return fit([np.frombuffer(bytes(b), np.uint64) for b in found.words], found.toxic.to_numpy(bool), prior)
 
 
