@@ -3,6 +3,10 @@
 Every stage reads what its predecessor kept and hands on the columns of
 ``documents``; the last one adds the shard. Each result is written before the next
 stage begins, so a lost executor costs one stage at most.
+
+Documents without text or without a word pass the first three stages, each row for
+itself; so do rows without id or source. Of repeated rows the near-duplicate stage keeps
+one. An empty table gives an empty result.
 """
 
 from __future__ import annotations
