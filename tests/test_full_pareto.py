@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from tabulark.plans import charts
+from tabulark.plans import charts, facts
 
 SALES = [("2025-01-01", "Bakery", "60"), ("2025-01-01", "Drinks", "10"), ("2025-01-02", "Produce", "30")]
 NOW = dt.datetime(2025, 1, 3)
@@ -38,3 +38,8 @@ def test_batch_runs_a_pareto_chart_without_a_limit(spark, source):
     rows = charts.chart_request_batch(spark, source).where("request_id = 1").orderBy("rank")
     assert [tuple(r) for r in rows.select("rank", "label", "value", "cumulative_pct").collect()] == [
         (1, "Bakery", 60.0, 60.0), (2, "Produce", 30.0, 90.0), (3, "Drinks", 10.0, 100.0)]
+
+
+def test_display_texts_of_every_category(spark, source):
+    rows = facts.chart_result_display(spark, source).where("request_id = 1").orderBy("rank").collect()
+    assert [(r["display_label"], r["formatted_value"]) for r in rows] == [("Bakery", "60"), ("Produce", "30"), ("Drinks", "10")]
