@@ -43,3 +43,7 @@ def test_batch_runs_a_pareto_chart_without_a_limit(spark, source):
 def test_display_texts_of_every_category(spark, source):
     rows = facts.chart_result_display(spark, source).where("request_id = 1").orderBy("rank").collect()
     assert [(r["display_label"], r["formatted_value"]) for r in rows] == [("Bakery", "60"), ("Produce", "30"), ("Drinks", "10")]
+
+
+def test_leader_of_every_category(spark, source):
+    assert [tuple(r) for r in facts.ranking_facts(spark, source).collect()] == [(1, "Bakery", 60.0, 60.0, 30.0)]
