@@ -47,3 +47,9 @@ def test_display_texts_of_every_category(spark, source):
 
 def test_leader_of_every_category(spark, source):
     assert [tuple(r) for r in facts.ranking_facts(spark, source).collect()] == [(1, "Bakery", 60.0, 60.0, 30.0)]
+
+
+def test_notes_count_every_category(spark, source):
+    notes = facts.result_notes(spark, source).orderBy("request_id").collect()
+    assert [(r["request_id"], r["result_count"], r["sort_mode"], r["fewer_categories"]) for r in notes] == [
+        (1, 3, "ranking", False), (2, 2, "chronological", True)]
