@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from tabulark.plans import charts, facts
+from tabulark.plans import charts, facts, saves
 
 SALES = [("2025-01-01", "Bakery", "60"), ("2025-01-01", "Drinks", "10"), ("2025-01-02", "Produce", "30")]
 NOW = dt.datetime(2025, 1, 3)
@@ -53,3 +53,8 @@ def test_notes_count_every_category(spark, source):
     notes = facts.result_notes(spark, source).orderBy("request_id").collect()
     assert [(r["request_id"], r["result_count"], r["sort_mode"], r["fewer_categories"]) for r in notes] == [
         (1, 3, "ranking", False), (2, 2, "chronological", True)]
+
+
+def test_saved_chart_of_every_category_is_rebuilt(spark, source):
+    row = saves.report_refresh(spark, source).first()
+    assert (row["artifact_id"], row["status"], row["new_labels"], row["fresh_total"]) == (7, "rebuilt", 3, 100.0)
