@@ -58,3 +58,8 @@ def test_notes_count_every_category(spark, source):
 def test_saved_chart_of_every_category_is_rebuilt(spark, source):
     row = saves.report_refresh(spark, source).first()
     assert (row["artifact_id"], row["status"], row["new_labels"], row["fresh_total"]) == (7, "rebuilt", 3, 100.0)
+
+
+def test_top_segment_beside_every_category(spark, source):
+    rows = facts.top_segment_evidence(spark, source).orderBy("request_id").collect()
+    assert [tuple(r) for r in rows] == [(1, "top_segment", "Bakery", 60.0, 60.0), (2, "top_segment", "2025-01-01", 70.0, 70.0)]
