@@ -63,3 +63,9 @@ def test_saved_chart_of_every_category_is_rebuilt(spark, source):
 def test_top_segment_beside_every_category(spark, source):
     rows = facts.top_segment_evidence(spark, source).orderBy("request_id").collect()
     assert [tuple(r) for r in rows] == [(1, "top_segment", "Bakery", 60.0, 60.0), (2, "top_segment", "2025-01-01", 70.0, 70.0)]
+
+
+def test_trend_beside_a_chart_of_every_category(spark, source):
+    row = facts.trend_facts(spark, source).first()
+    assert (row["request_id"], row["first_value"], row["last_value"], row["delta"], row["peak_label"]) == (
+        2, 70.0, 30.0, -40.0, "2025-01-01")
