@@ -45,6 +45,12 @@ def test_day_first_before_month_first(spark):
     assert [r["ts"] for r in rows] == [dt.datetime(2025, 4, 3), dt.datetime(2025, 12, 31)]
 
 
+def test_every_slashed_day_and_month(spark):
+    texts = [f"{a}/{b}/{year}" for a in range(33) for b in range(33) for year in (2023, 2024)]
+    rows = _column(spark, texts + [f"0{t}" for t in texts]).select("x", date_value(F.col("x")).alias("ts")).collect()
+    assert [r["x"] for r in rows if r["ts"] != expected_date(r["x"])] == []
+
+
 def test_strip_removes_unicode_white_space_and_blank_is_null(spark):
     cases = ["  a b  ", " x　", "\t\n", "", None, " Retail", "B2B "]
     rows = _column(spark, cases).select(strip_cell(F.col("x")).alias("s")).collect()
