@@ -47,16 +47,16 @@ def _scope_label(scope: tuple[str, str] | None) -> str:
 def _daily(run: TextRun, metrics: list[str]) -> DataFrame:
     """Per calendar day of the time field: the sum of every candidate metric (written once per run).
 
-    One row per day, so every scoped total, prior window and sparkline is an
-    aggregation over a table of a few thousand rows instead of another scan.
+    One row per day and one for rows without a day, so every total, prior window and sparkline
+    is an aggregation over a table of a few thousand rows instead of another scan.
     """
-    info = run.typed_info()
+    table, info = run.cells()
     time_cols = [c for c, k in info.kinds.items() if k == "time"]
     time_col = "sale_date" if "sale_date" in time_cols else (time_cols[0] if time_cols else "sale_date")
-    day = F.to_date(time_of(time_col, info))
+    day = F.to_date(time_of(time_col, info)) if time_col in run.data_columns else F.lit(None).cast("date")
 
     def build() -> DataFrame:
-        return run.typed().where(day.isNotNull()).groupBy(day.alias("day")).agg(
+        return table.groupBy(day.alias("day")).agg(
             *[F.sum(number_of(m, info)).alias(f"m{i}") for i, m in enumerate(metrics)])
 
     return run.materialize("daily_sums", build)
@@ -64,11 +64,10 @@ def _daily(run: TextRun, metrics: list[str]) -> DataFrame:
 
 def _sums(run: TextRun, metrics: list[str], scope: tuple[str, str] | None) -> DataFrame:
     """One row: the sum of every metric over all rows (no scope) or over the days of a scope."""
-    if scope is None:
-        info = run.typed_info()
-        return run.typed().agg(*[F.sum(number_of(m, info)).alias(f"m{i}") for i, m in enumerate(metrics)])
-    start, end = dt.date.fromisoformat(scope[0]), dt.date.fromisoformat(scope[1])
-    days = _daily(run, metrics).where(F.col("day").between(F.lit(start), F.lit(end)))
+    days = _daily(run, metrics)
+    if scope is not None:
+        start, end = dt.date.fromisoformat(scope[0]), dt.date.fromisoformat(scope[1])
+        days = days.where(F.col("day").between(F.lit(start), F.lit(end)))
     return days.agg(*[F.sum(f"m{i}").alias(f"m{i}") for i in range(len(metrics))])
 
 
@@ -147,8 +146,7 @@ def _field(name: str):
 
 def sparkline_frame(run: TextRun, scope: tuple[str, str] | None) -> DataFrame:
     """Per-day totals of each scorecard metric (days in order) for one scope."""
-    info = run.typed_info()
-    time_cols = [c for c, k in info.kinds.items() if k == "time"]
+    time_cols = [c for c, k in run.info().kinds.items() if k == "time"]
     spark = run.spark
     empty = spark.createDataFrame([], "scope string, metric string, days array<date>, points array<double>")
     if not time_cols:
@@ -161,7 +159,7 @@ def sparkline_frame(run: TextRun, scope: tuple[str, str] | None) -> DataFrame:
         return empty
     candidates = run.fields().scorecard_candidates()
     index = {m: i for i, m in enumerate(candidates)}
-    per_day = _daily(run, candidates)
+    per_day = _daily(run, candidates).where(F.col("day").isNotNull())
     if scope is not None:
         start, end = dt.date.fromisoformat(scope[0]), dt.date.fromisoformat(scope[1])
         per_day = per_day.where(F.col("day").between(F.lit(start), F.lit(end)))
