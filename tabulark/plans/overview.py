@@ -253,9 +253,10 @@ def overview_frame(run: TextRun, scope: tuple[str, str] | None = None) -> DataFr
         "metric", none_int.alias("rank"), "label", "value", none_text.alias("note"))
     wanted = dict(enumerate(run.fields().overview_charts(), start=1))
     dates = DateScope("sale_date", *scope) if scope else None
+    table, info = run.cells()
     specs = [ChartSpec(dim, metric, "sum", chart, limit=OVERVIEW_CHART_LIMIT, request_id=i, scope=dates)
              for i, (chart, dim, metric, _) in wanted.items() if dim and metric]
-    results = run_charts(run.typed(), specs, run.typed_info()).select("request_id", "rank", "label", "value")
+    results = run_charts(table, specs, info).select("request_id", "rank", "label", "value")
     filled = {r["request_id"] for r in results.select("request_id").distinct().collect()}
     drawn = {s.request_id for s in specs}
     chosen = spark.createDataFrame(

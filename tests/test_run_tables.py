@@ -30,3 +30,9 @@ def test_period_comparison_needs_no_sorted_table(spark, source):
     found = overview.prior_period_comparison(spark, source).collect()
     assert [(r.metric, r.current_value, r.prior_value) for r in found] == [("net_sales", 14.0, 1.0)]
     assert unsorted(spark, source)
+
+
+def test_overview_needs_no_sorted_table(spark, source):
+    cards = overview.executive_overview(spark, source).where("section = 'scorecard'").collect()
+    assert [(r.metric, r.value) for r in cards] == [("net_sales", 28.0)]  # rows without a day count too
+    assert unsorted(spark, source)
