@@ -36,3 +36,9 @@ def test_overview_needs_no_sorted_table(spark, source):
     cards = overview.executive_overview(spark, source).where("section = 'scorecard'").collect()
     assert [(r.metric, r.value) for r in cards] == [("net_sales", 28.0)]  # rows without a day count too
     assert unsorted(spark, source)
+
+
+def test_overview_for_dates_needs_no_sorted_table(spark, source):
+    card = overview.overview_for_date_range(spark, source).where("section = 'scorecard'").first()
+    assert (card.value, card.prior_value, card.points) == (14.0, 1.0, [9.0, 5.0])
+    assert unsorted(spark, source)
