@@ -42,3 +42,9 @@ def test_overview_for_dates_needs_no_sorted_table(spark, source):
     card = overview.overview_for_date_range(spark, source).where("section = 'scorecard'").first()
     assert (card.value, card.prior_value, card.points) == (14.0, 1.0, [9.0, 5.0])
     assert unsorted(spark, source)
+
+
+def test_quartiles_need_no_sorted_table(spark, source):
+    found = ledger.approx_median_summary(spark, source).collect()
+    assert [(r.column, r.valid_count, r.p50) for r in found] == [("net_sales", 7, 4.0)]
+    assert unsorted(spark, source)
