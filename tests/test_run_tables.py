@@ -48,3 +48,10 @@ def test_quartiles_need_no_sorted_table(spark, source):
     found = ledger.approx_median_summary(spark, source).collect()
     assert [(r.column, r.valid_count, r.p50) for r in found] == [("net_sales", 7, 4.0)]
     assert unsorted(spark, source)
+
+
+def test_a_failed_table_is_built_again(spark, source):
+    run = ledger.ledger_run(spark, source)
+    with pytest.raises(Exception, match="made up"):
+        run.materialize("sums", lambda: spark.range(9).select(F.when(F.col("id") == 5, F.raise_error(F.lit("made up"))).otherwise("x").alias("v")))
+    assert run.materialize("sums", lambda: spark.range(3)).count() == 3
