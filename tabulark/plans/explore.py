@@ -205,16 +205,23 @@ def date_scope_filter(spark: SparkSession, source_dir: str) -> DataFrame:
 def explorer_time_sort(spark: SparkSession, source_dir: str) -> DataFrame:
     """All pages of the explorer by sale date, oldest first and newest first; unreadable dates come last.
 
-    Equal dates keep the same order in both directions.
+    Equal dates keep the same order in both directions, so the rows are sorted once and the
+    places of newest first follow from the first and last place of each date.
     """
     run = ledger_run(spark, source_dir)
     visible = ex.visible_columns(run.info(), run.data_columns)
     others = [c for c in visible if c != "sale_date"]
-    rows = (run.typed().select(time_of("sale_date", run.typed_info()).alias("ts"), *visible)
-            .withColumn("direction", F.explode(F.array(F.lit("asc"), F.lit("desc")))))
-    at = F.unix_micros(F.col("ts").cast("timestamp"))
-    order = [F.when(F.col("direction") == "desc", -at).otherwise(at).asc_nulls_last(),
+    table, info = run.cells()
+    rows = table.select(time_of("sale_date", info).alias("ts"), *visible)
+    order = [F.col("ts").asc_nulls_last(),
              *[F.lower(c).asc_nulls_last() for c in others], *[F.col(c).asc_nulls_last() for c in others],
              F.col("sale_date").asc_nulls_last()]
     page = F.floor((F.col("position") - 1) / EXPLORER_QUERY.page_size).cast("long") + 1
-    return with_positions(rows, order, group=["direction"]).select("direction", "position", page.alias("page"), "ts", *visible)
+    oldest = with_positions(rows, order, name="place")
+    dated = oldest.where(F.col("ts").isNotNull())
+    ends = dated.groupBy("ts").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    newest = F.lit(dated.count()) - F.col("last") + 1 + F.col("place") - F.col("first")
+    placed = dated.join(ends, "ts").withColumn("newest", newest).drop("first", "last").unionByName(
+        oldest.where(F.col("ts").isNull()).withColumn("newest", F.col("place")))
+    both = F.array(*[F.struct(F.lit(d).alias("direction"), F.col(c).alias("position")) for d, c in (("asc", "place"), ("desc", "newest"))])
+    return placed.select(F.inline(both), "ts", *visible).select("direction", "position", page.alias("page"), "ts", *visible)

@@ -50,6 +50,14 @@ def test_quartiles_need_no_sorted_table(spark, source):
     assert unsorted(spark, source)
 
 
+def test_equal_dates_keep_their_order_in_both_directions(spark, source):
+    rows = explore.explorer_time_sort(spark, source).orderBy("direction", "position").collect()
+    sales = {d: [int(r.net_sales) for r in rows if r.direction == d] for d in ("asc", "desc")}
+    assert sales == {"asc": [1, 2, 4, 3, 5, 6, 7], "desc": [5, 2, 4, 3, 1, 6, 7]}
+    assert [r.position for r in rows] == [*range(1, 8)] * 2 and rows[0].ts == dt.datetime(2024, 12, 31)
+    assert unsorted(spark, source)
+
+
 def test_a_failed_table_is_built_again(spark, source):
     run = ledger.ledger_run(spark, source)
     with pytest.raises(Exception, match="made up"):
