@@ -99,3 +99,11 @@ def test_grid_number_display(spark):
     rows = _column(spark, cases).select("x", format_grid_number(F.col("x")).alias("d")).collect()
     for r in rows:
         assert r["d"] == _grid_number(r["x"]), r["x"]
+
+
+def test_plain_cells_are_not_trimmed(spark):
+    """Cells that begin and end with a letter, a digit or a sign pass as they are; others lose white space of every kind."""
+    cells = {"Đà Lạt": "Đà Lạt", "Hai Phong\n": "Hai Phong", "a\nb": "a\nb", "\u1680x\u3000": "x", "x\u00a0": "x", "店 ": "店", "Mỹ": "Mỹ", "\u2003": None, "-": "-"}
+    found = _column(spark, list(cells)).select("x", strip_cell("x").alias("s"))
+    assert {r["x"]: r["s"] for r in found.collect()} == cells
+    assert "RLIKE" in found._jdf.queryExecution().optimizedPlan().toString()
