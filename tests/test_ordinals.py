@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tabulark.operators.ordinals import with_positions, with_running_total
+from tabulark.operators.ordinals import with_line_ordinals, with_positions, with_running_total
 
 
 def _data(spark):
@@ -60,3 +60,14 @@ def test_line_ordinals_with_repeated_lines_and_both_offset_paths(spark, monkeypa
 def with_line_ordinals_sorted(ordinals, df):
     out = ordinals.with_line_ordinals(df, "file", "line", name="ord", block=64)
     return sorted((r["ord"], r["file"], r["line"], r["text"]) for r in out.collect())
+
+
+def test_lines_come_in_order_after_one_sort(spark):
+    """The order that numbering leaves is kept, so writing the rows needs no second sort."""
+    lines = spark.range(400).selectExpr("id % 4 AS file", "399 - id AS line").repartition(5)
+    numbered = with_line_ordinals(lines, "file", "line", block=64)
+    parts = numbered.rdd.mapPartitions(lambda rows: [[r["ordinal"] for r in rows]]).collect()
+    assert all(p == sorted(p) for p in parts) and sorted(sum(parts, [])) == list(range(400))
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    sorts = [x for x in plan.split("Initial Plan")[0].splitlines() if "Sort [" in x and "line#" in x]  # others are of the few block counts
+    assert len(sorts) == 1
