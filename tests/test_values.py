@@ -107,3 +107,10 @@ def test_plain_cells_are_not_trimmed(spark):
     found = _column(spark, list(cells)).select("x", strip_cell("x").alias("s"))
     assert {r["x"]: r["s"] for r in found.collect()} == cells
     assert "RLIKE" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_cells_that_only_look_like_numbers_or_dates(spark):
+    cells = ["ann1@example.com", "C0012", "+44 20 1234", "e5", "5e", "1,e3", "12,", "1-2", "-2025-03-14", "/2025-03-14", ":1/2/2025", "1_0,0e-1"]  # made up
+    rows = _column(spark, cells).select("x", num_value("x").alias("v"), date_value("x").alias("ts")).collect()
+    for r in rows:
+        assert (r["v"], r["ts"]) == (expected_number(r["x"]), expected_date(r["x"])), r["x"]
