@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabulark.plans import charts, facts, saves
 
@@ -69,3 +70,18 @@ def test_trend_beside_a_chart_of_every_category(spark, source):
     row = facts.trend_facts(spark, source).first()
     assert (row["request_id"], row["first_value"], row["last_value"], row["delta"], row["peak_label"]) == (
         2, 70.0, 30.0, -40.0, "2025-01-01")
+
+
+def after_a_failed_batch(spark, source, monkeypatch, query) -> list:
+    """Rows of a query whose chart batch stopped at its first attempt (the error is made up for the test)."""
+    charts.ledger_run(spark, source)._tables.pop("chart_batch", None)
+    broken = spark.range(9).select(F.when(F.col("id") == 5, F.raise_error(F.lit("made up"))).otherwise("x").alias("v"))
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="made up"):
+        patched.setattr(charts, "run_requests", lambda *_: broken)
+        query(spark, source).collect()
+    return query(spark, source).orderBy("request_id").collect()
+
+
+def test_leaders_after_a_failed_batch(spark, source, monkeypatch):
+    rows = after_a_failed_batch(spark, source, monkeypatch, facts.ranking_facts)
+    assert [tuple(r) for r in rows] == [(1, "Bakery", 60.0, 60.0, 30.0)]
