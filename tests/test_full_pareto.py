@@ -85,3 +85,8 @@ def after_a_failed_batch(spark, source, monkeypatch, query) -> list:
 def test_leaders_after_a_failed_batch(spark, source, monkeypatch):
     rows = after_a_failed_batch(spark, source, monkeypatch, facts.ranking_facts)
     assert [tuple(r) for r in rows] == [(1, "Bakery", 60.0, 60.0, 30.0)]
+
+
+def test_notes_after_a_failed_batch(spark, source, monkeypatch):
+    rows = after_a_failed_batch(spark, source, monkeypatch, facts.result_notes)
+    assert [(r["request_id"], r["result_count"]) for r in rows] == [(1, 3), (2, 2)]
