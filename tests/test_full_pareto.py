@@ -90,3 +90,8 @@ def test_leaders_after_a_failed_batch(spark, source, monkeypatch):
 def test_notes_after_a_failed_batch(spark, source, monkeypatch):
     rows = after_a_failed_batch(spark, source, monkeypatch, facts.result_notes)
     assert [(r["request_id"], r["result_count"]) for r in rows] == [(1, 3), (2, 2)]
+
+
+def test_saved_charts_are_rebuilt_after_a_failed_batch(spark, source, monkeypatch):
+    rows = after_a_failed_batch(spark, source, monkeypatch, saves.report_refresh)
+    assert [(r["artifact_id"], r["status"], r["fresh_total"]) for r in rows] == [(7, "rebuilt", 100.0)]
