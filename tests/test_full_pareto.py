@@ -95,3 +95,8 @@ def test_notes_after_a_failed_batch(spark, source, monkeypatch):
 def test_saved_charts_are_rebuilt_after_a_failed_batch(spark, source, monkeypatch):
     rows = after_a_failed_batch(spark, source, monkeypatch, saves.report_refresh)
     assert [(r["artifact_id"], r["status"], r["fresh_total"]) for r in rows] == [(7, "rebuilt", 100.0)]
+
+
+def test_top_segments_after_a_failed_batch(spark, source, monkeypatch):
+    rows = after_a_failed_batch(spark, source, monkeypatch, facts.top_segment_evidence)
+    assert [(r["label"], r["value"]) for r in rows] == [("Bakery", 60.0), ("2025-01-01", 70.0)]
