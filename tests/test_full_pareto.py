@@ -100,3 +100,8 @@ def test_saved_charts_are_rebuilt_after_a_failed_batch(spark, source, monkeypatc
 def test_top_segments_after_a_failed_batch(spark, source, monkeypatch):
     rows = after_a_failed_batch(spark, source, monkeypatch, facts.top_segment_evidence)
     assert [(r["label"], r["value"]) for r in rows] == [("Bakery", 60.0), ("2025-01-01", 70.0)]
+
+
+def test_trends_after_a_failed_batch(spark, source, monkeypatch):
+    rows = after_a_failed_batch(spark, source, monkeypatch, facts.trend_facts)
+    assert [(r["request_id"], r["first_value"], r["last_value"]) for r in rows] == [(2, 70.0, 30.0)]
