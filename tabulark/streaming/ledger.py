@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,17 +43,23 @@ def _start(updates: DataFrame, output_dir: str, checkpoint_dir: str, name: str,
     return writer.start()
 
 
+def _totals(staged: DataFrame, key: Column, name: str) -> DataFrame:
+    """Net sales and row count per key, without the rows that have none.
+
+    Those rows leave after the aggregation, as the group that counts no key: a condition on the
+    key before it would read every cell again, once for each pattern of the key.
+    """
+    read = staged.select(key.alias(name), num_value("net_sales").alias("value"))
+    totals = read.groupBy(name).agg(F.sum("value").alias("value"), F.count(name).alias("rows"))
+    return totals.where(F.col("rows") > 0)
+
+
 def site_totals_updates(rows: DataFrame, data_columns: Sequence[str]) -> DataFrame:
-    staged = stage_cells(rows, data_columns)
-    return staged.where(F.col("site_name").isNotNull()).groupBy(F.col("site_name").alias("label")).agg(
-        F.sum(num_value(F.col("net_sales"))).alias("value"), F.count(F.lit(1)).alias("rows"))
+    return _totals(stage_cells(rows, data_columns), F.col("site_name"), "label")
 
 
 def daily_totals_updates(rows: DataFrame, data_columns: Sequence[str]) -> DataFrame:
-    staged = stage_cells(rows, data_columns)
-    day = date_day(F.col("sale_date"))
-    return staged.where(day.isNotNull()).groupBy(day.alias("day")).agg(
-        F.sum(num_value(F.col("net_sales"))).alias("value"), F.count(F.lit(1)).alias("rows"))
+    return _totals(stage_cells(rows, data_columns), date_day("sale_date"), "day")
 
 
 def histogram_updates(rows: DataFrame, data_columns: Sequence[str]) -> DataFrame:

@@ -86,3 +86,16 @@ def test_upload_stream_stages_each_file_once(spark):
     quarantine = su.read_quarantine(spark, f"{work}/table")
     assert sorted((r["file_id"], r["reason"]) for r in quarantine.collect()) == [
         (2, "bad_headers"), (3, "unsupported_extension")]
+
+
+def test_totals_read_each_cell_once_and_leave_out_rows_without_a_key(spark):
+    rows = spark.createDataFrame([(" North ", "2025-01-02", "1,000"), ("North", "02/01/2025", "5"), ("North", "soon", "7"),
+                                  (" ", None, "9"), ("South", "2025-01-03", "n/a")],
+                                 "site_name string, sale_date string, net_sales string")
+    days = sl.daily_totals_updates(rows, rows.columns)
+    assert sorted(map(tuple, days.collect())) == [(dt.date(2025, 1, 2), 1005.0, 2), (dt.date(2025, 1, 3), None, 1)]
+    sites = sl.site_totals_updates(rows, rows.columns)
+    assert sorted(map(tuple, sites.collect())) == [("North", 1012.0, 3), ("South", None, 1)]
+    for totals in (days, sites):
+        plan = totals._jdf.queryExecution().optimizedPlan().toString()
+        assert "Filter" not in plan.split("Aggregate", 1)[1]
